@@ -91,7 +91,7 @@ def ratio_to_percent(raw) -> Column:
     value = F.when(raw.isNull() | (raw == F.lit("")), F.lit(0.0)).otherwise(
         raw.try_cast("double")
     )
-    return F.concat(F.format_number(value * F.lit(100.0), "0.00"), F.lit("%"))
+    return F.concat(F.call_function("format_number", value * F.lit(100.0), F.lit("0.00")), F.lit("%"))
 
 
 def report_date(day) -> Column:

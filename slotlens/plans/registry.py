@@ -20,3 +20,30 @@ QUERIES = {
     "column_widths": reporting.column_widths,
     "fact_repair": reporting.fact_repair,
 }
+
+from slotlens.plans import ingest, runs  # noqa: E402
+
+QUERIES.update({
+    "response_outcomes": ingest.response_outcomes,
+    "flatten_items": ingest.flatten_items,
+    "valid_items": ingest.valid_items,
+    "rejected_items": ingest.rejected_items,
+    "daily_ingest": ingest.daily_ingest,
+    "append_ingest": ingest.append_ingest,
+    "item_request_mismatch": ingest.item_request_mismatch,
+    "run_status": runs.run_status,
+    "recent_runs": runs.recent_runs,
+    "login_outage_runs": runs.login_outage_runs,
+    "account_daily_coverage": runs.account_daily_coverage,
+    "setting_changes": runs.setting_changes,
+    "effective_days_back": runs.effective_days_back,
+    "request_plan": runs.request_plan,
+    "response_reconciliation": runs.response_reconciliation,
+    "parse_slot_lists": runs.parse_slot_lists,
+    "recipient_lists": runs.recipient_lists,
+    "current_recipients": runs.current_recipients,
+    "slot_list_changes": runs.slot_list_changes,
+    "slot_config_mismatch": runs.slot_config_mismatch,
+    "slot_coverage_gaps": runs.slot_coverage_gaps,
+    "backfill_plan": runs.backfill_plan,
+})
