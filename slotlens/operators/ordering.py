@@ -39,3 +39,62 @@ def ordinal_within(df: DataFrame, group_cols, order_col: str, name: str = "ordin
         .withColumn(name, (F.col("_offset") + F.col("_r")).cast("bigint"))
         .drop("_range", "_offset", "_r")
     )
+
+
+def neighbour_value(df: DataFrame, group_cols, order_col: str, cols, direction: str = "previous",
+                    prefix: str | None = None, span: int = DEFAULT_SPAN) -> DataFrame:
+    """Add the previous (or next) row's ``cols`` within each group by ``order_col``.
+
+    Adds ``<prefix><col>`` for each column and ``<prefix>exists``, which tells
+    a missing neighbour from a neighbour whose value is null.  Rows are cut
+    into ranges of ``order_col`` as in :func:`ordinal_within`; a row at the
+    edge of its range takes the neighbour from the adjacent non-empty range,
+    found with a window over the per-range summary only.
+    """
+    group_cols, cols = list(group_cols), list(cols)
+    prev = direction == "previous"
+    prefix = prefix if prefix is not None else ("prev_" if prev else "next_")
+    ranged = df.withColumn("_range", F.floor(F.col(order_col) / F.lit(span)))
+    order = F.col(order_col) if prev else F.col(order_col).desc()
+    inside = Window.partitionBy(*group_cols, "_range").orderBy(order)
+    shift = F.lag if prev else F.lead
+    local = ranged.select(
+        "*",
+        *[F.lag(c).over(inside).alias(f"_n_{c}") for c in cols],
+        F.row_number().over(inside).alias("_edge"),
+    )
+    pick = F.max_by if prev else F.min_by
+    summary = ranged.groupBy(*group_cols, "_range").agg(
+        pick(F.struct(*[F.col(c) for c in cols]), order_col).alias("_end")
+    )
+    across = Window.partitionBy(*group_cols).orderBy("_range")
+    carried = summary.select(*group_cols, "_range", shift("_end").over(across).alias("_carry"))
+    joined = local.join(carried, [*group_cols, "_range"])
+    at_edge = F.col("_edge") == 1
+    return joined.select(
+        *df.columns,
+        *[
+            F.when(at_edge, F.col("_carry")[c]).otherwise(F.col(f"_n_{c}")).alias(f"{prefix}{c}")
+            for c in cols
+        ],
+        (~at_edge | F.col("_carry").isNotNull()).alias(f"{prefix}exists"),
+    )
+
+
+def running_total(df: DataFrame, group_cols, order_col: str, value_col: str, name: str,
+                  span: int = DEFAULT_SPAN) -> DataFrame:
+    """Add ``name``: the sum of ``value_col`` over the group's rows up to this one."""
+    group_cols = list(group_cols)
+    ranged = df.withColumn("_range", F.floor(F.col(order_col) / F.lit(span)))
+    totals = ranged.groupBy(*group_cols, "_range").agg(F.sum(value_col).alias("_t"))
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = totals.select(*group_cols, "_range", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_o"))
+    inside = Window.partitionBy(*group_cols, "_range").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = ranged.withColumn("_s", F.sum(value_col).over(inside))
+    return local.join(offsets, [*group_cols, "_range"]).withColumn(
+        name, F.col("_o") + F.col("_s")
+    ).drop("_range", "_o", "_s")

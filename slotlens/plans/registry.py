@@ -47,3 +47,28 @@ QUERIES.update({
     "slot_coverage_gaps": runs.slot_coverage_gaps,
     "backfill_plan": runs.backfill_plan,
 })
+
+from slotlens.plans import analytics, audits, dumps  # noqa: E402
+
+QUERIES.update({
+    "duplicate_keys": audits.duplicate_keys,
+    "restatements": audits.restatements,
+    "late_arrivals": audits.late_arrivals,
+    "invalid_measures": audits.invalid_measures,
+    "slot_activity": audits.slot_activity,
+    "slot_name_history": audits.slot_name_history,
+    "media_rule_overlaps": audits.media_rule_overlaps,
+    "unclassified_slots": audits.unclassified_slots,
+    "dump_rows": dumps.dump_rows,
+    "dump_rejects": dumps.dump_rejects,
+    "dump_import": dumps.dump_import,
+    "dump_vs_store_diff": dumps.dump_vs_store_diff,
+    "top_slots_by_revenue": analytics.top_slots_by_revenue,
+    "media_daily_trend": analytics.media_daily_trend,
+    "media_revenue_share": analytics.media_revenue_share,
+    "monthly_media_summary": analytics.monthly_media_summary,
+    "slot_revenue_anomalies": analytics.slot_revenue_anomalies,
+    "approx_distinct_slots": analytics.approx_distinct_slots,
+    "approx_revenue_quantiles": analytics.approx_revenue_quantiles,
+    "revenue_forecast": analytics.revenue_forecast,
+})
