@@ -250,28 +250,11 @@ def slot_config_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def slot_coverage_gaps(spark: SparkSession, folder: str, as_of=FX.DEFAULT_AS_OF) -> DataFrame:
     """Listed slots with no stored row for a day of the 30 days before ``as_of``."""
-    as_of = FX.as_date(as_of)
-    cutoff = dt.datetime.combine(as_of, dt.time(), tzinfo=dt.timezone.utc) - dt.timedelta(
-        hours=SERVICE_UTC_OFFSET_HOURS
-    )
-    lists = tables.read_table(spark, folder, "slot_lists")
-    latest = L.latest_list_at(lists, F.lit(cutoff))
-    listed = L.listed_pids(lists).join(latest.select("list_id"), "list_id", "left_semi").select(
-        "account_id", "pid"
-    ).distinct()
-    first, last = as_of - dt.timedelta(days=30), as_of - dt.timedelta(days=1)
-    wanted = listed.select(
-        "account_id", "pid", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
-    )
-    stored = (
-        tables.slot_metrics(spark, folder)
-        .filter(F.col("ds").between(first.strftime("%Y%m%d"), last.strftime("%Y%m%d")))
-        .select("pid", "ds")
-        .distinct()
+    from slotlens.plans.backfill import coverage_gaps
+
+    return coverage_gaps(
+        tables.read_table(spark, folder, "slot_lists"), tables.slot_metrics(spark, folder), as_of
     )
-    return wanted.withColumn("ds", F.date_format("day", "yyyyMMdd")).join(
-        stored, ["pid", "ds"], "left_anti"
-    ).select("account_id", "pid", "day")
 
 
 def backfill_plan(spark: SparkSession, folder: str, as_of=FX.DEFAULT_AS_OF) -> DataFrame:
