@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 # A stored number: optional sign, digits with an optional fraction (".5" and
 # "5." included), optional exponent.  No white space, no grouping commas.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A stored percent once every '%' is removed: ASCII digits with at most one dot.
-PERCENT_BODY_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PERCENT_BODY_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # A ratio as the endpoint sends it: a finite decimal, surrounding space allowed.
-RATIO_PATTERN = r"^[ \t\n\r\f\u000B]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\f\u000B]*$"
+RATIO_PATTERN = r"^[ \t\n\r\f\u000B]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\f\u000B]*\z"
 
 # Eight ASCII digits; whether they form a real date is checked by parsing.
-DS_PATTERN = r"^[0-9]{8}$"
+DS_PATTERN = r"^[0-9]{8}\z"
 
 COUNT_TYPE = "bigint"
 REVENUE_TYPE = "decimal(38,6)"

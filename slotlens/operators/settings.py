@@ -39,7 +39,7 @@ def typed_days_back(text) -> "F.Column":
     """The value of a days-back text made only of decimal digits, else null."""
     text = F.col(text) if isinstance(text, str) else text
     ascii_digits = F.translate(text, DIGITS_FROM, DIGITS_TO)
-    return F.when(ascii_digits.rlike(r"^[0-9]+$"), ascii_digits.try_cast("int"))
+    return F.when(ascii_digits.rlike(r"^[0-9]+\z"), ascii_digits.try_cast("int"))
 
 
 def setting_changes(settings: DataFrame) -> DataFrame:

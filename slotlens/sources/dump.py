@@ -28,7 +28,7 @@ _NAMES = r"\(\s*`[^`]+`(?:\s*,\s*`[^`]+`){9}\s*\)"
 ROW_PATTERN = (
     rf"^INSERT INTO `{DUMP_TABLE}`\s*{_NAMES}\s*VALUES\s*\(\s*"
     + _INT + _SEP + _SEP.join([_TEXT] * 8) + _SEP + _INT
-    + r"\s*\)\s*;\s*$"
+    + r"\s*\)\s*;\s*\z"
 )
 
 # MySQL escape sequences and the character each one stands for; any other
