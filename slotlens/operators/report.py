@@ -134,21 +134,19 @@ def detail_report(facts: DataFrame, rules: MediaRules, as_of=FX.DEFAULT_AS_OF,
         *FX.MEASURES,
     )
 
-    subtotal = subtotal_texts(groups).select(
-        (F.col("start") + F.col("rows") + 1).alias("row_no"),
-        F.lit("subtotal").alias("row_kind"),
-        *REPORT_TEXT_COLUMNS,
+    # Subtotal and separator lines come from one pass over the group table:
+    # each group emits its subtotal, and the day's last group also the blank.
+    last_of_day = F.col("media_pos") == F.max("media_pos").over(Window.partitionBy("day"))
+    texts = subtotal_texts(groups.withColumn("_last", last_of_day))
+    end = F.col("start") + F.col("rows") + 1
+    lines = F.array(
+        F.struct(end.alias("row_no"), F.lit("subtotal").alias("row_kind"),
+                 *[F.col(c).alias(c) for c in REPORT_TEXT_COLUMNS]),
+        F.when(F.col("_last"), F.struct((end + 1).alias("row_no"), F.lit("separator").alias("row_kind"),
+                                        *[F.lit("").alias(c) for c in REPORT_TEXT_COLUMNS])),
     )
-
-    day_end = groups.groupBy("day", "day_pos").agg(
-        F.max(F.col("start") + F.col("rows") + 1).alias("_last")
-    )
-    separator = day_end.select(
-        (F.col("_last") + 1).alias("row_no"),
-        F.lit("separator").alias("row_kind"),
-        *[F.lit("").alias(c) for c in REPORT_TEXT_COLUMNS],
-    )
-    return detail.unionByName(subtotal).unionByName(separator).select(
+    tail = texts.select(F.explode(F.filter(lines, lambda x: x.isNotNull())).alias("_l")).select("_l.*")
+    return detail.unionByName(tail).select(
         F.col("row_no").cast("bigint").alias("row_no"), *DETAIL_COLUMNS[1:]
     )
 
