@@ -104,8 +104,13 @@ def flatten_items(responses: DataFrame, distinct: bool = True) -> DataFrame:
     under ``request_pid``/``request_date`` for callers that need them.
     """
     src = distinct_responses(responses) if distinct else responses
-    parsed = parse_bodies(src).filter(F.col("outcome").isin(OK, NOT_LOGGED_IN))
-    exploded = parsed.select(
+    return items_of_parsed(parse_bodies(src))
+
+
+def items_of_parsed(parsed: DataFrame) -> DataFrame:
+    """The items of responses already labelled by :func:`parse_bodies`."""
+    carrying = parsed.filter(F.col("outcome").isin(OK, NOT_LOGGED_IN))
+    exploded = carrying.select(
         "resp_seq",
         "run_no",
         F.col("pid").alias("request_pid"),
