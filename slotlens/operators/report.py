@@ -121,6 +121,15 @@ def detail_report(facts: DataFrame, rules: MediaRules, as_of=FX.DEFAULT_AS_OF,
                   days: int = FX.DEFAULT_DAYS) -> DataFrame:
     """Detail rows, subtotal rows and day separators, numbered by ``row_no``."""
     rows, groups = window_groups(facts, rules, as_of, days)
+    return detail_from(rows, groups)
+
+
+def detail_from(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The detail report from classified window rows and their group table.
+
+    Callers that also need the summary can persist ``groups`` and pass it here,
+    so the group table is aggregated once for every output.
+    """
     groups = _with_line_starts(groups)
 
     detail = ordinal_within(rows.select("id", "day", "media", "pid", "adzone_name", *FX.MEASURES),

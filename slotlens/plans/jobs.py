@@ -71,7 +71,7 @@ def export_report(facts: DataFrame, rules: MediaRules, export_root: str, as_of=F
     rows, groups = R.window_groups(facts, rules, as_of)
     groups = groups.persist()
     try:
-        detail = R.detail_report(facts, rules, as_of)
+        detail = R.detail_from(rows, groups)
         summary = R.summary_from_groups(groups)
         target = f"{export_root.rstrip('/')}/{new_version()}"
         _write_csv(detail, f"{target}/detail")
@@ -102,7 +102,7 @@ def ingest_outputs(responses: DataFrame, facts: DataFrame, runs: DataFrame, out_
     paths = {k: f"{out_root.rstrip('/')}/{k}/{version}" for k in ("facts", "rejects", "outcomes", "run_status")}
     _write_facts(merged, paths["facts"])
     RS.rejected_items(items).write.parquet(paths["rejects"])
-    labelled = RS.parse_bodies(RS.distinct_responses(responses))
+    labelled = RS.labelled_responses(responses)
     labelled.select("resp_seq", "run_no", "pid", "request_date", "fetched_at", "outcome", "n_items").write.parquet(
         paths["outcomes"]
     )

@@ -27,10 +27,7 @@ SERVICE_UTC_OFFSET_HOURS = 8
 
 
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    raw = tables.api_responses(spark, folder)
-    return RS.parse_bodies(RS.distinct_responses(raw)).select(
-        "resp_seq", "run_no", "pid", "request_date", "fetched_at", "error", "outcome", "n_items"
-    )
+    return RS.labelled_responses(tables.api_responses(spark, folder))
 
 
 def outcome_counts(labelled: DataFrame, keys) -> list:

@@ -53,10 +53,22 @@ RESPONSE_COLUMNS = ("resp_seq", "run_no", "pid", "request_date", "fetched_at", "
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per ``resp_seq``; replayed landings are identical copies."""
+    """One row per ``resp_seq``; replayed landings are identical copies.
+
+    This shuffles whole bodies; the queries below instead parse on the map
+    side and drop copies after projecting to the few columns they need.
+    """
     return responses.dropDuplicates(["resp_seq"])
 
 
+LABEL_COLUMNS = ("resp_seq", "run_no", "pid", "request_date", "fetched_at", "error", "outcome", "n_items")
+
+
+def labelled_responses(responses: DataFrame) -> DataFrame:
+    """Outcome labels of the distinct responses, bodies dropped before the shuffle."""
+    return parse_bodies(responses).select(*LABEL_COLUMNS).dropDuplicates(["resp_seq"])
+
+
 def quoted_body(body) -> Column:
     """The body with bare scalar item values put in quotes, literals kept."""
     body = F.col(body) if isinstance(body, str) else body
@@ -92,7 +104,7 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Outcome label and item count of every distinct landed response."""
-    return parse_bodies(distinct_responses(responses)).select(
+    return labelled_responses(responses).select(
         "resp_seq", "run_no", "pid", "request_date", "fetched_at", "outcome", "n_items"
     )
 
@@ -101,10 +113,12 @@ def flatten_items(responses: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per item of each response labelled ok or not_logged_in.
 
     Adds the response's ``fetched_at`` and requested ``pid``/``request_date``
-    under ``request_pid``/``request_date`` for callers that need them.
+    under ``request_pid``/``request_date`` for callers that need them.  Bodies
+    are parsed where they are read; replayed copies are dropped afterwards on
+    ``(resp_seq, item_pos)``, so only item rows are shuffled.
     """
-    src = distinct_responses(responses) if distinct else responses
-    return items_of_parsed(parse_bodies(src))
+    items = items_of_parsed(parse_bodies(responses))
+    return items.dropDuplicates(["resp_seq", "item_pos"]) if distinct else items
 
 
 def items_of_parsed(parsed: DataFrame) -> DataFrame:
