@@ -16,6 +16,7 @@ into a broadcast once it has measured the group table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from slotlens.functions import parsing as P
 from slotlens.functions.media import MediaRules
 from slotlens.operators import facts as FX
 from slotlens.operators import subtotals as ST
-from slotlens.operators.ordering import ordinal_within
+from slotlens.operators.ordering import DEFAULT_SPAN, ordinal_within
 
 # Sentinel slot id printed on subtotal rows.
 SUBTOTAL_PID = "统计总数"
@@ -79,6 +80,11 @@ def window_groups(facts: DataFrame, rules: MediaRules, as_of=FX.DEFAULT_AS_OF,
     return rows, groups
 
 
+def _groups_of(ranged: DataFrame) -> DataFrame:
+    merged = ranged.groupBy("day", "media").agg(*ST.merge_partials())
+    return _positions(ST.finish(merged, keep_first_id=True))
+
+
 def report_group_order(facts: DataFrame, rules: MediaRules, as_of=FX.DEFAULT_AS_OF,
                        days: int = FX.DEFAULT_DAYS) -> DataFrame:
     _, groups = window_groups(facts, rules, as_of, days)
@@ -118,20 +124,54 @@ def subtotal_texts(groups: DataFrame) -> DataFrame:
 
 
 def detail_report(facts: DataFrame, rules: MediaRules, as_of=FX.DEFAULT_AS_OF,
-                  days: int = FX.DEFAULT_DAYS) -> DataFrame:
-    """Detail rows, subtotal rows and day separators, numbered by ``row_no``."""
-    rows, groups = window_groups(facts, rules, as_of, days)
-    return detail_from(rows, groups)
+                  days: int = FX.DEFAULT_DAYS, span: int = DEFAULT_SPAN) -> DataFrame:
+    """Detail rows, subtotal rows and day separators, numbered by ``row_no``.
+
+    The window rows are read twice: once into a per ``(day, media, id range)``
+    table of partial measures, and once to number the rows.  That small table
+    is persisted, and everything else (group subtotals, positions, each
+    group's first line, each range's offset inside its group) is derived from
+    it.  Rows are numbered inside ``(day, media, id range)`` only, so no task
+    sorts a whole group.
+    """
+    rows = (
+        FX.trailing_window(facts, as_of, days)
+        .withColumn("media", rules.media("adzone_name"))
+        .withColumn("_range", F.floor(F.col("id") / F.lit(span)))
+    )
+    ranged = rows.groupBy("day", "media", "_range").agg(*ST.measure_aggregates()).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    groups = _with_line_starts(_groups_of(ranged))
+    before = Window.partitionBy("day", "media").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    range_base = ranged.select(
+        "day", "media", "_range", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_offset")
+    ).join(groups.select("day", "media", "start"), ["day", "media"]).select(
+        "day", "media", "_range", (F.col("start") + F.col("_offset")).alias("_base")
+    )
+    inside = Window.partitionBy("day", "media", "_range").orderBy("id")
+    detail = rows.withColumn("_r", F.row_number().over(inside)).join(
+        range_base, ["day", "media", "_range"]
+    ).select(
+        (F.col("_base") + F.col("_r")).alias("row_no"),
+        F.lit("detail").alias("row_kind"),
+        P.report_date("day").alias("report_date"),
+        "pid",
+        "adzone_name",
+        *FX.MEASURES,
+    )
+    return detail.unionByName(_tail_lines(groups)).select(
+        F.col("row_no").cast("bigint").alias("row_no"), *DETAIL_COLUMNS[1:]
+    )
 
 
 def detail_from(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """The detail report from classified window rows and their group table.
 
-    Callers that also need the summary can persist ``groups`` and pass it here,
-    so the group table is aggregated once for every output.
+    For callers that already hold the group table (the export job persists it
+    for the summary and the widths too).
     """
     groups = _with_line_starts(groups)
-
     detail = ordinal_within(rows.select("id", "day", "media", "pid", "adzone_name", *FX.MEASURES),
                             ["day", "media"], "id", name="_ord")
     detail = detail.join(groups.select("day", "media", "start"), ["day", "media"]).select(
@@ -142,9 +182,17 @@ def detail_from(rows: DataFrame, groups: DataFrame) -> DataFrame:
         "adzone_name",
         *FX.MEASURES,
     )
+    return detail.unionByName(_tail_lines(groups)).select(
+        F.col("row_no").cast("bigint").alias("row_no"), *DETAIL_COLUMNS[1:]
+    )
 
-    # Subtotal and separator lines come from one pass over the group table:
-    # each group emits its subtotal, and the day's last group also the blank.
+
+def _tail_lines(groups: DataFrame) -> DataFrame:
+    """Subtotal lines, plus a blank line after the last group of each day.
+
+    One pass over the group table: each group emits its subtotal, and the
+    day's last group also the separator.
+    """
     last_of_day = F.col("media_pos") == F.max("media_pos").over(Window.partitionBy("day"))
     texts = subtotal_texts(groups.withColumn("_last", last_of_day))
     end = F.col("start") + F.col("rows") + 1
@@ -154,10 +202,7 @@ def detail_from(rows: DataFrame, groups: DataFrame) -> DataFrame:
         F.when(F.col("_last"), F.struct((end + 1).alias("row_no"), F.lit("separator").alias("row_kind"),
                                         *[F.lit("").alias(c) for c in REPORT_TEXT_COLUMNS])),
     )
-    tail = texts.select(F.explode(F.filter(lines, lambda x: x.isNotNull())).alias("_l")).select("_l.*")
-    return detail.unionByName(tail).select(
-        F.col("row_no").cast("bigint").alias("row_no"), *DETAIL_COLUMNS[1:]
-    )
+    return texts.select(F.explode(F.filter(lines, lambda x: x.isNotNull())).alias("_l")).select("_l.*")
 
 
 def summary_report(facts: DataFrame, rules: MediaRules, as_of=FX.DEFAULT_AS_OF,

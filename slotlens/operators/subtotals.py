@@ -46,29 +46,56 @@ def mean_rate(rate_sum: str, count: str) -> Column:
 
 
 def measure_aggregates() -> list[Column]:
+    """Additive partial measures: counts, exact decimal sums and ``min(id)``.
+
+    They can be aggregated again with :func:`merge_partials` (for example per
+    id range first, then per group) and are turned into the reported measures
+    by :func:`finish`, which truncates counts only after the last sum.
+    """
     rate = P.percent_value("active_ratio")
     return [
         F.count(F.lit(1)).alias("rows"),
-        summed_count("request_pv").alias("requests"),
+        F.sum(P.exact_number("request_pv")).alias("_requests"),
         F.sum(rate).alias("_rate_sum"),
         F.count(rate).alias("_rate_n"),
-        summed_count("effect_pv").alias("impressions"),
-        summed_count("click_cnt").alias("clicks"),
-        summed_revenue().alias("revenue"),
+        F.sum(P.exact_number("effect_pv")).alias("_impressions"),
+        F.sum(P.exact_number("click_cnt")).alias("_clicks"),
+        F.sum(P.revenue_value("est_revenue")).alias("_revenue"),
         F.min("id").alias("first_id"),
     ]
 
 
+PARTIAL_COLUMNS = ("rows", "_requests", "_rate_sum", "_rate_n", "_impressions", "_clicks", "_revenue", "first_id")
+
+
+def merge_partials() -> list[Column]:
+    """Aggregate partial measures again, at a coarser grouping."""
+    return [
+        F.sum("rows").alias("rows"),
+        F.sum("_requests").alias("_requests"),
+        F.sum("_rate_sum").alias("_rate_sum"),
+        F.sum("_rate_n").alias("_rate_n"),
+        F.sum("_impressions").alias("_impressions"),
+        F.sum("_clicks").alias("_clicks"),
+        F.sum("_revenue").alias("_revenue"),
+        F.min("first_id").alias("first_id"),
+    ]
+
+
+def _truncated(col: str) -> Column:
+    return F.coalesce(F.col(col), F.lit(0).cast(P.EXACT_TYPE)).try_cast("bigint")
+
+
 def finish(grouped: DataFrame, keep_first_id: bool = False) -> DataFrame:
+    """Reported measures from partial measures; keys and other columns kept in front."""
     cols = [
-        *[c for c in grouped.columns if c not in ("rows", "requests", "_rate_sum", "_rate_n",
-                                                   "impressions", "clicks", "revenue", "first_id")],
-        "rows",
-        "requests",
+        *[c for c in grouped.columns if c not in PARTIAL_COLUMNS],
+        F.col("rows").cast("bigint").alias("rows"),
+        _truncated("_requests").alias("requests"),
         mean_rate("_rate_sum", "_rate_n").alias("rate"),
-        "impressions",
-        "clicks",
-        "revenue",
+        _truncated("_impressions").alias("impressions"),
+        _truncated("_clicks").alias("clicks"),
+        F.coalesce(F.col("_revenue"), F.lit(0).cast(P.REVENUE_TYPE)).cast(P.REVENUE_TYPE).alias("revenue"),
     ]
     if keep_first_id:
         cols.append("first_id")
