@@ -40,9 +40,15 @@ def rejected_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table after folding every valid landed item into the stored rows."""
+    """The fact table after folding every valid landed item into the stored rows.
+
+    Replayed copies of a response carry identical item versions, which the
+    merge folds like any repeated version, so the items are not deduplicated
+    first and no extra shuffle is spent on them.
+    """
     facts = tables.slot_metrics(spark, folder)
-    return M.upsert(facts, RS.valid_items(_items(spark, folder))).select(*M.FACT_COLUMNS)
+    items = RS.flatten_items(tables.api_responses(spark, folder), distinct=False)
+    return M.upsert(facts, RS.valid_items(items)).select(*M.FACT_COLUMNS)
 
 
 def append_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,7 +97,10 @@ def daily_report_job(spark: SparkSession, folder: str, export_root: str, as_of=F
 def ingest_outputs(responses: DataFrame, facts: DataFrame, runs: DataFrame, out_root: str) -> dict:
     """Triage, validate and merge landed responses into a new fact-table version."""
     items = RS.flatten_items(responses)
-    merged = M.upsert(facts, RS.valid_items(items)).select(*M.FACT_COLUMNS)
+    # Identical replayed versions fold in the merge; only the quarantine needs copies dropped.
+    merged = M.upsert(facts, RS.valid_items(RS.flatten_items(responses, distinct=False))).select(
+        *M.FACT_COLUMNS
+    )
     version = new_version()
     paths = {k: f"{out_root.rstrip('/')}/{k}/{version}" for k in ("facts", "rejects", "outcomes", "run_status")}
     _write_facts(merged, paths["facts"])

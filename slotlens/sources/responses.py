@@ -76,29 +76,37 @@ def quoted_body(body) -> Column:
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add the parsed body, the item list, the outcome label and the item count."""
-    parsed = responses.withColumn("_v", F.try_parse_json(quoted_body("body")))
-    lst = F.try_variant_get("_v", "$.data.clickMonitorParamList", "variant")
-    parsed = parsed.withColumn("_list", lst).withColumn(
-        "items", F.try_variant_get("_list", "$", "array<variant>")
-    )
+    """Add the parsed body, the item list, the outcome label and the item count.
+
+    The body is parsed in its own projection and every label is derived from
+    that column, so the parse runs once per response.  Callers should not
+    filter on the labels before using ``items`` (a pushed-down filter would
+    repeat the parse); :func:`items_of_parsed` explodes instead.
+    """
+    parsed = responses.select("*", F.try_parse_json(quoted_body("body")).alias("_v"))
+    parsed = parsed.select(
+        "*",
+        F.try_variant_get("_v", "$.data.clickMonitorParamList", "variant").alias("_list"),
+        F.try_variant_get("_v", "$.info.errorCode", "string").alias("_code"),
+    ).select("*", F.try_variant_get("_list", "$", "array<variant>").alias("items"))
     is_object = F.col("_v").isNotNull() & F.col("body").rlike(OBJECT_START_PATTERN)
     list_not_array = (
         F.col("_list").isNotNull() & ~F.is_variant_null("_list") & F.col("items").isNull()
     )
-    error_code = F.try_variant_get("_v", "$.info.errorCode", "string")
     outcome = (
         F.when(F.col("error").isNotNull(), F.lit(TRANSPORT_ERROR))
         .when(F.col("body").isNull() | ~is_object | list_not_array, F.lit(MALFORMED))
-        .when(F.coalesce(error_code == F.lit(NOT_LOGGED_IN_CODE), F.lit(False)), F.lit(NOT_LOGGED_IN))
+        .when(F.coalesce(F.col("_code") == F.lit(NOT_LOGGED_IN_CODE), F.lit(False)), F.lit(NOT_LOGGED_IN))
         .when(F.coalesce(F.size("items"), F.lit(0)) <= 0, F.lit(EMPTY))
         .otherwise(F.lit(OK))
     )
-    return parsed.withColumn("outcome", outcome).withColumn(
-        "n_items",
+    labelled = parsed.select("*", outcome.alias("outcome"))
+    return labelled.select(
+        "*",
         F.when(F.col("outcome").isin(TRANSPORT_ERROR, MALFORMED), F.lit(0))
         .otherwise(F.greatest(F.coalesce(F.size("items"), F.lit(0)), F.lit(0)))
-        .cast("int"),
+        .cast("int")
+        .alias("n_items"),
     )
 
 
@@ -123,14 +131,14 @@ def flatten_items(responses: DataFrame, distinct: bool = True) -> DataFrame:
 
 def items_of_parsed(parsed: DataFrame) -> DataFrame:
     """The items of responses already labelled by :func:`parse_bodies`."""
-    carrying = parsed.filter(F.col("outcome").isin(OK, NOT_LOGGED_IN))
-    exploded = carrying.select(
+    carried = F.when(F.col("outcome").isin(OK, NOT_LOGGED_IN), F.col("items"))
+    exploded = parsed.select(
         "resp_seq",
         "run_no",
         F.col("pid").alias("request_pid"),
         "request_date",
         "fetched_at",
-        F.posexplode("items").alias("item_pos", "_item"),
+        F.posexplode(carried).alias("item_pos", "_item"),
     )
     return exploded.select(
         "resp_seq",
