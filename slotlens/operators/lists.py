@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotlens.operators.ordering import carry_forward
+
+# Time ranges used to split an account's history: one day, in microseconds.
+DAY_US = 86_400_000_000
+
 # Leading or trailing Unicode white space (the White_Space property).
 EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 
@@ -62,14 +67,11 @@ def list_in_effect_at_runs(runs: DataFrame, lists: DataFrame) -> DataFrame:
             "run_no",
         )
     )
-    running = Window.partitionBy("account_id").orderBy("_t", "_tie", "_k").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return (
-        events.withColumn("list_id", F.last("_list", ignorenulls=True).over(running))
-        .filter(F.col("_tie") == 1)
-        .select("run_no", "account_id", "list_id")
+    carried = carry_forward(
+        events.withColumn("_t_us", F.unix_micros("_t")), ["account_id"], "_t_us", ["_t", "_tie", "_k"],
+        "_list", "list_id", span=DAY_US,
     )
+    return carried.filter(F.col("_tie") == 1).select("run_no", "account_id", "list_id")
 
 
 def recipient_lists(lists: DataFrame) -> DataFrame:

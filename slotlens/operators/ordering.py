@@ -98,3 +98,58 @@ def running_total(df: DataFrame, group_cols, order_col: str, value_col: str, nam
     return local.join(offsets, [*group_cols, "_range"]).withColumn(
         name, F.col("_o") + F.col("_s")
     ).drop("_range", "_o", "_s")
+
+
+def carry_forward(df: DataFrame, group_cols, range_col: str, order_cols, value_col: str, name: str,
+                  span: int = DEFAULT_SPAN) -> DataFrame:
+    """Add ``name``: the last non-null ``value_col`` of the group up to this row.
+
+    Rows are ordered by ``order_cols`` inside each group; ``range_col`` must be
+    an integral column that never decreases along that order (an event time
+    in microseconds, say) and is cut into ranges of ``span``.  Each range
+    carries its last non-null value into the ranges after it through a window
+    over the per-range summary only.
+    """
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    ranged = df.withColumn("_range", F.floor(F.col(range_col) / F.lit(span)))
+    inside = Window.partitionBy(*group_cols, "_range").orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = ranged.withColumn("_local", F.last(value_col, ignorenulls=True).over(inside))
+    order_struct = F.struct(*[F.col(c) for c in order_cols])
+    summary = ranged.filter(F.col(value_col).isNotNull()).groupBy(*group_cols, "_range").agg(
+        F.max_by(value_col, order_struct).alias("_last")
+    )
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Every range, including those holding no value, takes the last value of
+    # the ranges before it.
+    ranges = ranged.select(*group_cols, "_range").distinct().join(summary, [*group_cols, "_range"], "left")
+    carry_all = ranges.select(
+        *group_cols, "_range", F.last("_last", ignorenulls=True).over(before).alias("_carry")
+    )
+    return (
+        local.join(carry_all, [*group_cols, "_range"], "left")
+        .withColumn(name, F.coalesce(F.col("_local"), F.col("_carry")))
+        .drop("_range", "_local", "_carry")
+    )
+
+
+def ordinal_by(df: DataFrame, group_cols, range_col: str, order_cols, name: str,
+               span: int = DEFAULT_SPAN) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in its group by ``order_cols``.
+
+    Like :func:`ordinal_within`, with ranges cut on ``range_col`` (integral,
+    never decreasing along the order) and rows sorted by ``order_cols``.
+    """
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    ranged = df.withColumn("_range", F.floor(F.col(range_col) / F.lit(span)))
+    counts = ranged.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group_cols, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*group_cols, "_range").orderBy(*order_cols)
+    return (
+        ranged.withColumn("_r", F.row_number().over(inside))
+        .join(offsets, [*group_cols, "_range"])
+        .withColumn(name, (F.col("_offset") + F.col("_r")).cast("bigint"))
+        .drop("_range", "_offset", "_r")
+    )

@@ -5,7 +5,9 @@ starting value of 1.  ``reset`` sets 1; ``update`` is accepted when its text is
 decimal digits of any script (full-width ``１０`` reads 10) with a value from
 1 to 30.  The value after each row is the last accepted value so far, which is
 a running ``last(..., ignorenulls)`` over the account's rows: no state machine
-in Python, one sorted pass per account.
+in Python.  The running value is carried across day-long time ranges
+(:func:`slotlens.operators.ordering.carry_forward`), so an account with a
+very long history is not sorted in a single task.
 """
 
 from __future__ import annotations
@@ -13,9 +15,14 @@ from __future__ import annotations
 import sys
 import unicodedata
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotlens.operators.ordering import carry_forward, ordinal_by
+
+# Time ranges used to split an account's history: one day, in microseconds.
+DAY_US = 86_400_000_000
+
 DEFAULT_DAYS_BACK = 1
 MIN_DAYS_BACK = 1
 MAX_DAYS_BACK = 30
@@ -49,18 +56,18 @@ def setting_changes(settings: DataFrame) -> DataFrame:
         F.when(F.col("action") == "reset", F.lit(DEFAULT_DAYS_BACK))
         .when((F.col("action") == "update") & value.between(MIN_DAYS_BACK, MAX_DAYS_BACK), value)
     )
-    order = Window.partitionBy("account_id").orderBy("submitted_at", "setting_id")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return settings.withColumn("_accepted_value", accepted_value).select(
+    order = ["submitted_at", "setting_id"]
+    timed = settings.withColumn("_accepted_value", accepted_value).withColumn("_t_us", F.unix_micros("submitted_at"))
+    numbered = ordinal_by(timed, ["account_id"], "_t_us", order, "seq", span=DAY_US)
+    carried = carry_forward(numbered, ["account_id"], "_t_us", order, "_accepted_value", "_after", span=DAY_US)
+    return carried.select(
         "setting_id",
         "account_id",
-        F.row_number().over(order).cast("int").alias("seq"),
+        F.col("seq").cast("int").alias("seq"),
         "action",
         "days_back",
         F.col("_accepted_value").isNotNull().alias("accepted"),
-        F.coalesce(F.last("_accepted_value", ignorenulls=True).over(running), F.lit(DEFAULT_DAYS_BACK))
-        .cast("int")
-        .alias("value_after"),
+        F.coalesce("_after", F.lit(DEFAULT_DAYS_BACK)).cast("int").alias("value_after"),
         "submitted_at",
     )
 
@@ -89,17 +96,12 @@ def value_at_runs(runs: DataFrame, changes: DataFrame) -> DataFrame:
             "run_no",
             "started_at",
         )
-    )
-    running = Window.partitionBy("account_id").orderBy("_t", "_tie", "_k").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return (
-        events.withColumn("days_back", F.last("_value", ignorenulls=True).over(running))
-        .filter(F.col("_tie") == 1)
-        .select(
-            "run_no",
-            "account_id",
-            "started_at",
-            F.coalesce("days_back", F.lit(DEFAULT_DAYS_BACK)).cast("int").alias("days_back"),
-        )
+    ).withColumn("_t_us", F.unix_micros("_t"))
+    carried = carry_forward(events, ["account_id"], "_t_us", ["_t", "_tie", "_k"], "_value", "days_back",
+                            span=DAY_US)
+    return carried.filter(F.col("_tie") == 1).select(
+        "run_no",
+        "account_id",
+        "started_at",
+        F.coalesce("days_back", F.lit(DEFAULT_DAYS_BACK)).cast("int").alias("days_back"),
     )

@@ -39,3 +39,33 @@ def test_running_total_small_ranges(spark):
     w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("id", F.sum("flag").over(w).alias("total"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def timed_frame(spark):
+    rnd = random.Random(9)
+    rows = []
+    for k in range(500):
+        g = rnd.choice("xxy")
+        t = rnd.randint(0, 400)
+        v = rnd.choice([None, None, rnd.randint(1, 9)])
+        rows.append((g, t, k, v))
+    return spark.createDataFrame(rows, "g string, t bigint, k bigint, v int")
+
+
+def test_carry_forward_small_ranges(spark):
+    from slotlens.operators.ordering import carry_forward
+
+    df = timed_frame(spark)
+    got = carry_forward(df, ["g"], "t", ["t", "k"], "v", "last_v", span=17).select("k", "last_v")
+    w = Window.partitionBy("g").orderBy("t", "k").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("k", F.last("v", ignorenulls=True).over(w).alias("last_v"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_ordinal_by_small_ranges(spark):
+    from slotlens.operators.ordering import ordinal_by
+
+    df = timed_frame(spark)
+    got = ordinal_by(df, ["g"], "t", ["t", "k"], "n", span=13).select("k", "n")
+    want = df.select("k", F.row_number().over(Window.partitionBy("g").orderBy("t", "k")).alias("n"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -93,3 +93,43 @@ def test_recipient_rules(spark):
 
     got = [(r.list_id, r.pos, r.address) for r in recipient_lists(df).orderBy("list_id", "pos").collect()]
     assert got == [(1, 1, "a@example.com"), (1, 2, "A@example.com"), (1, 3, ".@")]
+
+
+def python_days_back_at_runs(settings, runs):
+    changes = python_setting_changes(settings)
+    ordered = settings.sort_values(["submitted_at", "setting_id"])
+    out = {}
+    for r in runs.itertuples(index=False):
+        before = ordered[(ordered.account_id == r.account_id) & (ordered.submitted_at <= r.started_at)]
+        value = changes[before.iloc[-1].setting_id][3] if len(before) else 1
+        local = (r.started_at + pd.Timedelta(hours=8)).date()
+        out[r.run_no] = (r.account_id, value, local - pd.Timedelta(days=value).to_pytimedelta())
+    return out
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_effective_days_back(spark, folder):
+    settings = pd.read_parquet(f"{folder}/day_settings.parquet")
+    runs_pdf = pd.read_parquet(f"{folder}/fetch_runs.parquet")
+    want = python_days_back_at_runs(settings, runs_pdf)
+    got = {r.run_no: (r.account_id, r.days_back, r.target_date)
+           for r in runs.effective_days_back(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_request_plan_uses_list_in_effect(spark, folder):
+    lists = pd.read_parquet(f"{folder}/slot_lists.parquet").sort_values(["submitted_at", "list_id"])
+    runs_pdf = pd.read_parquet(f"{folder}/fetch_runs.parquet")
+    targets = python_days_back_at_runs(pd.read_parquet(f"{folder}/day_settings.parquet"), runs_pdf)
+    want = {}
+    for r in runs_pdf.itertuples(index=False):
+        mine = lists[(lists.account_id == r.account_id) & (lists.submitted_at <= r.started_at)]
+        if not len(mine):
+            continue
+        lines = mine.iloc[-1].text.replace("\r", "").split("\n")
+        day = targets[r.run_no][2].isoformat()
+        for pos, line in enumerate(lines):
+            want[(r.run_no, pos)] = (line, day)
+    got = {(r.run_no, r.request_pos): (r.pid, r.request_date) for r in runs.request_plan(spark, folder).collect()}
+    assert got == want
