@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotlens.functions.media import MediaRules
+from slotlens.operators import facts as FX
 from slotlens.operators import merge as M
+from slotlens.operators import subtotals as ST
 from slotlens.sources import responses as RS
 from slotlens.sources import tables
 
@@ -76,3 +79,28 @@ def item_request_mismatch(spark: SparkSession, folder: str) -> DataFrame:
         F.col("ds").alias("item_ds"),
         "kind",
     )
+
+
+def ingested_media_subtotals(spark: SparkSession, folder: str, as_of=FX.DEFAULT_AS_OF) -> DataFrame:
+    """Per-day, per-media subtotals over the fact table after every landed item is merged.
+
+    The batch form of what the streaming report refresh keeps current.
+    """
+    merged = daily_ingest(spark, folder)
+    rules = MediaRules.from_table(tables.media_rules(spark, folder))
+    layout = merged.select(
+        F.lit(0).cast("bigint").alias("id"), "ds", "pid", *FX.TEXT_COLUMNS, F.lit(0).cast("bigint").alias("create_time")
+    )
+    return ST.media_subtotals(layout, rules, as_of)
+
+
+def restatement_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed items that change the values of the key version directly before them.
+
+    The batch form of the streaming restatement alerts.
+    """
+    from slotlens.streaming.ingest import restatement_alerts as alerts
+
+    items = RS.valid_items(RS.flatten_items(tables.api_responses(spark, folder)))
+    versions = M.stored_versions(tables.slot_metrics(spark, folder)).unionByName(M.incoming_versions(items))
+    return alerts(versions)

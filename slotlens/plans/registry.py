@@ -32,6 +32,8 @@ QUERIES.update({
     "daily_ingest": ingest.daily_ingest,
     "append_ingest": ingest.append_ingest,
     "item_request_mismatch": ingest.item_request_mismatch,
+    "ingested_media_subtotals": ingest.ingested_media_subtotals,
+    "restatement_alerts": ingest.restatement_alerts,
     "run_status": runs.run_status,
     "recent_runs": runs.recent_runs,
     "login_outage_runs": runs.login_outage_runs,
