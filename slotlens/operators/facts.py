@@ -20,7 +20,6 @@ from slotlens.functions.media import MediaRules
 
 MEASURES = ("request_pv", "active_ratio", "effect_pv", "click_cnt", "est_revenue")
 TEXT_COLUMNS = ("adzone_name",) + MEASURES
-STORED_COLUMNS = ("id", "ds", "pid") + TEXT_COLUMNS + ("create_time",)
 
 DEFAULT_AS_OF = dt.date(2025, 5, 1)
 DEFAULT_DAYS = 30

@@ -116,15 +116,13 @@ def carry_forward(df: DataFrame, group_cols, range_col: str, order_cols, value_c
         Window.unboundedPreceding, Window.currentRow
     )
     local = ranged.withColumn("_local", F.last(value_col, ignorenulls=True).over(inside))
-    order_struct = F.struct(*[F.col(c) for c in order_cols])
-    summary = ranged.filter(F.col(value_col).isNotNull()).groupBy(*group_cols, "_range").agg(
-        F.max_by(value_col, order_struct).alias("_last")
-    )
+    # One summary row per range, also for ranges without a value: max_by skips
+    # rows whose ordering is null, so such a range summarises to null.
+    has_value = F.col(value_col).isNotNull()
+    order_struct = F.when(has_value, F.struct(*[F.col(c) for c in order_cols]))
+    summary = ranged.groupBy(*group_cols, "_range").agg(F.max_by(value_col, order_struct).alias("_last"))
     before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # Every range, including those holding no value, takes the last value of
-    # the ranges before it.
-    ranges = ranged.select(*group_cols, "_range").distinct().join(summary, [*group_cols, "_range"], "left")
-    carry_all = ranges.select(
+    carry_all = summary.select(
         *group_cols, "_range", F.last("_last", ignorenulls=True).over(before).alias("_carry")
     )
     return (

@@ -49,25 +49,33 @@ def typed_days_back(text) -> "F.Column":
     return F.when(ascii_digits.rlike(r"^[0-9]+\z"), ascii_digits.try_cast("int"))
 
 
-def setting_changes(settings: DataFrame) -> DataFrame:
-    """One row per submission: its order, whether it was accepted, the value after."""
+def setting_values(settings: DataFrame) -> DataFrame:
+    """Each submission with whether it was accepted and the value in effect after it."""
     value = typed_days_back("days_back")
     accepted_value = (
         F.when(F.col("action") == "reset", F.lit(DEFAULT_DAYS_BACK))
         .when((F.col("action") == "update") & value.between(MIN_DAYS_BACK, MAX_DAYS_BACK), value)
     )
-    order = ["submitted_at", "setting_id"]
     timed = settings.withColumn("_accepted_value", accepted_value).withColumn("_t_us", F.unix_micros("submitted_at"))
-    numbered = ordinal_by(timed, ["account_id"], "_t_us", order, "seq", span=DAY_US)
-    carried = carry_forward(numbered, ["account_id"], "_t_us", order, "_accepted_value", "_after", span=DAY_US)
-    return carried.select(
+    carried = carry_forward(timed, ["account_id"], "_t_us", ["submitted_at", "setting_id"], "_accepted_value",
+                            "_after", span=DAY_US)
+    return carried.withColumn("accepted", F.col("_accepted_value").isNotNull()).withColumn(
+        "value_after", F.coalesce("_after", F.lit(DEFAULT_DAYS_BACK)).cast("int")
+    ).drop("_accepted_value", "_after")
+
+
+def setting_changes(settings: DataFrame) -> DataFrame:
+    """One row per submission: its order, whether it was accepted, the value after."""
+    numbered = ordinal_by(setting_values(settings), ["account_id"], "_t_us", ["submitted_at", "setting_id"],
+                          "seq", span=DAY_US)
+    return numbered.select(
         "setting_id",
         "account_id",
         F.col("seq").cast("int").alias("seq"),
         "action",
         "days_back",
-        F.col("_accepted_value").isNotNull().alias("accepted"),
-        F.coalesce("_after", F.lit(DEFAULT_DAYS_BACK)).cast("int").alias("value_after"),
+        "accepted",
+        "value_after",
         "submitted_at",
     )
 

@@ -19,12 +19,6 @@ from slotlens.operators import facts as FX
 SUBTOTAL_COLUMNS = ("day", "media", "rows", "requests", "rate", "impressions", "clicks", "revenue")
 
 
-def summed_count(text_col: str) -> Column:
-    """Sum of the numbers in a count column, truncated after summing; 0 if none."""
-    total = F.coalesce(F.sum(P.exact_number(text_col)), F.lit(0).cast(P.EXACT_TYPE))
-    return total.try_cast("bigint")
-
-
 def summed_revenue(text_col: str = "est_revenue") -> Column:
     """Exact sum of revenue numbers; 0 if none."""
     return F.coalesce(F.sum(P.revenue_value(text_col)), F.lit(0).cast(P.REVENUE_TYPE)).cast(

@@ -113,7 +113,7 @@ def setting_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def effective_days_back_of(spark: SparkSession, folder: str) -> DataFrame:
-    changes = S.setting_changes(tables.read_table(spark, folder, "day_settings"))
+    changes = S.setting_values(tables.read_table(spark, folder, "day_settings"))
     runs = tables.fetch_runs(spark, folder)
     at_runs = S.value_at_runs(runs, changes)
     return at_runs.withColumn(

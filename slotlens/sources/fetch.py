@@ -14,7 +14,6 @@ every later step reads the landed copy, never the transport again.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -100,6 +99,3 @@ def http_transport(url: str, headers: dict[str, str] | None = None, timeout: flo
 
     return send
 
-
-def payload_fields(payload: str) -> dict:
-    return json.loads(payload)

@@ -49,18 +49,6 @@ _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 BARE_SCALAR_PATTERN = rf'("(?:{_KEYS})"\s*:\s*)({_JSON_NUMBER}|true|false)(?=\s*[,}}\]])'
 OBJECT_START_PATTERN = r"^[ \t\n\r]*\{"
 
-RESPONSE_COLUMNS = ("resp_seq", "run_no", "pid", "request_date", "fetched_at", "body", "error")
-
-
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per ``resp_seq``; replayed landings are identical copies.
-
-    This shuffles whole bodies; the queries below instead parse on the map
-    side and drop copies after projecting to the few columns they need.
-    """
-    return responses.dropDuplicates(["resp_seq"])
-
-
 LABEL_COLUMNS = ("resp_seq", "run_no", "pid", "request_date", "fetched_at", "error", "outcome", "n_items")
 
 
@@ -164,10 +152,6 @@ def with_reject_reason(items: DataFrame) -> DataFrame:
     return items.withColumn("reason", reason)
 
 
-VALID_COLUMNS = (
-    "resp_seq", "item_pos", "run_no", "ds", "day", "pid", "adzone_name", "request_pv",
-    "active_ratio", "effect_pv", "click_cnt", "est_revenue", "fetched_at",
-)
 REJECT_COLUMNS = ("resp_seq", "item_pos", "run_no", "reason", "ds", "pid", "adzone_name", "ratio_raw")
 
 
