@@ -253,10 +253,47 @@ def column_widths_of(report: DataFrame, sheet: str) -> DataFrame:
 
 def column_widths(facts: DataFrame, rules: MediaRules, as_of=FX.DEFAULT_AS_OF,
                   days: int = FX.DEFAULT_DAYS) -> DataFrame:
-    """Display widths for the detail sheet and the summary sheet."""
-    detail = detail_report(facts, rules, as_of, days)
-    summary = detail.filter(F.col("row_kind") == "subtotal")
-    return column_widths_of(detail, "detail").unionByName(column_widths_of(summary, "summary"))
+    """Display widths for the detail sheet and the summary sheet.
+
+    Widths depend only on the longest text per column, so no line numbering
+    is needed: one length aggregate over the window rows as the detail sheet
+    prints them, and one over the subtotal rows.  Separator lines are empty
+    and never widen a column.
+    """
+    rows, groups = window_groups(facts, rules, as_of, days)
+    detail_rows = rows.select(P.report_date("day").alias("report_date"), "pid", "adzone_name", *FX.MEASURES)
+    subtotal_rows = subtotal_texts(groups).select(*REPORT_TEXT_COLUMNS)
+
+    def longest(df: DataFrame, part: str) -> DataFrame:
+        return df.agg(
+            *[F.max(F.char_length(c)).alias(c) for c in REPORT_TEXT_COLUMNS],
+            F.count(F.lit(1)).alias("_n"),
+        ).withColumn("_part", F.lit(part))
+
+    parts = longest(detail_rows, "detail").unionByName(longest(subtotal_rows, "subtotal"))
+    # Both parts count for the detail sheet; subtotal rows alone make the summary.
+    sheets = parts.select("*", F.explode(F.array(
+        F.lit("detail"), F.when(F.col("_part") == "subtotal", F.lit("summary"))
+    )).alias("sheet")).filter(F.col("sheet").isNotNull())
+    per_sheet = sheets.groupBy("sheet").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in REPORT_TEXT_COLUMNS],
+        F.sum("_n").alias("_n"),
+    )
+    stacked = per_sheet.select(
+        "sheet",
+        "_n",
+        F.explode(F.array(*[
+            F.struct(F.lit(i + 1).alias("col_pos"), F.lit(c).alias("column_name"),
+                     F.col(c).alias("longest"), F.lit(WIDTH_FLOORS[i]).alias("floor"))
+            for i, c in enumerate(REPORT_TEXT_COLUMNS)
+        ])).alias("c"),
+    )
+    return stacked.filter(F.col("_n") > 0).select(
+        "sheet",
+        F.col("c.col_pos").cast("int").alias("col_pos"),
+        F.col("c.column_name").alias("column_name"),
+        F.greatest(F.least(F.col("c.longest") + 2, F.lit(MAX_WIDTH)), F.col("c.floor")).cast("int").alias("width"),
+    )
 
 
 def labelled(report: DataFrame) -> DataFrame:
