@@ -67,15 +67,25 @@ def _matched(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_is_row", F.col("line").rlike(ROW_PATTERN))
 
 
+# The values list of a line already known to be a row, and one value in it.
+VALUES_PATTERN = r"(?s)\)\s*VALUES\s*\((.*)\)\s*;\s*\z"
+VALUE_TOKEN = r"('(?:[^'\\]|\\.)*'|NULL|-?[0-9]+)"
+
+
 def dump_rows(lines: DataFrame) -> DataFrame:
-    """One row per complete ten-value INSERT line, values unescaped."""
+    """One row per complete ten-value INSERT line, values unescaped.
+
+    The full-line pattern decides which lines are rows; the values of such a
+    line are then cut into their ten tokens in one pass.
+    """
     rows = _matched(lines).filter(F.col("_is_row"))
-    groups = {c: F.regexp_extract("line", ROW_PATTERN, i + 1) for i, c in enumerate(VALUE_COLUMNS)}
-    return rows.select(
+    values = F.regexp_extract("line", VALUES_PATTERN, 1)
+    tokens = rows.select("line_no", F.regexp_extract_all(values, F.lit(VALUE_TOKEN), F.lit(1)).alias("_v"))
+    return tokens.select(
         "line_no",
-        groups["id"].cast("bigint").alias("id"),
-        *[unescape(groups[c]).alias(c) for c in TEXT_VALUES],
-        groups["create_time"].cast("bigint").alias("create_time"),
+        F.col("_v")[0].cast("bigint").alias("id"),
+        *[unescape(F.col("_v")[i + 1]).alias(c) for i, c in enumerate(TEXT_VALUES)],
+        F.col("_v")[9].cast("bigint").alias("create_time"),
     )
 
 
