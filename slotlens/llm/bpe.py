@@ -14,21 +14,18 @@ be null or repeat.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotlens.llm.chunks import TEXT_SCHEMA, WORD_SCHEMA, pack, text_rows, texts_of, unpack, word_rows
 from slotlens.llm.pieces import split_pieces
 
 # How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A chunk ends with the text that brings it to this many characters.
-CHUNK_CHARS = 32_000_000
 # Encoded words that a task gathers before it sends them back to their chunks.
 FLUSH_PLACES = 500_000
 
@@ -39,72 +36,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
 
 
-class _Chunk:
-    """Texts read so far, as numbers of their words; words number as they first appear."""
-
-    def __init__(self, number: int):
-        self.id = (TaskContext.get().partitionId() << 32) + number
-        self.words: dict[str, int] = {}
-        self.keys: list = []
-        self.texts: list[np.ndarray] = []
-        self.chars = 0
-
-    def add(self, key, text: str) -> None:
-        # A piece keeps its leading space, so that " a" and "a" are two words.
-        first, *rest = split_pieces(text)
-        numbers = self.words
-        found = [numbers.setdefault(first, len(numbers))] if first else []
-        found += [numbers.setdefault(w, len(numbers)) for w in map(" ".__add__, rest)]
-        self.keys.append(key)
-        self.texts.append(np.array(found, dtype=np.uint32))
-        self.chars += len(text)
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
-    chunk = _Chunk(0)
-    number = 0
-    for batch in batches:
-        for key, text in zip(batch["key"], batch["text"]):
-            chunk.add(key.as_py(), text.as_py() or "")
-            if chunk.chars >= CHUNK_CHARS:
-                yield chunk
-                number += 1
-                chunk = _Chunk(number)
-    if chunk.keys:
-        yield chunk
-
-
-def _pack(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpack(packed: bytes) -> pa.Table:
-    return pa.ipc.open_stream(packed).read_all()
-
-
-def _text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each chunk's texts as word numbers, in one compressed row."""
-    for chunk in _chunks(batches):
-        lengths = np.array([len(x) for x in chunk.texts], dtype=np.int64)
-        packed = _pack(pa.table({"key": pa.array(chunk.keys, pa.int64()), "n": lengths}))
-        numbers = _pack(pa.table({"word": np.concatenate(chunk.texts)}))
-        yield pa.RecordBatch.from_pydict({"chunk": [chunk.id], "texts": [packed], "words": [numbers]})
-
-
-def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each chunk's distinct words with their numbers."""
-    for chunk in _chunks(batches):
-        words = pa.array(chunk.words, pa.string())
-        for start in range(0, len(words), 50_000):
-            part = words[start:start + 50_000]
-            yield pa.RecordBatch.from_pydict({
-                "word": part,
-                "chunk": pa.array(np.full(len(part), chunk.id)),
-                "number": pa.array(np.arange(start, start + len(part), dtype=np.int32)),
-            })
+def _words(text: str) -> list[str]:
+    """A text's pieces with their leading spaces, so that " a" and "a" are two words."""
+    first, *rest = split_pieces(text)
+    return ([first] if first else []) + list(map(" ".__add__, rest))
 
 
 def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int],
@@ -116,7 +51,7 @@ def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int],
     in the same order when it is read again, as stored tables do.
     """
     vocabulary = spark.sparkContext.broadcast(ranks)
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.lit(False).alias("counted"))
 
     def encode_words(batches):
         import tiktoken
@@ -127,10 +62,10 @@ def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int],
 
         def flush():
             for chunk, (numbers, ids) in found.items():
-                packed = _pack(pa.table({
+                packed = pack({
                     "number": np.array(numbers, dtype=np.uint32), "n": np.array([len(x) for x in ids], dtype=np.uint32),
-                }))
-                joined = _pack(pa.table({"id": np.concatenate(ids)}))
+                })
+                joined = pack({"id": np.concatenate(ids)})
                 yield pa.RecordBatch.from_pydict({"chunk": [chunk], "numbers": [packed], "ids": [joined]})
 
         for batch in batches:
@@ -147,7 +82,7 @@ def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int],
         yield from flush()
 
     encoded = (
-        rows.mapInArrow(_word_rows, "word string, chunk long, number int")
+        rows.mapInArrow(word_rows(_words, pa.string()), f"word string, {WORD_SCHEMA}")
         .groupBy("word").agg(F.collect_list(F.struct("chunk", "number")).alias("places"))
         .mapInArrow(encode_words, "chunk long, numbers binary, ids binary")
     )
@@ -155,10 +90,10 @@ def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int],
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
         numbers, sizes, ids = [], [], []
         for packed, joined in zip(words["numbers"].to_pylist(), words["ids"].to_pylist()):
-            part = _unpack(packed)
+            part = unpack(packed)
             numbers.append(part["number"].to_numpy())
             sizes.append(part["n"].to_numpy())
-            ids.append(_unpack(joined)["id"].to_numpy())
+            ids.append(unpack(joined)["id"].to_numpy())
         n_words = sum(map(len, numbers))
         length, start = np.zeros(n_words, dtype=np.int64), np.zeros(n_words, dtype=np.int64)
         pool = np.concatenate(ids) if ids else np.empty(0, dtype=np.uint32)
@@ -167,21 +102,16 @@ def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int],
             length[where] = size
             start[where] = np.cumsum(size) - size
         keys, out = [], []
-        for packed, joined in zip(texts["texts"].to_pylist(), texts["words"].to_pylist()):
-            part, word = _unpack(packed), _unpack(joined)["word"].to_numpy()
-            at = 0
-            for one, n in zip(part["key"].to_pylist(), part["n"].to_pylist()):
-                own = word[at:at + n]
-                at += n
-                size = length[own]
-                # The place of each id in the pool: its word's start plus its place in the word.
-                before = np.cumsum(size) - size
-                places = np.repeat(start[own] - before, size) + np.arange(size.sum())
-                keys.append(one)
-                out.append(pool[places].astype("<u4").tobytes())
+        for one, own in texts_of(texts):
+            size = length[own]
+            # The place of each id in the pool: its word's start plus its place in the word.
+            before = np.cumsum(size) - size
+            places = np.repeat(start[own] - before, size) + np.arange(size.sum())
+            keys.append(one)
+            out.append(pool[places].astype("<u4").tobytes())
         return pa.table({"key": pa.array(keys, pa.int64()), "ids": pa.array(out, pa.binary())})
 
-    chunks = rows.mapInArrow(_text_rows, "chunk long, texts binary, words binary")
+    chunks = rows.mapInArrow(text_rows(_words), TEXT_SCHEMA)
     return (
         chunks.groupBy("chunk").cogroup(encoded.groupBy("chunk"))
         .applyInArrow(assemble, "key long, ids binary")

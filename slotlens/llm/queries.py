@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotlens.llm import bpe, jaccard_join, language_id, packing, pii, quality, toxicity
+from slotlens.llm import bpe, jaccard_join, language_id, packing, pii, quality, suffix_tree, toxicity
 from slotlens.llm.common import fold_remainder, read_corpus, tokenizer_file
 
 
@@ -71,3 +71,11 @@ def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFra
     """Every document's text with surrogates in place of personal data and secrets."""
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
     return pii.replace_entities(spark, docs)
+
+
+def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    scored = suffix_tree.score_texts(spark, docs, fold_remainder(F.col("doc_id"), 10) != 0)
+    return scored.select("doc_id", (fold_remainder(F.col("doc_id"), 10) == 0).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
