@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotlens.llm import bpe, jaccard_join, language_id, packing, pii, quality, suffix_tree, toxicity
+from slotlens.llm import (
+    bpe, hamming_search, jaccard_join, language_id, main_text, packing, pii, quality, suffix_tree, toxicity,
+)
 from slotlens.llm.common import fold_remainder, read_corpus, tokenizer_file
 
 
@@ -79,3 +81,16 @@ def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = suffix_tree.score_texts(spark, docs, fold_remainder(F.col("doc_id"), 10) != 0)
     return scored.select("doc_id", (fold_remainder(F.col("doc_id"), 10) == 0).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extract(spark, read_corpus(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten rows nearest to every fiftieth embedding, by the Hamming distance of their sign codes."""
+    vectors = read_corpus(spark, folder, "embeddings")
+    codes = hamming_search.sign_codes(vectors, "vec_id", "embedding", bits=64)
+    return hamming_search.search(spark, codes, codes.filter(F.col("id") % 50 == 0))
