@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
+from pyspark.sql.types import BinaryType
 
 from slotlens.llm.common import cut_lineage
 from slotlens.llm.components import connected_components
@@ -113,16 +114,20 @@ def _bits(band: int) -> int:
     return 1 << max(8, math.ceil((band + 2) * math.log2(4 / 3)) + 1)
 
 
+@F.arrow_udf(BinaryType())
+def _bitmaps(sets: pa.Array, bands: pa.Array) -> pa.Array:
+    """Each set's bitmap, as wide as its tile's size band asks for."""
+    return pa.array([bitmap(np.asarray(x.values), _bits(b.as_py())).tobytes() for x, b in zip(sets, bands)], pa.binary())
+
+
 def _compare_block(percent: int):
     """Pairs of one block of a tile whose bitmaps allow enough overlap."""
 
     def compare(block: pa.Table) -> pa.Table:
         doc, part, n = (block[c].to_numpy() for c in ("doc", "component", "n"))
         own, probe = block["own"].to_numpy(zero_copy_only=False), block["probe"].to_numpy(zero_copy_only=False)
-        width = _bits(int(block["band"][0].as_py()))
-        sets = [np.asarray(x.values) for x in block["shared"].combine_chunks()] if len(block) else []
-        size = np.array([len(x) for x in sets])
-        maps = np.stack([bitmap(x, width) for x in sets]).view(np.uint64)
+        size = block["held"].to_numpy()
+        maps = np.frombuffer(b"".join(block["bits"].to_pylist()), dtype=np.uint64).reshape(len(block), -1)
         found_a, found_b = [], []
         for i in np.flatnonzero(probe):
             other = np.flatnonzero((part != part[i]) & (own | own[i])
@@ -191,15 +196,18 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, key: str = "
         F.min_by("component", "doc").alias("main"), F.count("*").alias("n_all"),
     ).filter("least < most and owned > 0")
     open_rows = placed.join(tiles, ["tile", "band"]).withColumn("probe", F.col("component") != F.col("main"))
+    # Blocks hold bitmaps; the sets themselves are read again only for the pairs that remain.
+    open_rows = open_rows.join(sets.select("doc", "n", "shared"), ["doc", "n"]).select(
+        "tile", "band", "doc", "n", "component", "own", "probe", "n_all", F.size("shared").cast("long").alias("held"),
+        _bitmaps(F.col("shared"), F.col("band")).alias("bits"))
     # Documents outside the tile's main component are compared with all: a grid of blocks.
     blocks = F.ceil(F.col("n_all") / BLOCK_ROWS).cast("int")
     spot = F.pmod(F.xxhash64("doc"), blocks).cast("int")
     grid = F.sequence(F.lit(0), blocks - 1)
     as_target = open_rows.select("*", F.explode(grid).alias("row"), spot.alias("column")).withColumn("probe", F.lit(False))
     as_probe = open_rows.filter("probe").select("*", spot.alias("row"), F.explode(grid).alias("column"))
-    cells = as_target.unionByName(as_probe).join(sets.select("doc", "n", "shared"), ["doc", "n"])
-    candidates = cells.select("tile", "band", "row", "column", "doc", "n", "component", "own", "probe", "shared").groupBy(
-        "tile", "band", "row", "column").applyInArrow(_compare_block(percent), "a long, b long")
+    candidates = as_target.unionByName(as_probe).drop("n_all").groupBy("tile", "band", "row", "column").applyInArrow(
+        _compare_block(percent), "a long, b long")
     late = _verify(candidates.distinct(), sets, percent)
     return connected_components(spark, ties.unionByName(late).unionByName(copies)).withColumnRenamed("node", "doc")
 

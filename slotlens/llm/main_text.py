@@ -104,8 +104,15 @@ def read_blocks(page: str) -> list[Block]:
 
 
 def _parts(blocks: list[Block]) -> Counter:
-    """How often each place, and each text outside articles in its place, occurs on a page."""
+    """How often each place, and each text outside articles in its place, occurs on a page.
+
+    The elements around the places count as once per page, so that texts that
+    stand once on every page share their class.
+    """
     found: Counter = Counter()
+    for place in {b.place for b in blocks}:
+        steps = place.split("/")
+        found.update({"/".join(steps[:k]) + "/" for k in range(1, len(steps) + 1)} - found.keys())
     for block in blocks:
         found[block.place] += 1
         if not block.article:
@@ -141,7 +148,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     template = classes.groupBy("host").agg(F.array_sort(F.flatten(F.collect_list("parts"))).alias("template"))
     # A class is valid where its places lie in places that the template has.
     place = lambda part: F.substring_index(part, "\n", 1)
-    return template.withColumn("template", F.filter("template", lambda p: F.array_contains("template", place(p))))
+    return template.withColumn("template", F.filter(
+        "template", lambda p: F.array_contains("template", F.concat(F.rtrim(place(p), F.lit("/")), F.lit("/")))))
 
 
 def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
