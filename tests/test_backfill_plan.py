@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from conftest import sf_dir
+from stored_tables import sf_dir
 from slotlens.plans import runs
 
 

@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from conftest import sf_dir
+from stored_tables import sf_dir
 from slotlens.operators import report as R
 from slotlens.plans import dumps, ingest, jobs, reporting
 

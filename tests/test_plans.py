@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import sf_dir
+from stored_tables import sf_dir
 from slotlens.plans.registry import QUERIES
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")

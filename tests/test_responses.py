@@ -5,7 +5,7 @@ import os
 import pytest
 
 from brute import responses_frame, triage, item_row
-from conftest import data_root, sf_dir
+from stored_tables import data_root, sf_dir
 from slotlens.sources import responses as RS
 from slotlens.sources import tables
 

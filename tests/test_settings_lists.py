@@ -5,7 +5,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import data_root, sf_dir
+from stored_tables import data_root, sf_dir
 from slotlens.plans import runs
 
 
