@@ -16,11 +16,14 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     by half or more, and the table never holds more links than at the start.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
+    # Each step reads its links several times, so they are written first.
+    links = cut_lineage(spark, links)
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        links = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        links = cut_lineage(spark, both.filter("b > a").join(least, "a").select(
+            F.col("b").alias("a"), F.col("least").alias("b")).distinct())
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         tied = links.join(least, "a")
         links = cut_lineage(spark, tied.filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
