@@ -23,9 +23,6 @@ OTHER_MEDIA = "其他"
 # Default keywords of the seven media partners, in rule order.
 DEFAULT_KEYWORDS = ("佳投", "有境", "新数", "快友", "多盟", "浩睿", "美数")
 
-# A rules table larger than this is not configuration; refuse to compile it.
-MAX_RULES = 1000
-
 
 @dataclass(frozen=True)
 class MediaRules:
@@ -36,9 +33,7 @@ class MediaRules:
     @classmethod
     def from_table(cls, rules: DataFrame) -> "MediaRules":
         """Read ``(rule_pos, keyword)`` rows, ordered by ``rule_pos``."""
-        rows = rules.select("rule_pos", "keyword").limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"media rules hold more than {MAX_RULES} rows")
+        rows = rules.select("rule_pos", "keyword").collect()
         ordered = sorted((r.rule_pos, r.keyword) for r in rows if r.keyword is not None)
         return cls(tuple(k for _, k in ordered))
 

@@ -24,6 +24,8 @@ RATIO_PATTERN = r"^[ \t\n\r\f\u000B]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0
 DS_PATTERN = r"^[0-9]{8}\z"
 
 COUNT_TYPE = "bigint"
+# Holds every 64-bit integer with 18 decimals, so that reading a count rounds nothing up.
+COUNT_TEXT_TYPE = "decimal(38,18)"
 REVENUE_TYPE = "decimal(38,6)"
 RATE_TYPE = "decimal(20,6)"
 EXACT_TYPE = "decimal(38,6)"
@@ -47,7 +49,8 @@ def exact_number(text) -> Column:
 
 def count_value(text) -> Column:
     """A count measure truncated toward zero; null if absent or beyond 64 bits."""
-    return exact_number(text).try_cast(COUNT_TYPE)
+    text = _col(text)
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(COUNT_TEXT_TYPE)).try_cast(COUNT_TYPE)
 
 
 def revenue_value(text) -> Column:
@@ -115,5 +118,9 @@ def epoch_instant(seconds) -> Column:
 
 
 def local_date(ts, offset_hours: int = 8) -> Column:
-    """The calendar date of an instant in the service's fixed UTC offset."""
-    return F.to_date(_col(ts) + F.make_dt_interval(F.lit(0), F.lit(offset_hours)))
+    """The calendar date of an instant in the service's fixed UTC offset.
+
+    Days are counted from epoch seconds, so the session time zone has no say.
+    """
+    seconds = F.unix_seconds(_col(ts).cast("timestamp")) + F.lit(offset_hours * 3600)
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))

@@ -21,8 +21,11 @@ VALUE_COLUMNS = ("id", "ds", "pid", "adzone_name", "request_pv", "active_ratio",
                  "click_cnt", "est_revenue", "create_time")
 TEXT_VALUES = VALUE_COLUMNS[1:-1]
 
-_INT = r"(-?[0-9]+)"
-_TEXT = r"('(?:[^'\\]|\\.)*'|NULL)"
+# At most 18 digits, so that every id that matches fits a 64-bit integer.
+_INT = r"(-?0*[0-9]{1,18})"
+# Possessive repeats: a long value takes no stack and is never tried twice.
+_QUOTED = r"'[^'\\]*+(?:\\.[^'\\]*+)*+'"
+_TEXT = rf"({_QUOTED}|NULL)"
 _SEP = r"\s*,\s*"
 _NAMES = r"\(\s*`[^`]+`(?:\s*,\s*`[^`]+`){9}\s*\)"
 ROW_PATTERN = (
@@ -31,8 +34,8 @@ ROW_PATTERN = (
     + r"\s*\)\s*;\s*\z"
 )
 
-# MySQL escape sequences and the character each one stands for; any other
-# escaped character stands for itself.
+# MySQL escape sequences and what each one stands for; any other escaped
+# character stands for itself.  Pattern wildcards keep their backslash.
 MYSQL_ESCAPES = {
     "0": "\u0000",
     "'": "'",
@@ -43,6 +46,8 @@ MYSQL_ESCAPES = {
     "t": "\t",
     "Z": "\u001a",
     "\\": "\\",
+    "%": "\\%",
+    "_": "\\_",
 }
 
 
@@ -69,7 +74,7 @@ def _matched(lines: DataFrame) -> DataFrame:
 
 # The values list of a line already known to be a row, and one value in it.
 VALUES_PATTERN = r"(?s)\)\s*VALUES\s*\((.*)\)\s*;\s*\z"
-VALUE_TOKEN = r"('(?:[^'\\]|\\.)*'|NULL|-?[0-9]+)"
+VALUE_TOKEN = rf"({_QUOTED}|NULL|-?[0-9]+)"
 
 
 def dump_rows(lines: DataFrame) -> DataFrame:

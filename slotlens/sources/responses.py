@@ -63,6 +63,18 @@ def quoted_body(body) -> Column:
     return F.regexp_replace(body, F.lit(BARE_SCALAR_PATTERN), F.lit('$1"$2"'))
 
 
+def _is_one_value(body) -> Column:
+    """True when nothing but white space follows the body's first JSON value.
+
+    Text after it breaks a list or an object that is written around the body.
+    It can close one of them itself, but not both.
+    """
+    body = F.col(body)
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<info:string>>")
+    named = F.from_json(F.concat(F.lit('{"r":'), body, F.lit("}")), "struct<r:struct<info:string>>")
+    return listed.isNotNull() & named["r"].isNotNull()
+
+
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Add the parsed body, the item list, the outcome label and the item count.
 
@@ -77,7 +89,7 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
         F.try_variant_get("_v", "$.data.clickMonitorParamList", "variant").alias("_list"),
         F.try_variant_get("_v", "$.info.errorCode", "string").alias("_code"),
     ).select("*", F.try_variant_get("_list", "$", "array<variant>").alias("items"))
-    is_object = F.col("_v").isNotNull() & F.col("body").rlike(OBJECT_START_PATTERN)
+    is_object = F.col("_v").isNotNull() & F.col("body").rlike(OBJECT_START_PATTERN) & _is_one_value("body")
     list_not_array = (
         F.col("_list").isNotNull() & ~F.is_variant_null("_list") & F.col("items").isNull()
     )

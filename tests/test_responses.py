@@ -84,3 +84,14 @@ def test_validation_partitions_items(spark):
     assert kept == {0: "83.85%", 5: "0.00%", 6: "125.00%", 8: "-10.00%"}
     rejected = {r.item_pos: r.reason for r in RS.rejected_items(items).collect()}
     assert rejected == {1: "bad_ratio", 2: "bad_ds", 3: "null_pid", 4: "bad_ds", 7: "bad_ratio"}
+
+
+def test_text_after_the_object_is_malformed(spark):
+    # Bodies made up for the test.
+    good = '{"data":{"clickMonitorParamList":[{"ds":"20250101","pid":"p"}]}}'
+    bodies = [good, good + " \n", good + " <html>", good + good, good + "}", good + "] x", good + "} x", "[" + good + "]"]
+    df = spark.createDataFrame([(k, 1, "p", "2025-01-01", None, b, None) for k, b in enumerate(bodies)],
+                               "resp_seq bigint, run_no bigint, pid string, request_date string, "
+                               "fetched_at timestamp, body string, error string")
+    got = {r.resp_seq: r.outcome for r in RS.response_outcomes(df).collect()}
+    assert [got[k] for k in range(len(bodies))] == ["ok"] * 2 + ["malformed"] * 6
