@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from slotlens import session
 from slotlens.llm import jaccard_join, packing, pii, quality, toxicity
-from slotlens.llm.common import read_corpus, tokenizer_file
+from slotlens.llm.common import ensure_work_folder, read_corpus, tokenizer_file
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that failed them."""
-    judged = quality.clean_lines(docs).filter("kept")
+    judged = quality.keep_good(docs)
     cleaned = {"text": F.col("clean_text")}
     if "n_chars" in docs.columns:
         cleaned["n_chars"] = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
@@ -61,6 +61,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every stage to ``documents``, each to what the one before it wrote."""
     docs = read_corpus(spark, folder, "documents")
+    ensure_work_folder(spark)
     work = session.new_work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{work}/{number}.parquet"

@@ -28,18 +28,20 @@ def fold_remainder(key: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it from there.
+def ensure_work_folder(spark: SparkSession) -> None:
+    """Point Spark's checkpoints at the shared folder named in ``spark.checkpoint.dir``.
 
-    The folder is the one the cluster names in ``spark.checkpoint.dir``.  Only
-    where that is unset, as on a single machine, is a temporary one made.
+    Only where that is unset, as on a single machine, is a temporary one made.
     """
     context = spark.sparkContext
     if not context.getCheckpointDir():
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            folder = os.path.join(tempfile.mkdtemp(prefix="corpus-"), "checkpoints")
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(folder or os.path.join(tempfile.mkdtemp(prefix="corpus-"), "checkpoints"))
+
+
+def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it from there."""
+    ensure_work_folder(spark)
     return df.checkpoint()
 
 

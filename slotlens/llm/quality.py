@@ -153,3 +153,13 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     step = step.withColumn("kept", ~F.col("base_failed") & (F.col("kept_percent") >= MIN_KEPT_PERCENT))
     return step.drop("__words", "__lines", "__hashes", "__solid_lines", "__failed", "__windows", "__ordered",
                      "__repeated", "__ranked", "__starts", "__any_failed")
+
+
+def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows that pass, with the columns of :func:`clean_lines`.
+
+    Spark would move a plain filter on ``kept`` below the steps that work it out
+    and repeat all of them inside it.  A row number holds the filter in place.
+    """
+    judged = clean_lines(docs, text).withColumn("__row", F.monotonically_increasing_id())
+    return judged.filter(F.col("kept") & (F.col("__row") >= 0)).drop("__row")
