@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from slotlens.functions import parsing as P
 from slotlens.operators.facts import TEXT_COLUMNS
+from slotlens.operators.ordering import ordinal_by
 
 FACT_COLUMNS = (
     "ds", "pid", "day", *TEXT_COLUMNS, "first_seen", "last_seen",
@@ -74,26 +75,21 @@ def upsert(facts: DataFrame, items: DataFrame) -> DataFrame:
     return merge_versions(stored_versions(facts).unionByName(incoming_versions(items)))
 
 
-# Item positions per response stay below this bound; new ids are spaced by it.
-ITEM_SLOTS = 1 << 16
+# Responses numbered together by one task when appended items get their ids.
+APPEND_SPAN = 1 << 14
 
 
 def append(facts: DataFrame, items: DataFrame) -> DataFrame:
     """The literal append: every stored row, then every valid item as a new row.
 
-    New ids are ``max(stored id) + 1 + resp_seq * 2^16 + item_pos``: larger
-    than every stored id and increasing in arrival order, computed row by row
-    with no sort.  ``create_time`` is the fetch time in whole seconds.
+    New ids continue after the largest stored id in arrival order.  Items are
+    numbered inside ranges of responses, never in one global sort.
+    ``create_time`` is the fetch time in whole seconds.
     """
     base = facts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    guarded = items.withColumn(
-        "_pos",
-        F.when(F.col("item_pos") < ITEM_SLOTS, F.col("item_pos").cast("bigint")).otherwise(
-            F.raise_error(F.lit("item position beyond the id spacing"))
-        ),
-    )
-    new_rows = guarded.select(
-        (F.lit(base + 1) + F.col("resp_seq") * F.lit(ITEM_SLOTS) + F.col("_pos")).cast("bigint").alias("id"),
+    numbered = ordinal_by(items, [], "resp_seq", ["resp_seq", "item_pos"], "_n", span=APPEND_SPAN)
+    new_rows = numbered.select(
+        (F.lit(base) + F.col("_n")).cast("bigint").alias("id"),
         "ds", "pid", *TEXT_COLUMNS,
         F.unix_seconds("fetched_at").alias("create_time"),
         "resp_seq",

@@ -10,7 +10,7 @@ only.  No task ever holds more rows than one range of one group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SPAN = 1 << 20
@@ -42,19 +42,21 @@ def ordinal_within(df: DataFrame, group_cols, order_col: str, name: str = "ordin
 
 
 def neighbour_value(df: DataFrame, group_cols, order_col: str, cols, direction: str = "previous",
-                    prefix: str | None = None, span: int = DEFAULT_SPAN) -> DataFrame:
+                    prefix: str | None = None, span: int = DEFAULT_SPAN, range_by: Column | None = None) -> DataFrame:
     """Add the previous (or next) row's ``cols`` within each group by ``order_col``.
 
     Adds ``<prefix><col>`` for each column and ``<prefix>exists``, which tells
     a missing neighbour from a neighbour whose value is null.  Rows are cut
     into ranges of ``order_col`` as in :func:`ordinal_within`; a row at the
     edge of its range takes the neighbour from the adjacent non-empty range,
-    found with a window over the per-range summary only.
+    found with a window over the per-range summary only.  An order that is not
+    one integral column needs ``range_by``, a value that never decreases along it.
     """
     group_cols, cols = list(group_cols), list(cols)
     prev = direction == "previous"
     prefix = prefix if prefix is not None else ("prev_" if prev else "next_")
-    ranged = df.withColumn("_range", F.floor(F.col(order_col) / F.lit(span)))
+    cut = F.floor(F.col(order_col) / F.lit(span)) if range_by is None else range_by
+    ranged = df.withColumn("_range", cut)
     order = F.col(order_col) if prev else F.col(order_col).desc()
     inside = Window.partitionBy(*group_cols, "_range").orderBy(order)
     shift = F.lag if prev else F.lead

@@ -221,12 +221,8 @@ def summary_from_groups(groups: DataFrame) -> DataFrame:
 
 def column_widths_of(report: DataFrame, sheet: str) -> DataFrame:
     """One row per report column: ``max(min(longest + 2, 50), floor)``."""
-    longest = report.agg(
-        *[F.coalesce(F.max(F.char_length(c)), F.lit(0)).alias(c) for c in REPORT_TEXT_COLUMNS],
-        F.count(F.lit(1)).alias("_n"),
-    )
+    longest = report.agg(*[F.coalesce(F.max(F.char_length(c)), F.lit(0)).alias(c) for c in REPORT_TEXT_COLUMNS])
     stacked = longest.select(
-        "_n",
         F.explode(
             F.array(
                 *[
@@ -241,7 +237,7 @@ def column_widths_of(report: DataFrame, sheet: str) -> DataFrame:
             )
         ).alias("c"),
     )
-    return stacked.filter(F.col("_n") > 0).select(
+    return stacked.select(
         F.lit(sheet).alias("sheet"),
         F.col("c.col_pos").cast("int").alias("col_pos"),
         F.col("c.column_name").alias("column_name"),
@@ -288,7 +284,8 @@ def column_widths(facts: DataFrame, rules: MediaRules, as_of=FX.DEFAULT_AS_OF,
             for i, c in enumerate(REPORT_TEXT_COLUMNS)
         ])).alias("c"),
     )
-    return stacked.filter(F.col("_n") > 0).select(
+    # An empty window still has a detail sheet, but no summary.
+    return stacked.filter((F.col("sheet") == "detail") | (F.col("_n") > 0)).select(
         "sheet",
         F.col("c.col_pos").cast("int").alias("col_pos"),
         F.col("c.column_name").alias("column_name"),

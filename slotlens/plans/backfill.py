@@ -3,27 +3,30 @@
 Each round finds the coverage gaps of the window (listed slots without a
 stored row for a day), requests exactly those slot-days through the transport,
 lands the answers, and merges their valid items into the fact table.  Rounds
-stop when no gap remains or a round fills nothing; ``max_rounds`` only bounds
-the loop.  The fact table is checkpointed after each round so the lineage does
+stop when no gap remains or a round fills nothing.  The fact table is checkpointed after each round so the lineage does
 not grow with the number of rounds.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.operators import facts as FX
 from slotlens.operators import lists as L
 from slotlens.operators import merge as M
+from slotlens.operators.ordering import ordinal_by
 from slotlens.plans import runs as RN
 from slotlens.sources import fetch as FE
 from slotlens.sources import responses as RS
 
 ROUND_SCHEMA = "round int, requested bigint, filled bigint, remaining bigint"
 WINDOW_DAYS = 30
+# 64-bit hashes cut into 16,384 ranges.
+HASH_SPAN = 1 << 50
 
 
 def coverage_gaps(lists: DataFrame, facts: DataFrame, as_of=FX.DEFAULT_AS_OF) -> DataFrame:
@@ -51,18 +54,18 @@ def coverage_gaps(lists: DataFrame, facts: DataFrame, as_of=FX.DEFAULT_AS_OF) ->
 def gap_requests(gaps: DataFrame, run_no: int, as_of) -> DataFrame:
     """One request per missing slot-day, positioned by slot and day offset.
 
-    Slots are numbered over the distinct listed slots only (a small table),
-    so no window runs over the gaps themselves.
+    Distinct slots are numbered by hash range, so no task sorts them all.
     """
     as_of = FX.as_date(as_of)
     slots = gaps.select("pid").distinct()
-    numbered = slots.withColumn("_slot", F.dense_rank().over(Window.orderBy("pid")) - 1)
+    numbered = ordinal_by(slots.withColumn("_hash", F.xxhash64("pid")), [], "_hash", ["_hash", "pid"], "_slot",
+                          span=HASH_SPAN).drop("_hash")
     day_text = F.date_format("day", "yyyy-MM-dd")
     return (
         gaps.select("pid", "day").distinct().join(numbered, "pid")
         .select(
             F.lit(run_no).cast("bigint").alias("run_no"),
-            (F.col("_slot") * F.lit(WINDOW_DAYS + 1) + F.datediff(F.lit(as_of), F.col("day"))).cast("int")
+            ((F.col("_slot") - 1) * F.lit(WINDOW_DAYS + 1) + F.datediff(F.lit(as_of), F.col("day"))).cast("bigint")
             .alias("request_pos"),
             "pid",
             day_text.alias("request_date"),
@@ -73,8 +76,7 @@ def gap_requests(gaps: DataFrame, run_no: int, as_of) -> DataFrame:
 
 def backfill_until_complete(lists: DataFrame, facts: DataFrame, transport, land_root: str,
                             as_of=FX.DEFAULT_AS_OF, first_run_no: int = 1 << 30,
-                            max_rounds: int = 10, parallelism: int = 8,
-                            prepare=None) -> tuple[DataFrame, DataFrame]:
+                            parallelism: int = 8, prepare=None) -> tuple[DataFrame, DataFrame]:
     """Run backfill rounds; return the per-round summary and the final facts.
 
     ``facts`` is in stored layout.  ``prepare``, when given, maps the request
@@ -83,7 +85,7 @@ def backfill_until_complete(lists: DataFrame, facts: DataFrame, transport, land_
     spark = facts.sparkSession
     current = facts
     summary = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         gaps = coverage_gaps(lists, current, as_of).persist()
         before = gaps.count()
         if before == 0:

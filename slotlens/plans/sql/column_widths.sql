@@ -35,21 +35,21 @@ lines AS (
   UNION ALL
   SELECT DISTINCT day_pos, 1000000, 2, 0, 'separator', '', '', '', '', '', '', '', '' FROM p
 )
-SELECT 'detail' AS sheet, CAST(1 AS INTEGER) AS col_pos, 'report_date' AS column_name, CAST(greatest(least(coalesce(max(length(report_date)), 0) + 2, 50), 12) AS INTEGER) AS width FROM lines  HAVING count(*) > 0
+SELECT 'detail' AS sheet, CAST(1 AS INTEGER) AS col_pos, 'report_date' AS column_name, CAST(greatest(least(coalesce(max(length(report_date)), 0) + 2, 50), 12) AS INTEGER) AS width FROM lines
 UNION ALL
-SELECT 'detail' AS sheet, 2 AS col_pos, 'pid' AS column_name, CAST(greatest(least(coalesce(max(length(pid)), 0) + 2, 50), 25) AS INTEGER) AS width FROM lines  HAVING count(*) > 0
+SELECT 'detail' AS sheet, 2 AS col_pos, 'pid' AS column_name, CAST(greatest(least(coalesce(max(length(pid)), 0) + 2, 50), 25) AS INTEGER) AS width FROM lines
 UNION ALL
-SELECT 'detail' AS sheet, 3 AS col_pos, 'adzone_name' AS column_name, CAST(greatest(least(coalesce(max(length(adzone_name)), 0) + 2, 50), 30) AS INTEGER) AS width FROM lines  HAVING count(*) > 0
+SELECT 'detail' AS sheet, 3 AS col_pos, 'adzone_name' AS column_name, CAST(greatest(least(coalesce(max(length(adzone_name)), 0) + 2, 50), 30) AS INTEGER) AS width FROM lines
 UNION ALL
-SELECT 'detail' AS sheet, 4 AS col_pos, 'request_pv' AS column_name, CAST(greatest(least(coalesce(max(length(request_pv)), 0) + 2, 50), 15) AS INTEGER) AS width FROM lines  HAVING count(*) > 0
+SELECT 'detail' AS sheet, 4 AS col_pos, 'request_pv' AS column_name, CAST(greatest(least(coalesce(max(length(request_pv)), 0) + 2, 50), 15) AS INTEGER) AS width FROM lines
 UNION ALL
-SELECT 'detail' AS sheet, 5 AS col_pos, 'active_ratio' AS column_name, CAST(greatest(least(coalesce(max(length(active_ratio)), 0) + 2, 50), 25) AS INTEGER) AS width FROM lines  HAVING count(*) > 0
+SELECT 'detail' AS sheet, 5 AS col_pos, 'active_ratio' AS column_name, CAST(greatest(least(coalesce(max(length(active_ratio)), 0) + 2, 50), 25) AS INTEGER) AS width FROM lines
 UNION ALL
-SELECT 'detail' AS sheet, 6 AS col_pos, 'effect_pv' AS column_name, CAST(greatest(least(coalesce(max(length(effect_pv)), 0) + 2, 50), 15) AS INTEGER) AS width FROM lines  HAVING count(*) > 0
+SELECT 'detail' AS sheet, 6 AS col_pos, 'effect_pv' AS column_name, CAST(greatest(least(coalesce(max(length(effect_pv)), 0) + 2, 50), 15) AS INTEGER) AS width FROM lines
 UNION ALL
-SELECT 'detail' AS sheet, 7 AS col_pos, 'click_cnt' AS column_name, CAST(greatest(least(coalesce(max(length(click_cnt)), 0) + 2, 50), 15) AS INTEGER) AS width FROM lines  HAVING count(*) > 0
+SELECT 'detail' AS sheet, 7 AS col_pos, 'click_cnt' AS column_name, CAST(greatest(least(coalesce(max(length(click_cnt)), 0) + 2, 50), 15) AS INTEGER) AS width FROM lines
 UNION ALL
-SELECT 'detail' AS sheet, 8 AS col_pos, 'est_revenue' AS column_name, CAST(greatest(least(coalesce(max(length(est_revenue)), 0) + 2, 50), 15) AS INTEGER) AS width FROM lines  HAVING count(*) > 0
+SELECT 'detail' AS sheet, 8 AS col_pos, 'est_revenue' AS column_name, CAST(greatest(least(coalesce(max(length(est_revenue)), 0) + 2, 50), 15) AS INTEGER) AS width FROM lines
 UNION ALL
 SELECT 'summary' AS sheet, 1 AS col_pos, 'report_date' AS column_name, CAST(greatest(least(coalesce(max(length(report_date)), 0) + 2, 50), 12) AS INTEGER) AS width FROM lines WHERE row_kind = 'subtotal' HAVING count(*) > 0
 UNION ALL

@@ -14,6 +14,7 @@ every later step reads the landed copy, never the transport again.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -22,9 +23,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Requests per run stay below this bound; response sequence numbers are
-# run_no * REQUEST_SLOTS + request_pos.
-REQUEST_SLOTS = 1 << 24
+# Response sequence numbers are run_no * REQUEST_SLOTS + request_pos: 64 bits
+# hold two billion runs of four billion requests each.
+REQUEST_SLOTS = 1 << 32
 
 LANDED_SCHEMA = (
     "resp_seq bigint, run_no bigint, pid string, request_date string, "
@@ -40,13 +41,7 @@ def fetch_responses(requests: DataFrame, transport: Transport, parallelism: int
     ``requests`` carries ``run_no, request_pos, pid, request_date, payload``
     and any extra columns the transport needs.
     """
-    guarded = requests.withColumn(
-        "resp_seq",
-        F.when(
-            F.col("request_pos") < REQUEST_SLOTS,
-            F.col("run_no") * F.lit(REQUEST_SLOTS) + F.col("request_pos"),
-        ).otherwise(F.raise_error(F.lit("request position beyond the sequence spacing"))),
-    )
+    numbered = requests.withColumn("resp_seq", F.col("run_no") * F.lit(REQUEST_SLOTS) + F.col("request_pos"))
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -65,7 +60,7 @@ def fetch_responses(requests: DataFrame, transport: Transport, parallelism: int
                 }
             )
 
-    return guarded.repartition(parallelism, "resp_seq").mapInPandas(call, LANDED_SCHEMA)
+    return numbered.repartition(parallelism, "resp_seq").mapInPandas(call, LANDED_SCHEMA)
 
 
 def land(responses: DataFrame, path: str) -> DataFrame:
@@ -77,9 +72,19 @@ def land(responses: DataFrame, path: str) -> DataFrame:
 def http_transport(url: str, headers: dict[str, str] | None = None, timeout: float = 30.0) -> Transport:
     """A transport that POSTs each payload as JSON to ``url``.
 
-    Authentication is the caller's business: pass it in ``headers``.
+    Authentication is the caller's business: pass it in ``headers``.  An HTTP
+    error status is an answer like any other, since its body may say why (not
+    logged in, say); only a request without a whole answer is an error.
     """
 
+    def answer_to(request: urllib.request.Request) -> str:
+        try:
+            answer = urllib.request.urlopen(request, timeout=timeout)
+        except urllib.error.HTTPError as refused:
+            answer = refused
+        with answer:
+            return answer.read().decode("utf-8", errors="replace")
+
     def send(batch: pd.DataFrame) -> pd.DataFrame:
         bodies, errors, times = [], [], []
         for payload in batch["payload"]:
@@ -88,10 +93,9 @@ def http_transport(url: str, headers: dict[str, str] | None = None, timeout: flo
                 headers={"Content-Type": "application/json", **(headers or {})}, method="POST",
             )
             try:
-                with urllib.request.urlopen(request, timeout=timeout) as answer:
-                    bodies.append(answer.read().decode("utf-8", errors="replace"))
-                    errors.append(None)
-            except (urllib.error.URLError, OSError, ValueError) as exc:
+                bodies.append(answer_to(request))
+                errors.append(None)
+            except (http.client.HTTPException, OSError, ValueError) as exc:
                 bodies.append(None)
                 errors.append(str(exc))
             times.append(dt.datetime.now(dt.timezone.utc))

@@ -2,9 +2,10 @@
 
 A response body is JSON of the form
 ``{"info": {"errorCode": ...}, "data": {"clickMonitorParamList": [item, ...]}}``
-and items carry the slot's metrics.  Bodies are parsed once into a Variant with
-``try_parse_json``; a body that is not JSON comes back null instead of failing
-the job.  Item fields are read with ``try_variant_get`` as text.
+and items carry the slot's metrics.  Bodies of any size are read with a fixed
+schema by ``from_json``; a body that is not JSON comes back null instead of
+failing the job, and the last of repeated keys counts.  Items stay JSON text
+until they are flattened, when their fields are read as text.
 
 The endpoint sometimes sends numbers bare instead of quoted, and stored texts
 must keep a number exactly as written (``12345678.90`` must not become
@@ -63,44 +64,51 @@ def quoted_body(body) -> Column:
     return F.regexp_replace(body, F.lit(BARE_SCALAR_PATTERN), F.lit('$1"$2"'))
 
 
+BODY_SCHEMA = "r struct<info:struct<errorCode:string>,data:struct<clickMonitorParamList:array<string>>>"
+ITEM_SCHEMA = ", ".join(f"{field} string" for field, _ in ITEM_FIELDS)
+LIST_SCHEMA = "r struct<data:struct<clickMonitorParamList:string>>"
+# Standard JSON only, with texts and numbers of any length.
+STRICT_JSON = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+
+
 def _is_one_value(body) -> Column:
-    """True when nothing but white space follows the body's first JSON value.
+    """True when the body is one whole JSON value and nothing but white space.
 
-    Text after it breaks a list or an object that is written around the body.
-    It can close one of them itself, but not both.
+    Text after the value breaks a list or an object that is written around the
+    body.  It can close one of them itself, but not both.
     """
-    body = F.col(body)
-    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<info:string>>")
-    named = F.from_json(F.concat(F.lit('{"r":'), body, F.lit("}")), "struct<r:struct<info:string>>")
-    return listed.isNotNull() & named["r"].isNotNull()
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
+    named = F.from_json(F.concat(F.lit('{"r":'), body, F.lit("}")), "r string", STRICT_JSON)
+    return F.coalesce((F.size(listed) == 1) & listed[0].isNotNull() & named["r"].isNotNull(), F.lit(False))
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add the parsed body, the item list, the outcome label and the item count.
+    """Add the item list, the outcome label and the item count.
 
     The body is parsed in its own projection and every label is derived from
     that column, so the parse runs once per response.  Callers should not
     filter on the labels before using ``items`` (a pushed-down filter would
     repeat the parse); :func:`items_of_parsed` explodes instead.
     """
-    parsed = responses.select("*", F.try_parse_json(quoted_body("body")).alias("_v"))
-    parsed = parsed.select(
-        "*",
-        F.try_variant_get("_v", "$.data.clickMonitorParamList", "variant").alias("_list"),
-        F.try_variant_get("_v", "$.info.errorCode", "string").alias("_code"),
-    ).select("*", F.try_variant_get("_list", "$", "array<variant>").alias("items"))
-    is_object = F.col("_v").isNotNull() & F.col("body").rlike(OBJECT_START_PATTERN) & _is_one_value("body")
-    list_not_array = (
-        F.col("_list").isNotNull() & ~F.is_variant_null("_list") & F.col("items").isNull()
-    )
+    quoted = responses.select("*", quoted_body("body").alias("_quoted"))
+    named = F.concat(F.lit('{"r":'), F.col("_quoted"), F.lit("}"))
+    is_object = F.col("body").rlike(OBJECT_START_PATTERN) & _is_one_value(F.col("_quoted"))
+    parsed = quoted.select(
+        *responses.columns,
+        "_quoted",
+        F.when(is_object, F.from_json(named, BODY_SCHEMA, STRICT_JSON)["r"]).alias("_r"),
+    ).select("*", F.col("_r.data.clickMonitorParamList").alias("items"))
+    # A list that is there but was not read as an array is something else.
+    as_text = F.from_json(named, LIST_SCHEMA, STRICT_JSON)["r"]["data"]["clickMonitorParamList"]
+    list_not_array = F.col("items").isNull() & as_text.isNotNull()
     outcome = (
         F.when(F.col("error").isNotNull(), F.lit(TRANSPORT_ERROR))
-        .when(F.col("body").isNull() | ~is_object | list_not_array, F.lit(MALFORMED))
-        .when(F.coalesce(F.col("_code") == F.lit(NOT_LOGGED_IN_CODE), F.lit(False)), F.lit(NOT_LOGGED_IN))
+        .when(F.col("_r").isNull() | list_not_array, F.lit(MALFORMED))
+        .when(F.coalesce(F.col("_r.info.errorCode") == F.lit(NOT_LOGGED_IN_CODE), F.lit(False)), F.lit(NOT_LOGGED_IN))
         .when(F.coalesce(F.size("items"), F.lit(0)) <= 0, F.lit(EMPTY))
         .otherwise(F.lit(OK))
     )
-    labelled = parsed.select("*", outcome.alias("outcome"))
+    labelled = parsed.select(*responses.columns, "items", outcome.alias("outcome"))
     return labelled.select(
         "*",
         F.when(F.col("outcome").isin(TRANSPORT_ERROR, MALFORMED), F.lit(0))
@@ -140,11 +148,12 @@ def items_of_parsed(parsed: DataFrame) -> DataFrame:
         "fetched_at",
         F.posexplode(carried).alias("item_pos", "_item"),
     )
-    return exploded.select(
+    read = exploded.withColumn("_item", F.from_json("_item", ITEM_SCHEMA, STRICT_JSON))
+    return read.select(
         "resp_seq",
         "run_no",
         F.col("item_pos").cast("int").alias("item_pos"),
-        *[F.try_variant_get("_item", f"$.{field}", "string").alias(col) for field, col in ITEM_FIELDS],
+        *[F.col("_item")[field].alias(col) for field, col in ITEM_FIELDS],
         "request_pid",
         "request_date",
         "fetched_at",

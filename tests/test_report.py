@@ -53,7 +53,8 @@ def test_empty_window_gives_no_rows_with_full_schema(spark):
     empty = R.detail_report(facts(spark), MediaRules.default(), dt.date(2030, 1, 1))
     assert empty.count() == 0
     assert empty.columns == list(R.DETAIL_COLUMNS)
-    assert R.column_widths(facts(spark), MediaRules.default(), dt.date(2030, 1, 1)).count() == 0
+    widths = R.column_widths(facts(spark), MediaRules.default(), dt.date(2030, 1, 1)).orderBy("col_pos").collect()
+    assert [(r.sheet, r.width) for r in widths] == [("detail", w) for w in R.WIDTH_FLOORS]
 
 
 def test_column_widths(spark):

@@ -95,3 +95,22 @@ def test_text_after_the_object_is_malformed(spark):
                                "fetched_at timestamp, body string, error string")
     got = {r.resp_seq: r.outcome for r in RS.response_outcomes(df).collect()}
     assert [got[k] for k in range(len(bodies))] == ["ok"] * 2 + ["malformed"] * 6
+
+
+def test_bodies_of_any_size_and_repeated_keys(spark):
+    # Bodies made up for the test.
+    item = '{"ds":"20250101","pid":"p","requestPv":7}'
+    rows = [
+        (1, '{"pad":"' + "x" * (20 << 20) + '","data":{"clickMonitorParamList":[' + item + "]}}"),
+        (2, '{"data":null,"data":{"clickMonitorParamList":[' + item + "," + item + "]}}"),
+        (3, '{"data":{"clickMonitorParamList":[' + item),
+        (4, "{'data':null}"),
+        (5, '{"info":3,"data":{"clickMonitorParamList":[null,5,' + item + "]}}"),
+    ]
+    df = spark.createDataFrame([(k, 1, "p", "2025-01-01", None, b, None) for k, b in rows],
+                               "resp_seq bigint, run_no bigint, pid string, request_date string, "
+                               "fetched_at timestamp, body string, error string")
+    got = {r.resp_seq: (r.outcome, r.n_items) for r in RS.response_outcomes(df).collect()}
+    assert got == {1: ("ok", 1), 2: ("ok", 2), 3: ("malformed", 0), 4: ("malformed", 0), 5: ("ok", 3)}
+    items = {(r.resp_seq, r.item_pos): r.request_pv for r in RS.flatten_items(df).collect()}
+    assert items == {(1, 0): "7", (2, 0): "7", (2, 1): "7", (5, 0): None, (5, 1): None, (5, 2): "7"}
