@@ -24,6 +24,8 @@ FACT_COLUMNS = (
     "ds", "pid", "day", *TEXT_COLUMNS, "first_seen", "last_seen",
 )
 
+APPENDED_COLUMNS = ("id", "ds", "pid", *TEXT_COLUMNS, "create_time", "resp_seq", "item_pos")
+
 STORED = 0
 INCOMING = 1
 

@@ -15,37 +15,50 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotlens import session
 from slotlens.functions import parsing as P
 from slotlens.functions.media import MediaRules
 from slotlens.operators import facts as FX
 from slotlens.operators import merge as M
 from slotlens.operators import report as R
 from slotlens.operators import subtotals as ST
+from slotlens.operators.ordering import ordinal_by
 from slotlens.plans import runs as RN
 from slotlens.sources import dump as D
 from slotlens.sources import responses as RS
 from slotlens.sources import tables
 
 
+# The column widths are the last part of a report export.
+EXPORT_MARKER = "column_widths/_SUCCESS"
+
+
 def new_version() -> str:
     """A version folder name that sorts by creation time and never repeats."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest version folder under ``root``, or None."""
+def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest finished version folder under ``root``, or None.
+
+    A version is finished once it holds ``marker``, the file written last:
+    Spark's own for a table, :data:`EXPORT_MARKER` for a report export.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return None
     names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
-    names = [n for n in names if not n.startswith(("_", "."))]
-    return f"{root.rstrip('/')}/{names[-1]}" if names else None
+    for name in reversed(names):
+        if not name.startswith(("_", ".")) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/{marker}")):
+            return f"{root.rstrip('/')}/{name}"
+    return None
 
 
 def _write_facts(facts: DataFrame, path: str) -> None:
-    facts.write.partitionBy("day").parquet(path)
+    """Facts by day; adaptive execution splits a large day over several tasks."""
+    facts.hint("rebalance", "day").write.partitionBy("day").parquet(path)
 
 
 def _write_csv(report: DataFrame, path: str) -> None:
@@ -55,25 +68,26 @@ def _write_csv(report: DataFrame, path: str) -> None:
 
 
 def daily_report(spark: SparkSession, folder: str, as_of=FX.DEFAULT_AS_OF) -> DataFrame:
-    """The rows the daily report job exports as its detail dataset."""
-    facts = tables.slot_metrics(spark, folder)
-    rules = MediaRules.from_table(tables.media_rules(spark, folder))
-    return R.detail_report(facts, rules, as_of)
+    """Export the daily report to a new work folder and return its numbered detail lines."""
+    out = daily_report_job(spark, folder, session.new_work_dir(spark, "daily_report"), as_of)
+    return spark.read.parquet(f"{out['path']}/detail_lines")
 
 
 def export_report(facts: DataFrame, rules: MediaRules, export_root: str, as_of=FX.DEFAULT_AS_OF) -> dict:
     """Write the detail and summary datasets and the column widths of both.
 
-    The group table is computed once and persisted, since detail, summary and
-    widths all read it.  An empty window writes an empty detail dataset with
+    The group table is computed once and persisted, since detail and summary
+    both read it.  The numbered detail lines are written once as a table, which
+    the CSV file and the widths are made from.  An empty window writes an empty detail dataset with
     its header and no summary.
     """
     rows, groups = R.window_groups(facts, rules, as_of)
     groups = groups.persist()
     try:
-        detail = R.detail_from(rows, groups)
-        summary = R.summary_from_groups(groups)
         target = f"{export_root.rstrip('/')}/{new_version()}"
+        R.detail_from(rows, groups).write.parquet(f"{target}/detail_lines")
+        detail = rows.sparkSession.read.parquet(f"{target}/detail_lines")
+        summary = R.summary_from_groups(groups)
         _write_csv(detail, f"{target}/detail")
         has_groups = groups.limit(1).count() > 0
         if has_groups:
@@ -95,17 +109,20 @@ def daily_report_job(spark: SparkSession, folder: str, export_root: str, as_of=F
 
 
 def ingest_outputs(responses: DataFrame, facts: DataFrame, runs: DataFrame, out_root: str) -> dict:
-    """Triage, validate and merge landed responses into a new fact-table version."""
-    items = RS.flatten_items(responses)
-    # Identical replayed versions fold in the merge; only the quarantine needs copies dropped.
-    merged = M.upsert(facts, RS.valid_items(RS.flatten_items(responses, distinct=False))).select(
-        *M.FACT_COLUMNS
-    )
+    """Triage, validate and merge landed responses into a new fact-table version.
+
+    Bodies are parsed once, into the ``parsed`` table that the rest reads.
+    """
     version = new_version()
-    paths = {k: f"{out_root.rstrip('/')}/{k}/{version}" for k in ("facts", "rejects", "outcomes", "run_status")}
-    _write_facts(merged, paths["facts"])
-    RS.rejected_items(items).write.parquet(paths["rejects"])
-    labelled = RS.labelled_responses(responses)
+    paths = {k: f"{out_root.rstrip('/')}/{k}/{version}"
+             for k in ("parsed", "facts", "rejects", "outcomes", "run_status")}
+    RS.parse_bodies(responses).select(*RS.LABEL_COLUMNS, "items").write.parquet(paths["parsed"])
+    parsed = responses.sparkSession.read.parquet(paths["parsed"])
+    items = RS.items_of_parsed(parsed)
+    # Identical replayed versions fold in the merge; only the quarantine needs copies dropped.
+    _write_facts(M.upsert(facts, RS.valid_items(items)).select(*M.FACT_COLUMNS), paths["facts"])
+    RS.rejected_items(items).dropDuplicates(["resp_seq", "item_pos"]).write.parquet(paths["rejects"])
+    labelled = parsed.select(*RS.LABEL_COLUMNS).dropDuplicates(["resp_seq"])
     labelled.select("resp_seq", "run_no", "pid", "request_date", "fetched_at", "outcome", "n_items").write.parquet(
         paths["outcomes"]
     )
@@ -135,24 +152,61 @@ def _run_frame(spark: SparkSession, folder: str, run_no):
     return run_no, run["as_of"]
 
 
+# Microseconds of first-seen time numbered together by one task: one minute.
+SEEN_SPAN = 60_000_000
+
+
 def merged_layout(merged: DataFrame) -> DataFrame:
-    """Merged facts in stored layout; arrival order follows ``first_seen``."""
-    return merged.select(
-        F.unix_micros("first_seen").alias("id"), "ds", "pid", *FX.TEXT_COLUMNS,
-        F.unix_seconds("last_seen").alias("create_time"),
-    )
+    """Merged facts in stored layout, with a distinct id for every row.
+
+    Ids follow ``first_seen``; rows first seen at the same moment follow their
+    day and slot.
+    """
+    seen = merged.withColumn("_seen", F.unix_micros("first_seen"))
+    numbered = ordinal_by(seen, [], "_seen", ["_seen", "ds", "pid"], "id", span=SEEN_SPAN)
+    return numbered.select("id", "ds", "pid", *FX.TEXT_COLUMNS, F.unix_seconds("last_seen").alias("create_time"))
 
 
 def manual_refresh(spark: SparkSession, folder: str, run_no=None) -> DataFrame:
-    """Subtotals as of a run's local date after merging that run's items.
+    """Merge one run's items, export the report and return the subtotals as of the run's local date.
 
-    Without ``run_no`` the latest run is refreshed.
+    Without ``run_no`` the latest run is refreshed.  Everything is written to a
+    new work folder.
     """
     run_no, as_of = _run_frame(spark, folder, run_no)
-    responses = tables.api_responses(spark, folder).filter(F.col("run_no") == F.lit(run_no))
-    merged = M.upsert(tables.slot_metrics(spark, folder), RS.valid_items(RS.flatten_items(responses)))
+    paths = manual_refresh_job(spark, folder, session.new_work_dir(spark, "manual_refresh"), run_no)
     rules = MediaRules.from_table(tables.media_rules(spark, folder))
-    return ST.media_subtotals(merged_layout(merged), rules, as_of)
+    return ST.media_subtotals(merged_layout(spark.read.parquet(paths["facts"])), rules, as_of)
+
+
+def daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily ingest into a new work folder and return the fact table it wrote."""
+    return _written_facts(spark, daily_ingest_job(spark, folder, session.new_work_dir(spark, "daily_ingest")),
+                          M.FACT_COLUMNS)
+
+
+def append_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the appending ingest into a new work folder and return the rows it wrote."""
+    return _written_facts(spark, append_ingest_job(spark, folder, session.new_work_dir(spark, "append_ingest")),
+                          M.APPENDED_COLUMNS)
+
+
+def fact_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the repair into a new work folder and return the fact table it wrote."""
+    return _written_facts(spark, fact_repair_job(spark, folder, session.new_work_dir(spark, "fact_repair")),
+                          FX.fact_repair(tables.slot_metrics(spark, folder)).columns)
+
+
+def dump_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the dump into a new work folder and return the fact table it wrote."""
+    return _written_facts(spark, dump_import_job(spark, folder, session.new_work_dir(spark, "dump_import")),
+                          D.dump_import(tables.read_table(spark, folder, "sql_dump")).columns)
+
+
+def _written_facts(spark: SparkSession, paths: dict, columns) -> DataFrame:
+    """A written fact table; its days come from folder names and are read as dates."""
+    written = spark.read.parquet(paths["facts"])
+    return written.withColumn("day", F.col("day").cast("date")).select(*columns)
 
 
 def manual_refresh_job(spark: SparkSession, folder: str, out_root: str, run_no=None) -> dict:
@@ -173,7 +227,7 @@ def append_ingest_job(spark: SparkSession, folder: str, out_root: str) -> dict:
     appended = M.append(tables.slot_metrics(spark, folder), RS.valid_items(items))
     version = new_version()
     paths = {k: f"{out_root.rstrip('/')}/{k}/{version}" for k in ("facts", "rejects")}
-    appended.withColumn("day", P.slot_day("ds")).write.partitionBy("day").parquet(paths["facts"])
+    _write_facts(appended.withColumn("day", P.slot_day("ds")), paths["facts"])
     RS.rejected_items(items).write.parquet(paths["rejects"])
     return paths
 

@@ -18,7 +18,7 @@ QUERIES = {
     "detail_report": reporting.detail_report,
     "summary_report": reporting.summary_report,
     "column_widths": reporting.column_widths,
-    "fact_repair": reporting.fact_repair,
+    "fact_repair": jobs.fact_repair,
     "daily_report": jobs.daily_report,
     "manual_refresh": jobs.manual_refresh,
 }
@@ -29,8 +29,8 @@ QUERIES.update({
     "flatten_items": ingest.flatten_items,
     "valid_items": ingest.valid_items,
     "rejected_items": ingest.rejected_items,
-    "daily_ingest": ingest.daily_ingest,
-    "append_ingest": ingest.append_ingest,
+    "daily_ingest": jobs.daily_ingest,
+    "append_ingest": jobs.append_ingest,
     "item_request_mismatch": ingest.item_request_mismatch,
     "ingested_media_subtotals": ingest.ingested_media_subtotals,
     "restatement_alerts": ingest.restatement_alerts,
@@ -63,7 +63,7 @@ QUERIES.update({
     "unclassified_slots": audits.unclassified_slots,
     "dump_rows": dumps.dump_rows,
     "dump_rejects": dumps.dump_rejects,
-    "dump_import": dumps.dump_import,
+    "dump_import": jobs.dump_import,
     "dump_vs_store_diff": dumps.dump_vs_store_diff,
     "top_slots_by_revenue": analytics.top_slots_by_revenue,
     "media_daily_trend": analytics.media_daily_trend,

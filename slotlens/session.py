@@ -7,6 +7,7 @@ shared storage so that a lost executor's work can be recomputed elsewhere.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,10 +34,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error if unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Where it is unset, a single-machine session gets a temporary folder; on a
+    cluster that is an error, since executors could not read each other's files.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="slotlens-work-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared work folder")
     return root.rstrip("/")

@@ -18,7 +18,9 @@ def test_daily_report_export(spark, scratch_dir):
     first = jobs.daily_report_job(spark, folder, root)
     second = jobs.daily_report_job(spark, folder, root)
     assert first["path"] != second["path"]
-    assert jobs.latest_version(spark, root) == second["path"]
+    assert jobs.latest_version(spark, root, jobs.EXPORT_MARKER) == second["path"]
+    os.makedirs(os.path.join(root, "99990101T000000-unfinished"))
+    assert jobs.latest_version(spark, root, jobs.EXPORT_MARKER) == second["path"]
     assert os.path.isdir(first["path"])
 
     detail = spark.read.option("header", True).csv(f"{second['path']}/detail")
@@ -64,5 +66,30 @@ def test_dump_and_repair_jobs(spark, scratch_dir):
 def test_manual_refresh_job(spark, scratch_dir):
     folder = sf_dir("0.001")
     paths = jobs.manual_refresh_job(spark, folder, os.path.join(scratch_dir, "manual"))
-    assert os.path.isdir(paths["report"])
+    lines = spark.read.parquet(f"{paths['report']}/detail_lines")
+    numbers = sorted(r.row_no for r in lines.select("row_no").collect())
+    assert numbers == list(range(1, len(numbers) + 1))
     assert jobs.manual_refresh(spark, folder).count() > 0
+
+
+def test_queries_return_what_their_jobs_wrote(spark):
+    folder = sf_dir("0.001")
+    for written, computed in (
+        (jobs.daily_ingest, ingest.daily_ingest), (jobs.append_ingest, ingest.append_ingest),
+        (jobs.fact_repair, reporting.fact_repair), (jobs.dump_import, dumps.dump_import),
+        (jobs.daily_report, reporting.detail_report),
+    ):
+        got, want = written(spark, folder), computed(spark, folder)
+        assert got.dtypes == want.dtypes
+        assert rows(got) == rows(want)
+
+
+def test_rows_first_seen_together_get_distinct_ids(spark):
+    # Facts made up for the test.
+    seen = dt.datetime(2025, 5, 1, 12)
+    facts = spark.createDataFrame(
+        [(f"2025040{d}", f"p{k}", "n", "1", "1%", "1", "1", "1", seen, seen) for d in (2, 1) for k in range(3)],
+        "ds string, pid string, adzone_name string, request_pv string, active_ratio string, effect_pv string, "
+        "click_cnt string, est_revenue string, first_seen timestamp, last_seen timestamp")
+    ids = [(r.ds, r.pid) for r in jobs.merged_layout(facts).orderBy("id").collect()]
+    assert ids == sorted(ids) and jobs.merged_layout(facts).select("id").distinct().count() == 6
