@@ -72,6 +72,17 @@ def percent_value(text) -> Column:
     )
 
 
+def is_number(text) -> Column:
+    """True for a number of any size, also one that no stored type can hold."""
+    return _col(text).rlike(NUMBER_PATTERN)
+
+
+def is_percent(text) -> Column:
+    """True for a percent text of any size."""
+    text = _col(text)
+    return text.contains("%") & F.replace(text, F.lit("%"), F.lit("")).rlike(PERCENT_BODY_PATTERN)
+
+
 def ratio_is_valid(raw) -> Column:
     """True when a raw ratio is null, '' or a finite decimal number."""
     raw = _col(raw)

@@ -7,6 +7,5 @@ WITH u AS (
   UNION ALL SELECT id, 'est_revenue', est_revenue, 0 FROM slot_metrics)
 SELECT id, column_name, value FROM u
 WHERE value IS NOT NULL AND (
-  (pct = 0 AND (NOT regexp_full_match(value, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') OR TRY_CAST(value AS DECIMAL(38,6)) IS NULL)) OR
-  (pct = 1 AND NOT (contains(value, '%') AND regexp_full_match(replace(value, '%', ''), '[0-9]+\.?[0-9]*|\.[0-9]+')
-                    AND TRY_CAST(replace(value, '%', '') AS DECIMAL(20,6)) IS NOT NULL)))
+  (pct = 0 AND NOT regexp_full_match(value, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')) OR
+  (pct = 1 AND NOT (contains(value, '%') AND regexp_full_match(replace(value, '%', ''), '[0-9]+\.?[0-9]*|\.[0-9]+'))))

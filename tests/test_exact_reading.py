@@ -37,3 +37,9 @@ def test_dump_values_of_any_length_and_escapes(spark):
     got = {r.id: r.adzone_name for r in dump.dump_rows(lines).collect()}
     assert got == {1: "x" * 200_000, 2: r"50\% a\_b it's"}
     assert [r.line_no for r in dump.dump_rejects(lines).collect()] == [3]
+
+
+def test_numbers_of_any_size_are_readable(spark):
+    rows = [("1E+40", True, False), ("123456789012345678901234%", False, True), ("n/a", False, False), ("5", True, False)]
+    df = spark.createDataFrame(rows, "t string, number boolean, percent boolean")
+    assert df.filter((P.is_number("t") != F.col("number")) | (P.is_percent("t") != F.col("percent"))).count() == 0
