@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotlens import session
+
 # White space as the operators understand it: space, tab, \n, \v, \f and \r.
 # Everything between two gaps is a word, whatever it holds.
 WORD_GAP = r"[\x20\x09-\x0D]+"
@@ -28,21 +29,15 @@ def fold_remainder(key: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def ensure_work_folder(spark: SparkSession) -> None:
-    """Point Spark's checkpoints at the shared folder named in ``spark.checkpoint.dir``.
+def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared work folder once and read it from there.
 
-    Only where that is unset, as on a single machine, is a temporary one made.
+    Unlike ``checkpoint()``, this computes the rows only once, and Spark plans
+    later joins by the size of what was written.
     """
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or os.path.join(tempfile.mkdtemp(prefix="corpus-"), "checkpoints"))
-
-
-def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it from there."""
-    ensure_work_folder(spark)
-    return df.checkpoint()
+    path = session.new_work_dir(spark, "steps")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
