@@ -14,6 +14,7 @@ empty one is a piece of length 1.  Repeated rows are packed separately.
 from __future__ import annotations
 
 import heapq
+import os
 import zlib
 from collections import Counter
 
@@ -43,14 +44,16 @@ class WordCoder:
     """
 
     def __init__(self, path: str):
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # by word, the ids of a space and the word
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        coded = self.tokenizer.encode_batch(words, add_special_tokens=False)
+        coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in coded]
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -58,13 +61,15 @@ class WordCoder:
             self.known = {}
         known = self.known
         cut = [split_pieces(text) for text in texts]
-        for words in cut:
-            words[1:] = map(" ".__add__, words[1:])
-        new = [w for w in set().union(*cut) if w not in known]
-        own = dict(zip(new, self._encode(new)))
-        known.update((w, ids) for w, ids in own.items() if len(w) <= MAX_REMEMBERED_CHARS)
-        own.update((w, known[w]) for words in cut for w in words if w in known)
-        return [b"".join(map(own.__getitem__, words)) for words in cut]
+        starts = self._encode([words.pop(0) for words in cut])
+        distinct = set().union(*cut)
+        new = [w for w in distinct if w not in known]
+        known.update(zip(new, self._encode([" " + w for w in new])))
+        coded = [start + b"".join(map(known.__getitem__, words)) for start, words in zip(starts, cut)]
+        for word in new:
+            if len(word) > MAX_REMEMBERED_CHARS:
+                del known[word]
+        return coded
 
 
 def shortest_pack_first(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
@@ -150,10 +155,8 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, key: str = "doc_i
     Sequence ids count from 0 without gaps; the offsets of a sequence's pieces
     follow each other without gaps.
     """
-    # Tokenized once; later steps read the short piece rows, whose partitions are now fixed.
-    pieces = cut_lineage(spark, cut_documents(docs, tokenizer, key, text, size)).withColumn(
-        "part", F.spark_partition_id()
-    )
+    # Tokenized once; later steps read the short piece rows, each with the number of the task that wrote it.
+    pieces = cut_lineage(spark, cut_documents(docs, tokenizer, key, text, size).withColumn("part", F.spark_partition_id()))
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     totals = counts.groupBy("length").agg(F.sum("n").alias("n")).collect()
     patterns = shortest_pack_first({row.length: row.n for row in totals}, size)
