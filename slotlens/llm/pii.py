@@ -6,7 +6,10 @@ keep gender and script, cards keep a valid check digit, mail addresses and
 network addresses come from reserved ranges.  The same entity gets the same
 stand-in in every document, whatever its spelling.  Two entities never share
 one, and no stand-in is an entity of the corpus: the distinct entities are
-checked against each other, and those that collide are derived anew.
+checked against each other, and those that collide are derived anew.  Stand-ins
+get longer with the number of attempts, so their supply has no end.
+
+A secret without a letter or digit is masked already and no entity.
 
 Null texts stay null.  Texts without entities stay as they are.  Other columns
 are kept; repeated rows are treated alike.
@@ -41,11 +44,13 @@ CYRILLIC_NAMES = {
 CYRILLIC_NAMES["any"] = CYRILLIC_NAMES["male"]
 LATIN_SYLLABLES = ("ba", "de", "fi", "go", "hu", "ka", "le", "mi", "no", "pu", "ra", "se", "ti", "vo", "wu", "za")
 CYRILLIC_SYLLABLES = ("ба", "де", "фи", "го", "ху", "ка", "ле", "ми", "но", "пу", "ра", "се", "ти", "во", "ду", "за")
+# Attempts at a stand-in as long as the entity, before longer ones are tried.
+OWN_LENGTH = 4
 
 # Lookarounds keep matches whole and stop a long run of letters from being tried at every letter.
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 KEY = r"(?<!\w)(?:AKIA[0-9A-Z]{16}|(?:ghp_|sk-)[A-Za-z0-9]{16,}+|(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{16,}+)(?!\w)"
-PASSWORD = r"(?<=(?:password|passwd|secret)[=:])[^\s\"',;]{4,}+"
+PASSWORD = r"(?<=(?:password|passwd|secret)[=:])(?=[^\s\"',;\p{L}\p{N}]*+[\p{L}\p{N}])[^\s\"',;]{4,}+"
 IBAN = r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?!\w)"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![\w]|\.[0-9])"
 CARD = r"(?<![\w-])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![\w-])"
@@ -96,7 +101,7 @@ def _units(entity: Column) -> Column:
     )
 
 
-def _pick(digest: Column, at: int, options: tuple[str, ...]) -> Column:
+def _pick(digest: Column, at: int | Column, options: tuple[str, ...]) -> Column:
     """One of sixteen options, by one hexadecimal digit of the digest."""
     return F.element_at(F.array(*map(F.lit, options)), F.instr(F.lit("0123456789abcdef"), F.substring(digest, at, 1)))
 
@@ -110,7 +115,7 @@ def _refill(text: Column, digest: Column) -> Column:
     def refill(pool: Column) -> Column:
         def other(c: Column, i: Column) -> Column:
             at = i % 128 + 1
-            return (F.when(c.rlike("[0-9]"), F.substr(pool["digits"], at, F.lit(1)))
+            return (F.when(c.rlike(r"\p{N}"), F.substr(pool["digits"], at, F.lit(1)))
                     .when(c.rlike(r"\p{Lu}"), F.upper(F.substr(pool["letters"], at, F.lit(1))))
                     .when(c.rlike(r"\p{L}"), F.substr(pool["letters"], at, F.lit(1))).otherwise(c))
 
@@ -146,39 +151,50 @@ def _stand_in(unit: Column) -> Column:
         return F.when(cyrillic, F.concat(*[_pick(digest, start + k, CYRILLIC_SYLLABLES) for k in range(n)])).otherwise(
             F.concat(*[_pick(digest, start + k, LATIN_SYLLABLES) for k in range(n)]))
 
+    def more_syllables(n: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.when(
+            cyrillic, _pick(digest, i % 100 + 20, CYRILLIC_SYLLABLES)).otherwise(_pick(digest, i % 100 + 20, LATIN_SYLLABLES))), "")
+
     def given(gender: str) -> Column:
         plain = F.when(cyrillic, _pick(digest, 1, CYRILLIC_NAMES[gender])).otherwise(_pick(digest, 1, GIVEN_NAMES[gender]))
-        return F.when(attempt == 0, plain).otherwise(F.concat(plain, F.lit("-"), F.initcap(syllables(2, 6))))
-
-    octets = [F.conv(F.substring(digest, k, 2), 16, 10) for k in (1, 3, 5, 7)]
+        return F.when(attempt == 0, plain).otherwise(F.concat(plain, F.lit("-"), F.initcap(more_syllables(attempt + 5))))
+
+    surname = F.when(attempt == 0, syllables(8, 5)).otherwise(F.concat(syllables(8, 5), more_syllables(attempt)))
+    tail = F.when(attempt < OWN_LENGTH, "").otherwise(F.right(F.translate(digest, "abcdef", "914703"), attempt - OWN_LENGTH + 1))
+    octets = [F.conv(F.substring(digest, k, 2), 16, 10) for k in (1, 3, 5)]
+    # Once the private range is crowded, addresses come from the longer ones reserved for documentation.
+    address = F.when(attempt < 2 * OWN_LENGTH, F.concat_ws(".", F.lit("10"), *octets)).otherwise(
+        F.concat_ws(":", F.lit("2001:db8"), *[F.substring(digest, k, 4) for k in range(1, 25, 4)]))
     return (
-        F.when(kind == "email", F.concat(F.substring_index(other, "@", 1), F.lit("@"), F.translate(
+        F.when(kind == "email", F.concat(F.substring_index(other, "@", 1), tail, F.lit("@"), F.translate(
             F.substring(digest, 100, 8), "0123456789", "ghijklmnop"), F.lit(".example.com")))
-        .when(kind == "address", F.concat_ws(".", F.when(attempt < 8, F.lit("10")).otherwise(octets[3]), *octets[:3]))
-        .when(kind == "card", _with_check_digit(F.concat(F.substring(name, 1, 1), F.substr(other, F.lit(2), F.length(name)))))
-        .when(kind == "iban", F.concat(F.substring(name, 1, 2), F.substr(other, F.lit(3), F.length(name))))
+        .when(kind == "address", address)
+        .when(kind == "card", _with_check_digit(F.concat(
+            F.substring(name, 1, 1), F.substr(other, F.lit(2), F.length(name)), tail)))
+        .when(kind == "iban", F.concat(F.substring(name, 1, 2), F.substr(other, F.lit(3), F.length(name)), tail))
         .when((kind == "secret") & name.rlike("^(?:AKIA|ghp_)"), F.concat(
-            F.substring(name, 1, 4), F.substr(other, F.lit(5), F.length(name))))
-        .when(kind == "surname", F.initcap(syllables(8, 5)))
+            F.substring(name, 1, 4), F.substr(other, F.lit(5), F.length(name)), tail))
+        .when(kind == "surname", F.initcap(surname))
         .when(kind == "male", given("male")).when(kind == "female", given("female")).when(kind == "any", given("any"))
-        .otherwise(other)
+        .otherwise(F.concat(other, tail))
     )
 
 
 def _in_format(entity: Column, units: Column, plain: Column) -> Column:
     """Plain stand-ins written the way the entity was written."""
-    kind = units[0]["kind"]
+    kind, own_length = units[0]["kind"], F.length(units[0]["name"])
     characters = F.split(entity, "")
 
     def fill(c: Column, i: Column) -> Column:
         right = F.length(_digits(F.substr(entity, i + 1, F.length(entity))))
-        return F.when(c.rlike("[0-9]") & (right <= F.length(plain[0])), F.substr(
-            plain[0], F.length(plain[0]) - right + 1, F.lit(1))).otherwise(c)
+        return F.when(c.rlike("[0-9]") & (right <= own_length), F.substr(
+            plain[0], own_length - right + 1, F.lit(1))).otherwise(c)
 
     spaced = F.when(entity.contains(" "), F.trim(F.regexp_replace(plain[0], "(.{4})", "$1 "))).otherwise(plain[0])
     title = F.regexp_extract(entity, rf"^((?:{TITLES})\.? )", 1)
     return (
-        F.when(kind.isin("phone", "social", "card"), F.array_join(F.transform(characters, fill), ""))
+        F.when(kind.isin("phone", "social", "card"), F.concat(
+            F.array_join(F.transform(characters, fill), ""), F.substr(plain[0], own_length + 1, F.length(plain[0]))))
         .when(kind == "iban", spaced)
         .when(kind.isin("male", "female", "any", "surname"), F.concat(title, F.array_join(plain, " ")))
         .otherwise(plain[0])

@@ -132,6 +132,23 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len({out[k] for k in range(10, 200)}) == 190
 
 
+def test_surrogates_never_run_out(spark):
+    # Made-up secrets: masked ones, and more short ones than there are others of their length.
+    rows = [(1, "password=**** and secret:----"), (2, "password=AKIA"), *((10 + k, f"password=**{k}*") for k in range(10))]
+    out = {r.doc_id: r.text for r in pii.replace_entities(spark, spark.createDataFrame(rows, DOC)).collect()}
+    assert out[1] == rows[0][1] and out[2] != rows[1][1]
+    assert len({out[10 + k] for k in range(10)} - {text for _, text in rows}) == 10
+
+
+def test_stand_ins_grow_with_the_attempts(spark):
+    units = [("surname", "smith"), ("surname", "иванов"), ("male", "john"), ("phone", "9885552485"), ("social", "123456789"),
+             ("card", "4111111111111111"), ("iban", "DE89370400440532013000"), ("address", "42.144.35.254"),
+             ("email", "bob@a.example.org"), ("secret", "hunter22")]
+    df = spark.createDataFrame(units, "kind string, name string")
+    size = [F.length(pii._surrogate("k", F.struct("kind", "name"), F.lit(n))).alias(f"n{n}") for n in (0, 9, 200)]
+    assert all(r.n0 < r.n9 <= r.n200 for r in df.select(*size).collect())
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(5)
     rows = [(sentence(rng, 20, "aeioulmn"), "aa") for _ in range(30)] + [(sentence(rng, 20, "kztrxgou"), "bb") for _ in range(30)]
