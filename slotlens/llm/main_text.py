@@ -122,25 +122,23 @@ def _parts(blocks: list[Block]) -> Counter:
 
 def _part_rows(batches):
     for batch in batches:
-        hosts, parts, counts, pages = [], [], [], []
-        for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            found = _parts(read_blocks(page or ""))
-            mark = zlib.crc32((page or "").encode("utf-8", "replace"))
-            hosts += [host] * len(found)
-            parts += found.keys()
-            counts += found.values()
-            pages += [mark] * len(found)
-        yield pa.RecordBatch.from_pydict({
-            "host": pa.array(hosts, pa.string()), "part": pa.array(parts, pa.string()),
-            "n": pa.array(counts, pa.int64()), "page": pa.array(pages, pa.int64()),
-        })
+        found = [list(_parts(read_blocks(page or "")).items()) for page in batch["html"].to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch["host"], batch["page"], pa.array(found, pa.map_(pa.string(), pa.int64()))], names=["host", "page", "parts"])
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``(host, template)``: the parts of each host's template, from ``(host, html)`` rows."""
-    sizes = pages.groupBy("host").agg(F.count("*").alias("host_pages")).filter(F.col("host_pages") >= MIN_PAGES)
+    """``(host, template)``: the parts of each host's template, from ``(host, html)`` rows.
+
+    Copies of a page count once, or its own text would pass for a template.
+    """
+    pages = pages.select("host", "html", F.xxhash64(F.coalesce("html", F.lit(""))).alias("page"))
+    sizes = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("host_pages")).filter(
+        F.col("host_pages") >= MIN_PAGES)
     # The sum of page marks times counts is the same for parts with the same occurrence vector.
-    parts = pages.mapInArrow(_part_rows, "host string, part string, n long, page long").groupBy("host", "part").agg(
+    found = pages.mapInArrow(_part_rows, "host string, page long, parts map<string,long>").dropDuplicates(["host", "page"])
+    mark = F.col("page").bitwiseAND(F.lit(0xFFFFFFFF))
+    parts = found.select("host", mark.alias("page"), F.explode("parts").alias("part", "n")).groupBy("host", "part").agg(
         F.count("*").alias("pages"), F.sum((F.col("page") * F.col("n")).cast("decimal(38,0)")).alias("vector"))
     common = parts.join(sizes, "host").filter(F.col("pages") >= MIN_SHARE * F.col("host_pages"))
     classes = common.groupBy("host", "vector", "pages").agg(F.collect_list("part").alias("parts")).filter(

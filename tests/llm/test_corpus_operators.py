@@ -199,3 +199,10 @@ def test_main_text(spark):
     plain = [(k, "http://p.example.org/", f"<body><div>Site name</div><div><p>Story {k}</p></div>") for k in range(8)]
     found = main_text.extract(spark, spark.createDataFrame(plain, "page_id long, url string, html string")).collect()
     assert {r.text for r in found} == {f"Story {k}" for k in range(8)}
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<body><div>Site name</div><div><p>Story {0}</p><p>More of {0}</p></div></body>"
+    rows = [(k, "http://c.example.org/", page.format(max(k, 10))) for k in range(17)]
+    found = main_text.extract(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: f"Story {max(k, 10)}\nMore of {max(k, 10)}" for k in range(17)}
