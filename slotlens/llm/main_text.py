@@ -6,7 +6,8 @@ that cover most of a host's pages, and whose places lie within places of the
 template, form the template; what varies between its parts are slots.  Text that
 is itself part of the template is furniture, and so are slots in menus, headers,
 footers, sidebars, notices, adverts, forms and comments.  The article is what
-remains.
+remains.  Within an article element, text of the template is furniture where its
+element holds nothing else; a repeated line among an article's own lines stays.
 
 Null or empty pages give an empty text.  Hosts with few pages have no template;
 their pages are judged by their own markup.  Repeated rows are treated alike.
@@ -56,20 +57,26 @@ class Block:
     text: str
     furniture: bool
     article: bool
+    # Which of the page's elements holds it.
+    element: int
+
+    @property
+    def part(self) -> str:
+        return f"{self.place}\n{zlib.crc32(self.text.encode('utf-8', 'replace'))}"
 
 
 def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, white space collapsed and references decoded."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    stack: list[tuple[str, str, bool, bool, int]] = [("", "", False, False, 0)]
     text: list[str] = []
 
     def close_block() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            _, place, furniture, article = stack[-1]
-            blocks.append(Block(place, joined, furniture, article))
+            _, place, furniture, article, element = stack[-1]
+            blocks.append(Block(place, joined, furniture, article, element))
 
     at = 0
     for m in MARKUP.finditer(page):
@@ -91,20 +98,20 @@ def read_blocks(page: str) -> list[Block]:
             continue
         values = {a[0].lower(): a[1] or a[2] or a[3] for a in ATTRIBUTE.findall(m["rest"])}
         names = " ".join(values.get(a, "") for a in ("class", "id", "role"))
-        _, place, furniture, article = stack[-1]
+        _, place, furniture, article, _ = stack[-1]
         article = article or name in ("article", "main")
         hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "")
         furniture = furniture or hidden or name in FURNITURE or bool(FURNITURE_NAMES.search(names)) or (
             not article and (name == "header" or bool(HEADER_NAMES.search(names))))
         label = f"{name}.{'.'.join(sorted(values.get('class', '').lower().split()))}"
-        stack.append((name, f"{place}/{label}", furniture, article))
+        stack.append((name, f"{place}/{label}", furniture, article, m.start() + 1))
     text.append(page[at:])
     close_block()
     return blocks
 
 
 def _parts(blocks: list[Block]) -> Counter:
-    """How often each place, and each text outside articles in its place, occurs on a page.
+    """How often each place, and each text in its place, occurs on a page.
 
     The elements around the places count as once per page, so that texts that
     stand once on every page share their class.
@@ -115,8 +122,7 @@ def _parts(blocks: list[Block]) -> Counter:
         found.update({"/".join(steps[:k]) + "/" for k in range(1, len(steps) + 1)} - found.keys())
     for block in blocks:
         found[block.place] += 1
-        if not block.article:
-            found[f"{block.place}\n{zlib.crc32(block.text.encode('utf-8', 'replace'))}"] += 1
+        found[block.part] += 1
     return found
 
 
@@ -153,9 +159,10 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
     """The article's blocks, one per line."""
     blocks = read_blocks(page or "")
-    slots = [b for b in blocks if not b.furniture
-             and (b.article or f"{b.place}\n{zlib.crc32(b.text.encode('utf-8', 'replace'))}" not in template)]
-    if any(b.article for b in slots):
+    known = [b.part in template for b in blocks]
+    varied = {b.element for b, fixed in zip(blocks, known) if not fixed}
+    slots = [b for b, fixed in zip(blocks, known) if not b.furniture and (b.element in varied if b.article else not fixed)]
+    if any(b.article and not b.furniture for b in blocks):
         slots = [b for b in slots if b.article]
     return "\n".join(b.text for b in slots)
 

@@ -201,6 +201,14 @@ def test_main_text(spark):
     assert {r.text for r in found} == {f"Story {k}" for k in range(8)}
 
 
+def test_template_text_inside_articles_is_no_main_text(spark):
+    page = ("<body><article><h1>Story {0}</h1><div><p>Our summer offers are back</p><p>Order today</p></div>"
+            "<div><p>It began {0} years ago.</p><p>The end.</p></div></article></body>")
+    rows = [(k, "http://n.example.org/", page.format(k)) for k in range(8)]
+    found = main_text.extract(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found} == {f"Story {k}\nIt began {k} years ago.\nThe end." for k in range(8)}
+
+
 def test_copies_of_a_page_are_no_template(spark):
     page = "<body><div>Site name</div><div><p>Story {0}</p><p>More of {0}</p></div></body>"
     rows = [(k, "http://c.example.org/", page.format(max(k, 10))) for k in range(17)]
