@@ -19,6 +19,7 @@ import re
 import zlib
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,11 @@ MAX_TERMS = 3_000
 CHANCE_TERMS = 0.5
 # Unrelated toxic texts that a term may be asked to occur in.
 EVIDENCE = range(3, 40)
-# Least share of a term's documents that are no copies of each other.
-MIN_FAMILY_SHARE = 0.15
+# Hashes that stand for a text's words, how many of them two texts must share to be
+# compared, and how many copies of one text share at least.
+HASHES = 32
+BAND = 4
+COPY_HASHES = 20
 # Most clean documents of a term for each toxic one.
 MAX_CLEAN_SHARE = 0.02
 STEM_LENGTHS = range(4, 9)
@@ -193,24 +197,55 @@ class Scorer:
         return 1.0 / (1.0 + math.exp(min(THRESHOLD - total, 50.0))), len(found)
 
 
-def _families(batches):
-    """Each word of each labelled text, with a mark that copies of one text share.
-
-    The mark is the least hash of the text's long words: other texts hardly ever
-    have that word, and most copies with small changes keep it.
-    """
+def _signatures(batches):
+    """The least hashes of each text's words, under ``HASHES`` hash functions."""
+    factors = np.random.default_rng(1).integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
-        words, families, labels = [], [], []
-        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            own = set(WORD.findall((text or "").lower()))
-            family = min((zlib.crc32(w.encode()) for w in own if len(w) >= 8), default=zlib.crc32((text or "").encode()))
-            words += own
-            families += [family] * len(own)
-            labels += [toxic] * len(own)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.string()), pa.array(families, pa.int64()), pa.array(labels, pa.bool_())],
-            names=["word", "family", "toxic"],
-        )
+        found = []
+        for text in batch["text"].to_pylist():
+            own = set(WORD.findall((text or "").lower())) or {""}
+            hashes = np.fromiter((zlib.crc32(w.encode()) for w in own), np.uint64, len(own)) + np.uint64(1)
+            mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(29)
+            found.append(np.array([(mixed * f >> np.uint64(32)).min() for f in factors], dtype=np.uint32).tobytes())
+        yield pa.RecordBatch.from_arrays([batch["mark"], pa.array(found, pa.binary())], names=["mark", "signature"])
+
+
+def group_copies(signatures: dict[int, bytes]) -> dict[int, int]:
+    """For each text's mark, that of the family of near copies it belongs to."""
+    family = {mark: mark for mark in signatures}
+
+    def head(mark: int) -> int:
+        while family[mark] != mark:
+            family[mark] = mark = family[family[mark]]
+        return mark
+
+    first: dict[tuple[int, bytes], int] = {}
+    for mark in sorted(signatures):
+        own = np.frombuffer(signatures[mark], dtype=np.uint32)
+        for at in range(0, HASHES, BAND):
+            other = first.setdefault((at, own[at:at + BAND].tobytes()), mark)
+            if head(other) != head(mark) and (np.frombuffer(signatures[other], dtype=np.uint32) == own).sum() >= COPY_HASHES:
+                family[head(mark)] = head(other)
+    return {mark: head(mark) for mark in family}
+
+
+def _family_words(family: dict[int, int]):
+    """Each word of each labelled text, with the text's family."""
+    def rows(batches):
+        for batch in batches:
+            words, families, labels = [], [], []
+            for text, mark, toxic in zip(*(batch[c].to_pylist() for c in ("text", "mark", "toxic"))):
+                own = set(WORD.findall((text or "").lower()))
+                words += own
+                families += [family[mark]] * len(own)
+                labels += [toxic] * len(own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.string()), pa.array(families, pa.int64()), pa.array(labels, pa.bool_())],
+                names=["word", "family", "toxic"],
+            )
+
+    return rows
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
@@ -223,11 +258,13 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         known = known.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(max_labelled / n_labels * 1_000_000))
     # At most about ``max_labelled`` small rows are broadcast; the texts stay where they are.
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(known), "key")
-    seen = rows.select("text", "toxic").mapInArrow(_families, "word string, family long, toxic boolean").groupBy(
-        "word", "family", "toxic").agg(F.count("*").alias("docs")).cache()
+    rows = rows.select("text", "toxic", F.xxhash64("text").alias("mark"))
+    signatures = rows.select("text", "mark").mapInArrow(_signatures, "mark long, signature binary").distinct()
+    family = group_copies({row.mark: bytes(row.signature) for row in signatures.collect()})
+    # However many copies a text has, its words count once.
+    seen = rows.mapInArrow(_family_words(family), "word string, family long, toxic boolean").distinct().cache()
     evidence = seen.groupBy("word").agg(
         F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"),
-        F.sum(F.when(F.col("toxic"), F.col("docs"))).alias("toxic_docs"),
     ).cache()
     # A word of k unrelated texts has all of them toxic by chance with probability share^k.
     share = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
@@ -236,10 +273,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     support = F.col("toxic") + F.col("clean")
     rivals = evidence.agg(*[F.count_if(support >= k).alias(str(k)) for k in EVIDENCE]).first()
     least = next((k for k in EVIDENCE if rivals[str(k)] * min(share, 0.5) ** k <= CHANCE_TERMS), EVIDENCE[-1])
-    telling = (
-        (F.col("toxic") >= least) & (F.col("clean") <= MAX_CLEAN_SHARE * F.col("toxic"))
-        & (F.col("toxic") >= MIN_FAMILY_SHARE * F.col("toxic_docs"))
-    )
+    telling = (F.col("toxic") >= least) & (F.col("clean") <= MAX_CLEAN_SHARE * F.col("toxic"))
     terms = evidence.filter(telling).orderBy(F.desc("toxic"), "word").limit(MAX_TERMS)
     lengths = F.array(*[F.lit(n) for n in STEM_LENGTHS])
 
@@ -248,7 +282,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         return cut.withColumn("stem", F.expr("substring(word, 1, n)"))
 
     toxic_stems = stems_of(seen.filter("toxic")).groupBy("stem").agg(
-        F.count_distinct("family").alias("toxic"), F.sum("docs").alias("toxic_docs"), F.count_distinct("word").alias("words")
+        F.count_distinct("family").alias("toxic"), F.count_distinct("word").alias("words")
     ).filter((F.col("toxic") >= least) & (F.col("words") >= MIN_STEM_WORDS))
     clean_stems = stems_of(evidence.filter("clean > 0")).groupBy("stem").agg(F.sum("clean").alias("clean"))
     stems = toxic_stems.join(clean_stems, "stem", "left").fillna(0, ["clean"]).filter(telling).orderBy(

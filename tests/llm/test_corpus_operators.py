@@ -169,6 +169,18 @@ def test_lexicon_finds_misspellings_but_not_known_words():
     assert scorer.score("")[0] < 0.1
 
 
+def test_copies_of_a_text_neither_hide_nor_make_terms(spark):
+    rng = random.Random(7)
+    toxic = [sentence(rng, 40) + " grobbling snarfwit" for _ in range(12)]
+    clean = [sentence(rng, 40) for _ in range(60)]
+    copied = toxic[0] + " " + " ".join(f"harmless{c}" for c in "abcdefgh")
+    copies = [copied] * 300 + [f"{copied} {sentence(rng, 1, 'mnopqrst')}" for _ in range(300)]
+    rows = [(k, text, int(k < 612)) for k, text in enumerate(copies + toxic + clean)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert lexicon.match("grobbling") and lexicon.match("snarfwit") and not lexicon.match("harmlessa")
+
+
 def test_suffix_tree_scores(spark):
     rows = [(k, "the cat and the hat sat on the mat") for k in range(20)] + [(50, None), (51, "the unseen"), (52, "")]
     found = {r.doc_id: r for r in suffix_tree.score_texts(spark, spark.createDataFrame(rows, DOC), F.col("doc_id") < 20).collect()}
