@@ -21,17 +21,16 @@ VALUE_COLUMNS = ("id", "ds", "pid", "adzone_name", "request_pv", "active_ratio",
                  "click_cnt", "est_revenue", "create_time")
 TEXT_VALUES = VALUE_COLUMNS[1:-1]
 
-# At most 18 digits, so that every id that matches fits a 64-bit integer.
-_INT = r"(-?0*[0-9]{1,18})"
+_INT = r"(-?[0-9]++)"
 # Possessive repeats: a long value takes no stack and is never tried twice.
 _QUOTED = r"'[^'\\]*+(?:\\.[^'\\]*+)*+'"
 _TEXT = rf"({_QUOTED}|NULL)"
 _SEP = r"\s*,\s*"
 _NAMES = r"\(\s*`[^`]+`(?:\s*,\s*`[^`]+`){9}\s*\)"
+_FIRST = rf"^INSERT INTO `{DUMP_TABLE}`\s*{_NAMES}\s*VALUES\s*\(\s*" + _INT
+_LAST = _INT + r"\s*\)\s*;\s*\z"
 ROW_PATTERN = (
-    rf"^INSERT INTO `{DUMP_TABLE}`\s*{_NAMES}\s*VALUES\s*\(\s*"
-    + _INT + _SEP + _SEP.join([_TEXT] * 8) + _SEP + _INT
-    + r"\s*\)\s*;\s*\z"
+    _FIRST + _SEP + _SEP.join([_TEXT] * 8) + _SEP + _LAST
 )
 
 # MySQL escape sequences and what each one stands for; any other escaped
@@ -69,7 +68,9 @@ def unescape(quoted: Column) -> Column:
 
 
 def _matched(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_is_row", F.col("line").rlike(ROW_PATTERN))
+    """``lines`` with ``_is_row``: whether a line is complete and its integers fit 64 bits."""
+    fits = [F.regexp_extract("line", pattern, 1).try_cast("bigint").isNotNull() for pattern in (_FIRST, rf",\s*+{_LAST}")]
+    return lines.withColumn("_is_row", F.col("line").rlike(ROW_PATTERN) & fits[0] & fits[1])
 
 
 # The values list of a line already known to be a row, and one value in it.
@@ -88,9 +89,9 @@ def dump_rows(lines: DataFrame) -> DataFrame:
     tokens = rows.select("line_no", F.regexp_extract_all(values, F.lit(VALUE_TOKEN), F.lit(1)).alias("_v"))
     return tokens.select(
         "line_no",
-        F.col("_v")[0].cast("bigint").alias("id"),
+        F.col("_v")[0].try_cast("bigint").alias("id"),
         *[unescape(F.col("_v")[i + 1]).alias(c) for i, c in enumerate(TEXT_VALUES)],
-        F.col("_v")[9].cast("bigint").alias("create_time"),
+        F.col("_v")[9].try_cast("bigint").alias("create_time"),
     )
 
 

@@ -39,6 +39,17 @@ def test_dump_values_of_any_length_and_escapes(spark):
     assert [r.line_no for r in dump.dump_rejects(lines).collect()] == [3]
 
 
+def test_dump_integers_up_to_the_largest(spark):
+    names = ", ".join(f"`{c}`" for c in dump.VALUE_COLUMNS)
+    pairs = [(2**63 - 1, 5), (7, 2**63 - 1), (-2**63, 6), (2**63, 5), (8, 2**63)]
+    rows = [(k, f"INSERT INTO `slot_monitor` ({names}) VALUES ({a}, '20250101', 'p', 'n', '1', '2%', '3', '4', '5', {b});")
+            for k, (a, b) in enumerate(pairs)]
+    lines = spark.createDataFrame(rows, "line_no long, line string")
+    assert sorted((r.line_no, r.id, r.create_time) for r in dump.dump_rows(lines).collect()) == [
+        (k, *pairs[k]) for k in range(3)]
+    assert sorted(r.line_no for r in dump.dump_rejects(lines).collect()) == [3, 4]
+
+
 def test_numbers_of_any_size_are_readable(spark):
     rows = [("1E+40", True, False), ("123456789012345678901234%", False, True), ("n/a", False, False), ("5", True, False)]
     df = spark.createDataFrame(rows, "t string, number boolean, percent boolean")
