@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 BUCKET_BITS = 16
-# Most labelled documents that training reads; their choice depends on their text alone.
+# About the most distinct labelled texts that training reads.
 MAX_TRAINING_DOCS = 20_000
 SMOOTHING = 0.5
 
@@ -77,49 +77,58 @@ class LanguageModel:
         return self.languages[best], float(1.0 / np.exp(total - total[best]).sum())
 
 
+def _shares(sizes: dict[str, int], most: int) -> dict[str, int]:
+    """How many of a million texts to take of each language: all of the rare ones, as many of each of the others."""
+    shares = {}
+    for k, (name, n) in enumerate(sorted(sizes.items(), key=lambda x: (x[1], x[0]))):
+        taken = min(n, max(most // (len(sizes) - k), 1))
+        most -= taken
+        shares[name] = -(-taken * 1_000_000 // n)
+    return shares
+
+
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
           max_docs: int = MAX_TRAINING_DOCS) -> LanguageModel:
     """Fit the model on documents whose language is known.
 
-    Beyond ``max_docs`` documents, a share of them is taken by a hash of the
-    text, so that the model's cost has a bound.
+    Copies of a text teach once.  Beyond ``max_docs`` texts, a share of each
+    language's is taken by a hash of the text, so that the model's cost has a
+    bound and rare languages keep their texts.
     """
-    known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    n_docs = known.count()
-    if n_docs > max_docs:
-        share = int(max_docs / n_docs * 1_000_000)
-        known = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+    known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna().withColumn("mark", F.xxhash64("text"))
+    sizes = {row.lang: row.n for row in known.select("lang", "mark").distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if sum(sizes.values()) > max_docs:
+        shares = F.create_map(*[F.lit(x) for pair in _shares(sizes, max_docs).items() for x in pair])
+        known = known.filter(F.pmod("mark", F.lit(1_000_000)) < F.try_element_at(shares, F.col("lang")))
+    known = known.dropDuplicates(["lang", "mark"])
 
     def count(batches):
         for batch in batches:
             found: dict[str, np.ndarray] = {}
-            docs: dict[str, int] = {}
             for body, name in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
                 buckets = ngram_buckets(body)
                 if len(buckets):
                     sums = found.setdefault(name, np.zeros(1 << BUCKET_BITS, dtype=np.int64))
                     sums += np.bincount(buckets, minlength=1 << BUCKET_BITS)
-                    docs[name] = docs.get(name, 0) + 1
             for name, sums in found.items():
                 used = np.flatnonzero(sums)
                 yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([name] * (len(used) + 1), pa.string()),
-                    "bucket": pa.array(np.append(used, -1), pa.int64()),
-                    "n": pa.array(np.append(sums[used], docs[name]), pa.int64()),
+                    "lang": pa.array([name] * len(used), pa.string()),
+                    "bucket": pa.array(used, pa.int64()),
+                    "n": pa.array(sums[used], pa.int64()),
                 })
 
     rows = (
-        known.repartition(8).mapInArrow(count, "lang string, bucket long, n long")
+        known.select("text", "lang").repartition(8).mapInArrow(count, "lang string, bucket long, n long")
         .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     )
     languages = sorted(rows["lang"].unique())
     counts = np.zeros((1 << BUCKET_BITS, len(languages)))
     prior = np.zeros(len(languages))
     for k, name in enumerate(languages):
-        own = rows[rows["lang"] == name]
-        grams = own[own["bucket"] >= 0]
+        grams = rows[rows["lang"] == name]
         counts[grams["bucket"].to_numpy(), k] = grams["n"].to_numpy()
-        prior[k] = own.loc[own["bucket"] < 0, "n"].sum()
+        prior[k] = sizes[name]
     counts += SMOOTHING
     return LanguageModel(
         languages,

@@ -159,6 +159,15 @@ def test_language_of_unseen_texts(spark):
     assert empty.predict("word")[0] == "und"
 
 
+def test_a_sample_keeps_rare_languages_and_counts_copies_once(spark):
+    rng = random.Random(8)
+    rows = [(sentence(rng, 20, "aeioulmn"), "aa") for _ in range(900)] + [(sentence(rng, 20, "kztrxgou"), "bb") for _ in range(3)]
+    rows += [("wyvern wyvern", "aa")] * 900
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), max_docs=20)
+    assert model.languages == ["aa", "bb"] and model.predict(sentence(rng, 9, "kztrxgou"))[0] == "bb"
+    assert np.allclose(np.exp(model.prior), [901 / 904, 3 / 904])
+
+
 def test_lexicon_finds_misspellings_but_not_known_words():
     lexicon = toxicity.Lexicon(["dreadful", "scab", "villain"], ["grob"], frozenset({"villains"}))
     assert lexicon.match("dreadful") == lexicon.match("grobian") == toxicity.TERM_WEIGHT
