@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlens.llm import (
-    bpe, hamming_search, jaccard_join, language_id, main_text, packing, pii, quality, suffix_tree, toxicity,
+    bpe, hamming_search, jaccard_join, language_id, main_text, packing, pii, quality, simhash, suffix_tree, toxicity,
 )
 from slotlens.llm.common import fold_remainder, read_corpus, tokenizer_file
 
@@ -94,3 +94,9 @@ def nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_corpus(spark, folder, "embeddings")
     codes = hamming_search.sign_codes(vectors, "vec_id", "embedding", bits=64)
     return hamming_search.search(spark, codes, codes.filter(F.col("id") % 50 == 0))
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the component that it links with."""
+    found = simhash.near_duplicates(spark, read_corpus(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
