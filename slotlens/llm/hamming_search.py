@@ -1,12 +1,16 @@
 """Exact nearest neighbours of binary codes by incremental multi-index hashing.
 
-Codes are cut into segments, and every segment's value is indexed.  A search
-looks up all values within a small radius of each of its own segments.  If two
+Codes are cut into segments of 16 bits, and every segment's value is indexed.  A
+search looks up the values within a small radius of each of its own segments.  If two
 codes differ in fewer bits than segments times (radius + 1), some segment
 differs in at most ``radius`` bits, so all such codes have been seen.  The radius
 grows, for the queries that need it, until the k-th verified distance lies
 within that bound.
 
+Most values within a larger radius belong to no code.  Tasks know which values
+exist from a bitmap of 8 KiB a segment and look up only those.  Of the segments
+that lead to a code only the closest one counts, so every pair is met once.
+
 Equal codes are indexed once.  Ties go to the smaller id.  Rows with a null id or
 vector, or an empty vector, are neither searched nor found; repeated rows count
 once.  If fewer than k rows exist, all are returned.
@@ -16,6 +20,8 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -23,56 +29,89 @@ from pyspark.sql import functions as F
 from slotlens.llm.common import cut_lineage
 
 SEGMENT_BITS = 16
+MAX_BITS = 64
+# Values that a task tries at once.
+TRIED = 2_000_000
 
 
 def sign_codes(vectors: DataFrame, key: str, vector: str, bits: int) -> DataFrame:
-    """``(id, code)``: the signs of the first ``bits`` dimensions, as an array of 16-bit segments."""
-    def segment(start: int) -> Column:
-        signs = F.slice(F.col(vector), start + 1, SEGMENT_BITS)
-        return F.aggregate(signs, F.lit(0), lambda a, x: a * 2 + F.when(x > 0, 1).otherwise(0))
-
-    code = F.array(*[segment(s) for s in range(0, bits, SEGMENT_BITS)])
+    """``(id, code)``: the signs of the first ``bits`` (at most 64) dimensions as an integer."""
+    code = F.aggregate(F.slice(F.col(vector), 1, bits), F.lit(0).cast("long"),
+                       lambda a, x: F.shiftleft(a, 1).bitwiseOR(F.when(x > 0, 1).otherwise(0).cast("long")))
     return vectors.filter(F.col(key).isNotNull() & (F.size(vector) > 0)).select(F.col(key).alias("id"), code.alias("code")).distinct()
 
 
-def _masks(radius: int) -> list[int]:
-    """All ways to flip exactly ``radius`` bits of a segment."""
-    return [sum(1 << b for b in flipped) for flipped in combinations(range(SEGMENT_BITS), radius)]
+def _segment(code: Column, number: int) -> Column:
+    return F.shiftrightunsigned(code, number * SEGMENT_BITS).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1)).cast("int")
+
+
+def _segments(code: Column, count: int) -> Column:
+    return F.posexplode(F.array(*[_segment(code, s) for s in range(count)])).alias("segment", "value")
+
+
+def _existing(index: DataFrame, segments: int) -> np.ndarray:
+    """For each segment and value, whether the index has it."""
+    found = np.zeros((segments, 1 << SEGMENT_BITS), dtype=bool)
+    place = F.col("value").cast("long") + 1
+    half = 1 << (SEGMENT_BITS - 1)
+    for segment, bucket, bits in index.groupBy("segment", F.bitmap_bucket_number(place).alias("bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect():
+        found[segment, (bucket - 1) * half:bucket * half] = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little")
+    return found
+
+
+def _probes(waiting: DataFrame, existing, segments: int, radius: int) -> DataFrame:
+    """Existing values that differ from a waiting query's segment in exactly ``radius`` bits."""
+    flips = np.array([sum(1 << b for b in flipped) for flipped in combinations(range(SEGMENT_BITS), radius)], dtype=np.int64)
+
+    def rows(batches):
+        for batch in batches:
+            codes = batch["query"].to_numpy()
+            step = max(1, TRIED // len(flips))
+            for at in range(0, len(codes), step):
+                part = codes[at:at + step]
+                for segment in range(segments):
+                    own = part >> (segment * SEGMENT_BITS) & ((1 << SEGMENT_BITS) - 1)
+                    values = own[:, None] ^ flips
+                    which, place = np.nonzero(existing.value[segment][values])
+                    yield pa.RecordBatch.from_pydict({
+                        "query": pa.array(part[which]), "segment": pa.array(np.full(len(which), segment, dtype=np.int32)),
+                        "value": pa.array(values[which, place].astype(np.int32))})
+
+    return waiting.select("query").mapInArrow(rows, "query long, segment int, value int")
 
 
-def search(spark: SparkSession, codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` rows of ``codes`` nearest to each row of ``queries``: both are ``(id, code)``.
+def search(spark: SparkSession, codes: DataFrame, queries: DataFrame, k: int = 10, bits: int = MAX_BITS) -> DataFrame:
+    """The ``k`` rows of ``codes`` nearest to each row of ``queries``: both are ``(id, code)`` with codes of ``bits`` bits.
 
     Columns: ``query_id``, ``neighbour_id``, ``distance`` and ``rank`` from 1.
     """
-    first = queries.select(F.size("code")).first()
-    segments = first[0] if first else 1
+    segments = -(-bits // SEGMENT_BITS)
     # Of equal codes, no search can return more than the k smallest ids.
-    order = W.partitionBy("code").orderBy("id")
-    members = cut_lineage(spark, codes.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k))
-    index = members.filter("place = 1").select("code", F.posexplode("code").alias("segment", "value"))
-    asked = cut_lineage(spark, queries.select("code").distinct())
-    waiting, seen, done = asked, None, None
+    members = cut_lineage(spark, codes.withColumn("place", F.row_number().over(W.partitionBy("code").orderBy("id")))
+                          .filter(F.col("place") <= k).drop("place"))
+    classes = members.groupBy("code").agg(F.min("id").alias("least"), F.count("*").alias("rows"))
+    index = cut_lineage(spark, classes.select("*", _segments(F.col("code"), segments)))
+    existing = spark.sparkContext.broadcast(_existing(index, segments))
+    asked = cut_lineage(spark, queries.select(F.col("code").alias("query")).distinct())
+    waiting, seen = asked, None
     for radius in range(SEGMENT_BITS + 1):
-        flips = F.explode(F.array(*map(F.lit, _masks(radius))))
-        probes = waiting.select(F.col("code").alias("query"), F.posexplode("code").alias("segment", "own")).withColumn(
-            "flip", flips).select("query", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("value"))
-        apart = F.aggregate(F.zip_with("query", "code", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, x: a + x)
-        found = probes.join(index, ["segment", "value"]).select("query", "code").distinct().withColumn("distance", apart)
-        if seen is not None:
-            found = found.unionByName(seen.join(waiting.select(F.col("code").alias("query")), "query", "left_semi")).distinct()
-        # The nearest k distances are enough: each stands for at least one row.
-        kept = found.withColumn("near", F.dense_rank().over(W.partitionBy("query").orderBy("distance")))
-        seen = cut_lineage(spark, kept.filter(F.col("near") <= k).drop("near"))
-        rows = seen.join(members.groupBy("code").agg(F.count("*").alias("rows")), "code")
+        differing = F.col("query").bitwiseXOR(F.col("code"))
+        closest = F.least(*[F.bit_count(_segment(differing, s)) * segments + s for s in range(segments)])
+        # The number of probes is unknown before they are made, so they are never broadcast.
+        found = _probes(waiting, existing, segments, radius).hint("merge").join(index, ["segment", "value"]).filter(
+            closest == F.lit(radius * segments) + F.col("segment")
+        ).select("query", "code", "least", "rows", F.bit_count(differing).alias("distance"))
+        # Each class stands for one row at least, so the k nearest classes hold the k nearest rows.
+        near = found if seen is None else found.unionByName(seen)
+        nearest = W.partitionBy("query").orderBy("distance", "least")
+        seen = cut_lineage(spark, near.withColumn("near", F.row_number().over(nearest)).filter(F.col("near") <= k).drop("near"))
         covered = segments * (radius + 1) - 1
-        reached = rows.filter(F.col("distance") <= covered).groupBy("query").agg(F.sum("rows").alias("rows")).filter(F.col("rows") >= k)
-        complete = seen.join(reached, "query", "left_semi") if radius < SEGMENT_BITS else seen
-        done = complete if done is None else done.unionByName(complete)
-        waiting = cut_lineage(spark, waiting.join(reached.select(F.col("query").alias("code")), "code", "left_anti"))
+        complete = seen.filter(F.col("distance") <= covered).groupBy("query").agg(F.sum("rows").alias("rows")).filter(F.col("rows") >= k)
+        waiting = cut_lineage(spark, asked.join(complete, "query", "left_anti"))
         if waiting.isEmpty():
             break
-    near = done.join(members.select("code", "id"), "code")
-    ranked = near.withColumn("rank", F.row_number().over(W.partitionBy("query").orderBy("distance", "id"))).filter(F.col("rank") <= k)
+    ranked = seen.select("query", "code", "distance").join(members, "code").withColumn(
+        "rank", F.row_number().over(W.partitionBy("query").orderBy("distance", "id"))).filter(F.col("rank") <= k)
     return queries.select(F.col("id").alias("query_id"), F.col("code").alias("query")).join(ranked, "query").select(
         "query_id", F.col("id").alias("neighbour_id"), "distance", "rank")

@@ -203,7 +203,8 @@ def test_code_search_equals_brute_force(spark):
     vectors = np.concatenate([rng.normal(size=(150, 32)), np.ones((30, 32))])
     rows = [(int(k), [float(x) for x in v]) for k, v in enumerate(vectors)] + [(None, [1.0] * 32), (500, None)]
     codes = hamming_search.sign_codes(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", 32)
-    found = hamming_search.search(spark, codes, codes.filter("id % 50 = 0 and id < 180"), k=5).toPandas()
+    found = hamming_search.search(spark, codes, codes.filter("id % 50 = 0 and id < 180"), k=5, bits=32).toPandas()
+    assert found.query_id.nunique() == 4
     signs = vectors > 0
     for query, own in found.groupby("query_id"):
         far = (signs != signs[query]).sum(axis=1)
@@ -235,3 +236,21 @@ def test_copies_of_a_page_are_no_template(spark):
     rows = [(k, "http://c.example.org/", page.format(max(k, 10))) for k in range(17)]
     found = main_text.extract(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {k: f"Story {max(k, 10)}\nMore of {max(k, 10)}" for k in range(17)}
+
+
+def test_code_search_of_full_width_and_few_rows(spark):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(400, 64))
+    vectors[300:] = vectors[0] + rng.normal(size=(100, 64)) / 2
+    df = spark.createDataFrame([(int(k), [float(x) for x in v]) for k, v in enumerate(vectors)], "id long, v array<double>")
+    codes = hamming_search.sign_codes(df, "id", "v", 64)
+    signs = vectors > 0
+    for rows, k in ((400, 10), (7, 10)):
+        found = hamming_search.search(spark, codes.filter(f"id < {rows}"), codes.filter("id in (0, 50, 350)"), k).toPandas()
+        assert found.query_id.nunique() == 3
+        for query, own in found.groupby("query_id"):
+            far = (signs[:rows] != signs[query]).sum(axis=1)
+            own = own.sort_values("rank")
+            assert list(own.neighbour_id) == list(np.lexsort((np.arange(rows), far))[:k])
+            assert list(own.distance) == sorted(far)[:k]
+    assert hamming_search.search(spark, codes.limit(0), codes.limit(0)).count() == 0
