@@ -66,7 +66,7 @@ def _probes(waiting: DataFrame, existing, segments: int, radius: int) -> DataFra
 
     def rows(batches):
         for batch in batches:
-            codes = batch["query"].to_numpy()
+            codes, worst = batch["query"].to_numpy(), batch["worst"].to_numpy()
             step = max(1, TRIED // len(flips))
             for at in range(0, len(codes), step):
                 part = codes[at:at + step]
@@ -75,10 +75,10 @@ def _probes(waiting: DataFrame, existing, segments: int, radius: int) -> DataFra
                     values = own[:, None] ^ flips
                     which, place = np.nonzero(existing.value[segment][values])
                     yield pa.RecordBatch.from_pydict({
-                        "query": pa.array(part[which]), "segment": pa.array(np.full(len(which), segment, dtype=np.int32)),
+                        "query": pa.array(part[which]), "worst": pa.array(worst[at:at + step][which]), "segment": pa.array(np.full(len(which), segment, dtype=np.int32)),
                         "value": pa.array(values[which, place].astype(np.int32))})
 
-    return waiting.select("query").mapInArrow(rows, "query long, segment int, value int")
+    return waiting.select("query", "worst").mapInArrow(rows, "query long, worst int, segment int, value int")
 
 
 def search(spark: SparkSession, codes: DataFrame, queries: DataFrame, k: int = 10, bits: int = MAX_BITS) -> DataFrame:
@@ -94,21 +94,25 @@ def search(spark: SparkSession, codes: DataFrame, queries: DataFrame, k: int = 1
     index = cut_lineage(spark, classes.select("*", _segments(F.col("code"), segments)))
     existing = spark.sparkContext.broadcast(_existing(index, segments))
     asked = cut_lineage(spark, queries.select(F.col("code").alias("query")).distinct())
-    waiting, seen = asked, None
+    # The distance that a code may have at most to be among a query's nearest.
+    waiting, seen = asked.withColumn("worst", F.lit(bits)), None
     for radius in range(SEGMENT_BITS + 1):
         differing = F.col("query").bitwiseXOR(F.col("code"))
         closest = F.least(*[F.bit_count(_segment(differing, s)) * segments + s for s in range(segments)])
         # The number of probes is unknown before they are made, so they are never broadcast.
         found = _probes(waiting, existing, segments, radius).hint("merge").join(index, ["segment", "value"]).filter(
-            closest == F.lit(radius * segments) + F.col("segment")
+            (closest == F.lit(radius * segments) + F.col("segment")) & (F.bit_count(differing) <= F.col("worst"))
         ).select("query", "code", "least", "rows", F.bit_count(differing).alias("distance"))
         # Each class stands for one row at least, so the k nearest classes hold the k nearest rows.
         near = found if seen is None else found.unionByName(seen)
         nearest = W.partitionBy("query").orderBy("distance", "least")
         seen = cut_lineage(spark, near.withColumn("near", F.row_number().over(nearest)).filter(F.col("near") <= k).drop("near"))
         covered = segments * (radius + 1) - 1
-        complete = seen.filter(F.col("distance") <= covered).groupBy("query").agg(F.sum("rows").alias("rows")).filter(F.col("rows") >= k)
-        waiting = cut_lineage(spark, asked.join(complete, "query", "left_anti"))
+        reached = seen.groupBy("query").agg(
+            F.sum(F.when(F.col("distance") <= covered, F.col("rows")).otherwise(0)).alias("verified"),
+            F.when(F.count("*") == k, F.max("distance")).otherwise(bits).alias("worst"))
+        waiting = cut_lineage(spark, asked.join(reached, "query", "left").filter(
+            F.coalesce("verified", F.lit(0)) < k).select("query", F.coalesce("worst", F.lit(bits)).alias("worst")))
         if waiting.isEmpty():
             break
     ranked = seen.select("query", "code", "distance").join(members, "code").withColumn(
