@@ -7,6 +7,8 @@ whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,10 @@ REVENUE_TYPE = "decimal(38,6)"
 RATE_TYPE = "decimal(20,6)"
 EXACT_TYPE = "decimal(38,6)"
 
+# Numbers that may have more than six decimals, and plain ones with more than 18.
+LONG_FRACTION_PATTERN = r"\.[0-9]{7}|[eE]"
+ENDLESS_FRACTION_PATTERN = r"^([^.eE]*\.[0-9]{18})[0-9]+\z"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -47,6 +53,29 @@ def exact_number(text) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(EXACT_TYPE))
 
 
+def number_parts(text) -> tuple[Column, Column]:
+    """A stored number cut after its sixth decimal: what stands before the cut, and the small rest.
+
+    The rest is null where nothing is left.  Sums of the two columns together are
+    exact to 18 decimals, where a sum of rounded numbers could reach the next
+    whole one.  Decimals after the 18th are dropped.
+    """
+    text = _col(text)
+    wide = F.when(
+        text.rlike(LONG_FRACTION_PATTERN),
+        F.regexp_replace(text, ENDLESS_FRACTION_PATTERN, "$1").try_cast(COUNT_TEXT_TYPE),
+    )
+    rest = wide % F.lit(Decimal("0.000001"))
+    head = F.when(wide.isNotNull(), (wide - rest).cast(EXACT_TYPE)).otherwise(text.try_cast(EXACT_TYPE))
+    return F.when(is_number(text), head), F.when(is_number(text), rest)
+
+
+def percent_parts(text) -> tuple[Column, Column]:
+    """The number of a valid percent text, cut like :func:`number_parts`."""
+    head, rest = number_parts(F.replace(_col(text), F.lit("%"), F.lit("")))
+    return F.when(is_percent(text), head), F.when(is_percent(text), rest)
+
+
 def count_value(text) -> Column:
     """A count measure truncated toward zero; null if absent or beyond 64 bits."""
     text = _col(text)

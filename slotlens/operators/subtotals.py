@@ -26,17 +26,18 @@ def summed_revenue(text_col: str = "est_revenue") -> Column:
     )
 
 
-def mean_rate(rate_sum: str, count: str) -> Column:
-    """Half-up two-decimal mean from an exact sum of percents and their count.
+# Summed measures: partial column, stored text and how it is read.  Each sum has a
+# second column, ``<name>_rest``, for what its values hold after the sixth decimal.
+SUMMED = (
+    ("_requests", "request_pv", P.number_parts),
+    ("_rate_sum", "active_ratio", P.percent_parts),
+    ("_impressions", "effect_pv", P.number_parts),
+    ("_clicks", "click_cnt", P.number_parts),
+    ("_revenue", "est_revenue", P.number_parts),
+)
 
-    Percents are never negative, so ``(200 * sum + n) div (2 * n)`` is the
-    mean in hundredths rounded half up; integral division keeps it exact.
-    """
-    hundredths = F.expr(f"({rate_sum} * 200 + {count}) div ({count} * 2)")
-    return F.when(
-        F.col(count) > 0,
-        (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)"),
-    )
+SUM_COLUMNS = ("rows", "_rate_n", *(f"{name}{part}" for name, _, _ in SUMMED for part in ("", "_rest")))
+PARTIAL_COLUMNS = (*SUM_COLUMNS, "first_id")
 
 
 def measure_aggregates() -> list[Column]:
@@ -44,52 +45,66 @@ def measure_aggregates() -> list[Column]:
 
     They can be aggregated again with :func:`merge_partials` (for example per
     id range first, then per group) and are turned into the reported measures
-    by :func:`finish`, which truncates counts only after the last sum.
+    by :func:`finish`, which truncates and rounds only after the last sum.
     """
-    rate = P.percent_value("active_ratio")
+    sums = []
+    for name, text, parts in SUMMED:
+        head, rest = parts(text)
+        sums += [F.sum(head).alias(name), F.sum(rest).alias(f"{name}_rest")]
     return [
         F.count(F.lit(1)).alias("rows"),
-        F.sum(P.exact_number("request_pv")).alias("_requests"),
-        F.sum(rate).alias("_rate_sum"),
-        F.count(rate).alias("_rate_n"),
-        F.sum(P.exact_number("effect_pv")).alias("_impressions"),
-        F.sum(P.exact_number("click_cnt")).alias("_clicks"),
-        F.sum(P.revenue_value("est_revenue")).alias("_revenue"),
+        F.count(P.percent_value("active_ratio")).alias("_rate_n"),
+        *sums,
         F.min("id").alias("first_id"),
     ]
 
 
-PARTIAL_COLUMNS = ("rows", "_requests", "_rate_sum", "_rate_n", "_impressions", "_clicks", "_revenue", "first_id")
-
-
 def merge_partials() -> list[Column]:
     """Aggregate partial measures again, at a coarser grouping."""
-    return [
-        F.sum("rows").alias("rows"),
-        F.sum("_requests").alias("_requests"),
-        F.sum("_rate_sum").alias("_rate_sum"),
-        F.sum("_rate_n").alias("_rate_n"),
-        F.sum("_impressions").alias("_impressions"),
-        F.sum("_clicks").alias("_clicks"),
-        F.sum("_revenue").alias("_revenue"),
-        F.min("first_id").alias("first_id"),
-    ]
+    return [*[F.sum(c).alias(c) for c in SUM_COLUMNS], F.min("first_id").alias("first_id")]
+
+
+def _rest(name: str) -> Column:
+    return F.coalesce(F.col(f"{name}_rest"), F.lit(0).cast("decimal(28,18)"))
+
+
+def mean_rate() -> Column:
+    """Half-up two-decimal mean of the percents.
+
+    Percents are never negative, so ``(200 * sum + n) div (2 * n)`` is the
+    mean in hundredths rounded half up; integral division keeps it exact.  The
+    rest of the sum is too small to add more than one.
+    """
+    doubled = F.expr("_rate_sum * 200 + _rate_n")
+    span = F.expr("cast(_rate_n * 2 as decimal(20,0))")
+    whole = F.expr("(_rate_sum * 200 + _rate_n) div (_rate_n * 2)")
+    left = (doubled % span).cast("decimal(26,6)") + (_rest("_rate_sum") * 200).cast("decimal(30,18)")
+    hundredths = whole + F.when(left >= span, 1).otherwise(0)
+    return F.when(F.col("_rate_n") > 0, (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)"))
 
 
-def _truncated(col: str) -> Column:
-    return F.coalesce(F.col(col), F.lit(0).cast(P.EXACT_TYPE)).try_cast("bigint")
+def truncated_sum(name: str) -> Column:
+    """A summed count without its fraction; null beyond 64 bits."""
+    total = F.coalesce(F.col(name), F.lit(0).cast(P.EXACT_TYPE))
+    fraction = (total % 1).cast("decimal(6,6)") + _rest(name)
+    carried = fraction.cast("bigint")
+    whole = total.try_cast("bigint") + carried
+    left = fraction - carried
+    # Truncation goes toward zero, also where whole part and fraction differ in sign.
+    return whole + F.when((whole > 0) & (left < 0), -1).when((whole < 0) & (left > 0), 1).otherwise(0)
 
 
 def finish(grouped: DataFrame, keep_first_id: bool = False) -> DataFrame:
     """Reported measures from partial measures; keys and other columns kept in front."""
+    revenue = F.coalesce(F.col("_revenue"), F.lit(0).cast(P.REVENUE_TYPE)) + _rest("_revenue").cast("decimal(20,6)")
     cols = [
         *[c for c in grouped.columns if c not in PARTIAL_COLUMNS],
         F.col("rows").cast("bigint").alias("rows"),
-        _truncated("_requests").alias("requests"),
-        mean_rate("_rate_sum", "_rate_n").alias("rate"),
-        _truncated("_impressions").alias("impressions"),
-        _truncated("_clicks").alias("clicks"),
-        F.coalesce(F.col("_revenue"), F.lit(0).cast(P.REVENUE_TYPE)).cast(P.REVENUE_TYPE).alias("revenue"),
+        truncated_sum("_requests").alias("requests"),
+        mean_rate().alias("rate"),
+        truncated_sum("_impressions").alias("impressions"),
+        truncated_sum("_clicks").alias("clicks"),
+        revenue.cast(P.REVENUE_TYPE).alias("revenue"),
     ]
     if keep_first_id:
         cols.append("first_id")

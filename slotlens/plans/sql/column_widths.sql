@@ -5,11 +5,11 @@ w AS (SELECT *,
   CASE WHEN adzone_name IS NULL THEN '未知'
        ELSE coalesce((SELECT r.keyword FROM media_rules r WHERE strpos(x.adzone_name, r.keyword) > 0
                       ORDER BY r.rule_pos LIMIT 1), '其他') END AS media,
-  CASE WHEN regexp_full_match(request_pv, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(request_pv AS DECIMAL(38,6)) END AS num_req,
+  CASE WHEN regexp_full_match(request_pv, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(request_pv AS DECIMAL(38,18)) END AS num_req,
   CASE WHEN contains(active_ratio, '%') AND regexp_full_match(replace(active_ratio, '%', ''), '[0-9]+\.?[0-9]*|\.[0-9]+')
        THEN TRY_CAST(replace(active_ratio, '%', '') AS DECIMAL(20,6)) END AS rate,
-  CASE WHEN regexp_full_match(effect_pv, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(effect_pv AS DECIMAL(38,6)) END AS num_imp,
-  CASE WHEN regexp_full_match(click_cnt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(click_cnt AS DECIMAL(38,6)) END AS num_clk,
+  CASE WHEN regexp_full_match(effect_pv, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(effect_pv AS DECIMAL(38,18)) END AS num_imp,
+  CASE WHEN regexp_full_match(click_cnt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(click_cnt AS DECIMAL(38,18)) END AS num_clk,
   CASE WHEN regexp_full_match(est_revenue, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(est_revenue AS DECIMAL(38,6)) END AS num_rev FROM x),
 s AS (SELECT day, media, count(*) AS rows,
   CAST(trunc(coalesce(sum(num_req), 0)) AS BIGINT) AS requests,

@@ -5,11 +5,11 @@ l AS (SELECT ds, pid, day, max(id) AS id,
                       'effect_pv': effect_pv, 'click_cnt': click_cnt, 'est_revenue': est_revenue}, id) AS t
       FROM v GROUP BY ds, pid, day),
 x AS (SELECT pid, date_trunc('month', day) AS month, t.adzone_name AS n,
-        CASE WHEN regexp_full_match(t.request_pv, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t.request_pv AS DECIMAL(38,6)) END AS num_req,
+        CASE WHEN regexp_full_match(t.request_pv, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t.request_pv AS DECIMAL(38,18)) END AS num_req,
         CASE WHEN contains(t.active_ratio, '%') AND regexp_full_match(replace(t.active_ratio, '%', ''), '[0-9]+\.?[0-9]*|\.[0-9]+')
              THEN TRY_CAST(replace(t.active_ratio, '%', '') AS DECIMAL(20,6)) END AS rate,
-        CASE WHEN regexp_full_match(t.effect_pv, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t.effect_pv AS DECIMAL(38,6)) END AS num_imp,
-        CASE WHEN regexp_full_match(t.click_cnt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t.click_cnt AS DECIMAL(38,6)) END AS num_clk,
+        CASE WHEN regexp_full_match(t.effect_pv, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t.effect_pv AS DECIMAL(38,18)) END AS num_imp,
+        CASE WHEN regexp_full_match(t.click_cnt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t.click_cnt AS DECIMAL(38,18)) END AS num_clk,
         CASE WHEN regexp_full_match(t.est_revenue, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t.est_revenue AS DECIMAL(38,6)) END AS num_rev
       FROM l),
 w AS (SELECT *, CASE WHEN x.n IS NULL THEN '未知' ELSE coalesce((SELECT r.keyword FROM media_rules r WHERE strpos(x.n, r.keyword) > 0 ORDER BY r.rule_pos LIMIT 1), '其他') END AS media FROM x)
