@@ -21,6 +21,11 @@ from slotlens.functions.media import MediaRules
 MEASURES = ("request_pv", "active_ratio", "effect_pv", "click_cnt", "est_revenue")
 TEXT_COLUMNS = ("adzone_name",) + MEASURES
 
+REPAIRED_SCHEMA = (
+    "ds string, pid string, day date, " + ", ".join(f"{c} string" for c in TEXT_COLUMNS)
+    + ", first_id bigint, last_id bigint, first_seen timestamp, last_seen timestamp, versions bigint"
+)
+
 DEFAULT_AS_OF = dt.date(2025, 5, 1)
 DEFAULT_DAYS = 30
 

@@ -13,7 +13,7 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.functions import parsing as P
@@ -24,7 +24,9 @@ FACT_COLUMNS = (
     "ds", "pid", "day", *TEXT_COLUMNS, "first_seen", "last_seen",
 )
 
-APPENDED_COLUMNS = ("id", "ds", "pid", *TEXT_COLUMNS, "create_time", "resp_seq", "item_pos")
+_TEXTS = ", ".join(f"{c} string" for c in TEXT_COLUMNS)
+FACT_SCHEMA = f"ds string, pid string, day date, {_TEXTS}, first_seen timestamp, last_seen timestamp"
+APPENDED_SCHEMA = f"id bigint, ds string, pid string, {_TEXTS}, create_time bigint, resp_seq bigint, item_pos int"
 
 STORED = 0
 INCOMING = 1
@@ -43,6 +45,15 @@ def stored_versions(facts: DataFrame) -> DataFrame:
     )
 
 
+def incoming_arrival() -> Column:
+    """Where a landed item stands in the order of all versions."""
+    return F.struct(
+        F.lit(INCOMING).alias("source"),
+        F.col("resp_seq").alias("first"),
+        F.col("item_pos").cast("bigint").alias("second"),
+    )
+
+
 def incoming_versions(items: DataFrame) -> DataFrame:
     """Valid items as versions, ordered by response sequence and item position."""
     return items.select(
@@ -50,11 +61,7 @@ def incoming_versions(items: DataFrame) -> DataFrame:
         "pid",
         *TEXT_COLUMNS,
         F.col("fetched_at").alias("seen_at"),
-        F.struct(
-            F.lit(INCOMING).alias("source"),
-            F.col("resp_seq").alias("first"),
-            F.col("item_pos").cast("bigint").alias("second"),
-        ).alias("arrival"),
+        incoming_arrival().alias("arrival"),
     )
 
 

@@ -9,9 +9,6 @@ state even when several runs share a root.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +21,9 @@ from slotlens.operators import report as R
 from slotlens.operators import subtotals as ST
 from slotlens.operators.ordering import ordinal_by
 from slotlens.plans import runs as RN
+from slotlens.plans.fact_store import CHANGE_SCHEMA, FactStore, item_changes
+from slotlens.plans.report_files import write_report
+from slotlens.plans.versions import latest_version, new_version
 from slotlens.sources import dump as D
 from slotlens.sources import responses as RS
 from slotlens.sources import tables
@@ -33,40 +33,11 @@ from slotlens.sources import tables
 EXPORT_MARKER = "column_widths/_SUCCESS"
 
 
-def new_version() -> str:
-    """A version folder name that sorts by creation time and never repeats."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
-
-
-def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
-    """The newest finished version folder under ``root``, or None.
-
-    A version is finished once it holds ``marker``, the file written last:
-    Spark's own for a table, :data:`EXPORT_MARKER` for a report export.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
-    for name in reversed(names):
-        if not name.startswith(("_", ".")) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/{marker}")):
-            return f"{root.rstrip('/')}/{name}"
-    return None
-
-
 def _write_facts(facts: DataFrame, path: str) -> None:
     """Facts by day; adaptive execution splits a large day over several tasks."""
     facts.hint("rebalance", "day").write.partitionBy("day").parquet(path)
 
 
-def _write_csv(report: DataFrame, path: str) -> None:
-    """The report under its header labels, rows in ``row_no`` order."""
-    ordered = report.repartitionByRange("row_no").sortWithinPartitions("row_no")
-    R.labelled(ordered).write.option("header", True).csv(path)
-
-
 def daily_report(spark: SparkSession, folder: str, as_of=FX.DEFAULT_AS_OF) -> DataFrame:
     """Export the daily report to a new work folder and return its numbered detail lines."""
     out = daily_report_job(spark, folder, session.new_work_dir(spark, "daily_report"), as_of)
@@ -88,10 +59,10 @@ def export_report(facts: DataFrame, rules: MediaRules, export_root: str, as_of=F
         R.detail_from(rows, groups).write.parquet(f"{target}/detail_lines")
         detail = rows.sparkSession.read.parquet(f"{target}/detail_lines")
         summary = R.summary_from_groups(groups)
-        _write_csv(detail, f"{target}/detail")
+        write_report(detail, f"{target}/detail")
         has_groups = groups.limit(1).count() > 0
         if has_groups:
-            _write_csv(summary, f"{target}/summary")
+            write_report(summary, f"{target}/summary")
         widths = R.column_widths_of(detail, "detail")
         if has_groups:
             widths = widths.unionByName(R.column_widths_of(summary, "summary"))
@@ -176,37 +147,72 @@ def manual_refresh(spark: SparkSession, folder: str, run_no=None) -> DataFrame:
     run_no, as_of = _run_frame(spark, folder, run_no)
     paths = manual_refresh_job(spark, folder, session.new_work_dir(spark, "manual_refresh"), run_no)
     rules = MediaRules.from_table(tables.media_rules(spark, folder))
-    return ST.media_subtotals(merged_layout(spark.read.parquet(paths["facts"])), rules, as_of)
+    return ST.media_subtotals(merged_layout(read_facts(spark, paths["facts"], M.FACT_SCHEMA)), rules, as_of)
 
 
 def daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily ingest into a new work folder and return the fact table it wrote."""
-    return _written_facts(spark, daily_ingest_job(spark, folder, session.new_work_dir(spark, "daily_ingest")),
-                          M.FACT_COLUMNS)
+    paths = daily_ingest_job(spark, folder, session.new_work_dir(spark, "daily_ingest"))
+    return read_facts(spark, paths["facts"], M.FACT_SCHEMA)
 
 
 def append_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the appending ingest into a new work folder and return the rows it wrote."""
-    return _written_facts(spark, append_ingest_job(spark, folder, session.new_work_dir(spark, "append_ingest")),
-                          M.APPENDED_COLUMNS)
+    paths = append_ingest_job(spark, folder, session.new_work_dir(spark, "append_ingest"))
+    return read_facts(spark, paths["facts"], f"{M.APPENDED_SCHEMA}, day date").drop("day")
 
 
 def fact_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Run the repair into a new work folder and return the fact table it wrote."""
-    return _written_facts(spark, fact_repair_job(spark, folder, session.new_work_dir(spark, "fact_repair")),
-                          FX.fact_repair(tables.slot_metrics(spark, folder)).columns)
+    paths = fact_repair_job(spark, folder, session.new_work_dir(spark, "fact_repair"))
+    return read_facts(spark, paths["facts"], FX.REPAIRED_SCHEMA)
 
 
 def dump_import(spark: SparkSession, folder: str) -> DataFrame:
     """Import the dump into a new work folder and return the fact table it wrote."""
-    return _written_facts(spark, dump_import_job(spark, folder, session.new_work_dir(spark, "dump_import")),
-                          D.dump_import(tables.read_table(spark, folder, "sql_dump")).columns)
+    paths = dump_import_job(spark, folder, session.new_work_dir(spark, "dump_import"))
+    return read_facts(spark, paths["facts"], M.FACT_SCHEMA)
 
 
-def _written_facts(spark: SparkSession, paths: dict, columns) -> DataFrame:
-    """A written fact table; its days come from folder names and are read as dates."""
-    written = spark.read.parquet(paths["facts"])
-    return written.withColumn("day", F.col("day").cast("date")).select(*columns)
+def read_facts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A fact table written by day.
+
+    A table without rows has no file to tell its columns, so ``schema`` names them.
+    Days come from folder names.
+    """
+    columns = spark.createDataFrame([], schema).columns
+    return spark.read.schema(schema).parquet(path).select(*columns)
+
+
+def incremental_ingest_job(responses: DataFrame, store: FactStore, out_root: str) -> dict:
+    """Fold landed responses into the days of ``store`` that they touch.
+
+    Bodies are parsed once.  The quarantine and each run's effect on every day are
+    written beside; the effects compare with the facts before the merge.
+    """
+    version = new_version()
+    paths = {k: f"{out_root.rstrip('/')}/{k}/{version}" for k in ("items", "rejects", "changes")}
+    items = RS.flatten_items(responses)
+    RS.with_reject_reason(items).write.parquet(paths["items"])
+    landed = store.spark.read.parquet(paths["items"])
+    RS.rejected_items(landed).write.parquet(paths["rejects"])
+    valid = RS.valid_items(landed)
+    days = [r.day for r in valid.select("day").distinct().collect()]
+    item_changes(store.states(days), valid).write.parquet(paths["changes"])
+    paths["days"] = store.merge(M.incoming_versions(valid))
+    return paths
+
+
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest landed responses into a store of the facts and return what each run did per day.
+
+    The store is made from the stored rows in a new work folder.
+    """
+    root = session.new_work_dir(spark, "incremental_ingest")
+    store = FactStore(spark, f"{root}/store")
+    store.merge(M.stored_versions(tables.slot_metrics(spark, folder)))
+    paths = incremental_ingest_job(tables.api_responses(spark, folder), store, root)
+    return spark.read.schema(CHANGE_SCHEMA).parquet(paths["changes"])
 
 
 def manual_refresh_job(spark: SparkSession, folder: str, out_root: str, run_no=None) -> dict:
@@ -215,7 +221,7 @@ def manual_refresh_job(spark: SparkSession, folder: str, out_root: str, run_no=N
     responses = tables.api_responses(spark, folder).filter(F.col("run_no") == F.lit(run_no))
     runs = tables.fetch_runs(spark, folder).filter(F.col("run_no") == F.lit(run_no))
     paths = ingest_outputs(responses, tables.slot_metrics(spark, folder), runs, out_root)
-    merged = spark.read.parquet(paths["facts"])
+    merged = read_facts(spark, paths["facts"], M.FACT_SCHEMA)
     rules = MediaRules.from_table(tables.media_rules(spark, folder))
     paths["report"] = export_report(merged_layout(merged), rules, f"{out_root}/report", as_of)["path"]
     return paths

@@ -73,6 +73,26 @@ def _matched(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_is_row", F.col("line").rlike(ROW_PATTERN) & fits[0] & fits[1])
 
 
+# The id of a line that :func:`insert_line` wrote.
+FIRST_VALUE_PATTERN = r"VALUES \((-?[0-9]+),"
+# What a quoted value can't hold as it is, in the order in which it is escaped.
+WRITTEN_ESCAPES = (("\\", "\\\\"), ("'", "\\'"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def insert_line() -> Column:
+    """A stored row as the INSERT statement that :func:`dump_rows` reads back unchanged."""
+
+    def quoted(name: str) -> Column:
+        text = F.col(name)
+        for plain, escaped in WRITTEN_ESCAPES:
+            text = F.replace(text, F.lit(plain), F.lit(escaped))
+        return F.coalesce(F.concat(F.lit("'"), text, F.lit("'")), F.lit("NULL"))
+
+    names = ", ".join(f"`{c}`" for c in VALUE_COLUMNS)
+    values = [quoted(c) if c in TEXT_VALUES else F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in VALUE_COLUMNS]
+    return F.concat(F.lit(f"INSERT INTO `{DUMP_TABLE}` ({names}) VALUES ("), F.concat_ws(", ", *values), F.lit(");"))
+
+
 # The values list of a line already known to be a row, and one value in it.
 VALUES_PATTERN = r"(?s)\)\s*VALUES\s*\((.*)\)\s*;\s*\z"
 VALUE_TOKEN = rf"({_QUOTED}|NULL|-?[0-9]+)"
