@@ -123,18 +123,40 @@ def ratio_is_valid(raw) -> Column:
     )
 
 
+# From here on the shortest digits that tell a double from its neighbours may end before the second decimal.
+LONG_DOUBLE = 1e13
+# Doubles below this one fit a decimal with all their digits.
+LARGEST_EXACT = 1e37
+_HALF_WORD = 1 << 62
+
+
+def _all_digits(value: Column) -> Column:
+    """A double between the two bounds above with its exact digits, two of them decimals (ties to even)."""
+    size = F.abs(value)
+    # Taking out a power of two is exact, and so is the difference.
+    high = F.floor(size / F.lit(float(_HALF_WORD)))
+    low = size - high.cast("double") * F.lit(float(_HALF_WORD))
+    whole = F.floor(low)
+    cents = F.rint((low - whole.cast("double")) * 100).cast("int")
+    total = high.cast("decimal(19,0)") * F.lit(Decimal(_HALF_WORD)) + (whole + F.floor(cents / 100)).cast("decimal(19,0)")
+    return F.concat(F.when(value < 0, "-").otherwise(""), total.cast("decimal(38,0)").cast("string"), F.lit("."),
+                    F.lpad((cents % 100).cast("string"), 2, "0"))
+
+
 def ratio_to_percent(raw) -> Column:
     """Render a fractional ratio as a two-decimal percent text such as ``83.85%``.
 
     Null and '' read as 0.  The ratio is multiplied by 100 in double arithmetic
     and printed with exactly two decimals, correctly rounded from that double.
-    There is no range check.
+    There is no range check; from 1e37 on, digits after the 17th are zeros.
     """
     raw = _col(raw)
     value = F.when(raw.isNull() | (raw == F.lit("")), F.lit(0.0)).otherwise(
         raw.try_cast("double")
-    )
-    return F.concat(F.call_function("format_number", value * F.lit(100.0), F.lit("0.00")), F.lit("%"))
+    ) * F.lit(100.0)
+    plain = F.call_function("format_number", value, F.lit("0.00"))
+    is_long = (F.abs(value) >= F.lit(LONG_DOUBLE)) & (F.abs(value) < F.lit(LARGEST_EXACT))
+    return F.concat(F.when(is_long, _all_digits(value)).otherwise(plain), F.lit("%"))
 
 
 def report_date(day) -> Column:

@@ -6,7 +6,7 @@ tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from slotlens.plans import analytics, audits, dumps, ingest, jobs, reporting, runs
+from slotlens.plans import analytics, archive, audits, dumps, ingest, jobs, report_files, reporting, runs
 
 QUERIES = {
     "typed_facts": reporting.typed_facts,
@@ -74,3 +74,15 @@ QUERIES.update({
     "approx_revenue_quantiles": analytics.approx_revenue_quantiles,
     "revenue_forecast": analytics.revenue_forecast,
 })
+
+QUERIES.update({
+    "incremental_ingest": jobs.incremental_ingest,
+    "report_archive": archive.report_archive,
+    "account_reports": archive.account_reports,
+    "slot_daily_detail_export": report_files.slot_daily_detail_export,
+    "dump_export": report_files.dump_export,
+    "failed_requests": runs.failed_requests,
+    "response_latency": runs.response_latency,
+    "revenue_forecast_accuracy": analytics.revenue_forecast_accuracy,
+    "revenue_change_drivers": analytics.revenue_change_drivers,
+})

@@ -16,6 +16,7 @@ from slotlens.functions import parsing as P
 from slotlens.operators import facts as FX
 from slotlens.operators import lists as L
 from slotlens.operators import settings as S
+from slotlens.operators.ordering import carry_forward
 from slotlens.sources import responses as RS
 from slotlens.sources import tables
 
@@ -161,6 +162,43 @@ def request_plan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def failures_with_recovery(outcomes: DataFrame) -> DataFrame:
+    """Requests without a usable answer, each with the first later response that has items.
+
+    A recovery answers the same slot and day; responses follow ``(fetched_at, resp_seq)``.
+    A slot may be asked for all day long, so its responses are matched inside
+    time ranges, and each range hands its first answer to the ranges before it.
+    """
+    keys = ["pid", "request_date"]
+    answer = F.when(F.col("n_items") > 0, F.struct("fetched_at", "resp_seq"))
+    # The next answer is the last one before when time runs backwards.
+    turned = outcomes.select("*", answer.alias("_answer"), (-F.unix_micros("fetched_at")).alias("_back"), (-F.col("resp_seq")).alias("_seq"))
+    matched = carry_forward(turned, keys, "_back", ["_back", "_seq"], "_answer", "_next", span=L.DAY_US)
+    first = turned.groupBy(*keys).agg(F.min("_answer").alias("_first"))
+    failed = F.col("outcome").isin(RS.TRANSPORT_ERROR, RS.MALFORMED) | ((F.col("outcome") == RS.NOT_LOGGED_IN) & (F.col("n_items") == 0))
+    return matched.filter(failed).join(first, keys).select(
+        "resp_seq", "run_no", "pid", "request_date", "outcome", F.col("fetched_at").alias("failed_at"),
+        F.coalesce(F.col("_first") < F.struct("fetched_at", "resp_seq"), F.lit(False)).alias("answered_before"),
+        F.col("_next.resp_seq").alias("recovered_by"), F.col("_next.fetched_at").alias("recovered_at"))
+
+
+def failed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that got no usable answer, and the later response that made up for each."""
+    return failures_with_recovery(RS.response_outcomes(tables.api_responses(spark, folder)))
+
+
+def response_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, the seconds from its start to its last landed response, to spot days with a slow endpoint."""
+    per_run = tables.api_responses(spark, folder).groupBy("run_no", "resp_seq").agg(
+        F.max("fetched_at").alias("fetched_at")).groupBy("run_no").agg(
+        F.count("*").alias("responses"), F.max("fetched_at").alias("last_fetched_at"))
+    seconds = (F.unix_micros("last_fetched_at") - F.unix_micros(F.col("started_at").cast("timestamp"))) / F.lit(1e6)
+    return tables.fetch_runs(spark, folder).join(per_run, "run_no", "left").select(
+        "run_no", "account_id", "started_at", P.local_date("started_at", SERVICE_UTC_OFFSET_HOURS).alias("run_day"),
+        F.coalesce("responses", F.lit(0)).cast("bigint").alias("responses"), "last_fetched_at",
+        seconds.alias("seconds"), (seconds / F.col("responses")).alias("seconds_per_response"))
+
+
 def response_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: planned requests against landed responses, items kept and rejected."""
     runs = tables.fetch_runs(spark, folder)

@@ -57,3 +57,13 @@ def test_media_rules_follow_rule_order(spark):
     assert one_col(spark, names, rules.media) == ["佳投", "有境", "未知", "其他", "其他", "新数", "浩睿"]
     assert one_col(spark, names, rules.keyword_count) == [2, 1, 0, 0, 0, 2, 1]
     assert one_col(spark, names, rules.leftmost)[0] == "美数"
+
+
+def test_large_ratios_show_the_exact_digits_of_their_double(spark):
+    rng = random.Random(2)
+    texts = ["1e21", "-1e21", "1e11", "1234567890123.45625", "9007199254740993", "92233720368547758.07", "0.8385", "1e34"]
+    texts += [repr(rng.uniform(-1, 1) * 10 ** rng.randint(9, 34)) for _ in range(400)]
+    texts += [repr(10**12 + rng.randrange(10**6) / 64) for _ in range(400)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for t, shown in df.select("t", P.ratio_to_percent("t")).collect():
+        assert shown == f"{float(t) * 100:.2f}%", t
