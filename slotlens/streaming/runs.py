@@ -1,11 +1,10 @@
 """Run statuses kept current from a stream of landed responses.
 
-Responses pass a stateful ``dropDuplicates`` on ``resp_seq`` and then a
-streaming aggregate per ``run_no`` (outcome counts and the transport error
-with the smallest ``resp_seq``) in update mode.  Each micro-batch writes the
-runs it changed, versioned by batch id; the current state of a run is its
-latest version.  A login alert is part of that state, so an alert raised for a
-run that later receives another outcome is withdrawn by the newer version.
+Each micro-batch logs the outcome label of its responses by range of runs.  It then
+counts the runs it touched anew from the log, every ``resp_seq`` once, so replays
+need no state, and reads only the ranges that hold these runs.  The current state
+of a run is its latest version.  A login alert is part of that state, so an alert
+raised for a run that later receives another outcome is withdrawn by the newer version.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slotlens.sources import responses as RS
 from slotlens.streaming import outputs as O
-from slotlens.streaming.ingest import read_landing, unique_responses
+from slotlens.streaming.ingest import read_landing
 
 FAILED_PREFIX = "失败: "
 SUCCEEDED = "成功"
@@ -27,9 +26,13 @@ STATE_SCHEMA = (
 )
 
 
-def run_states(responses: DataFrame) -> DataFrame:
-    """Per-run outcome counts of a (streaming) frame of distinct responses."""
-    labelled = RS.parse_bodies(responses)
+LABEL_SCHEMA = "resp_seq bigint, run_no bigint, outcome string, error string, runs bigint"
+# Runs that are logged together.
+RUN_RANGE = 1000
+
+
+def run_states(labelled: DataFrame) -> DataFrame:
+    """Per-run outcome counts of distinct labelled responses."""
     counts = labelled.groupBy("run_no").agg(
         F.count(F.lit(1)).alias("responses"),
         *[F.count_if(F.col("outcome") == F.lit(o)).alias(f"n_{o}") for o in RS.OUTCOMES],
@@ -45,16 +48,25 @@ def run_states(responses: DataFrame) -> DataFrame:
 
 
 def start_run_status(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                     files_per_batch: int | None = None) -> StreamingQuery:
+                     files_per_batch: int | None = None, compact_every: int = 50) -> StreamingQuery:
     """Run the status stream over everything landed so far, then stop."""
-    states = run_states(unique_responses(read_landing(spark, landing, files_per_batch)))
+    log, states = f"{root.rstrip('/')}/labels", f"{root.rstrip('/')}/states"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        O.write_batch(batch, root, batch_id)
+        if batch_id and batch_id % compact_every == 0:
+            O.compact(spark, log, LABEL_SCHEMA, lambda x: x.dropDuplicates(["resp_seq"]), ("runs",))
+            O.compact(spark, states, STATE_SCHEMA, lambda x: O.latest_by_key(x, x, ["run_no"]))
+        labels = RS.parse_bodies(batch).select(
+            "resp_seq", "run_no", "outcome", "error", F.floor(F.col("run_no") / RUN_RANGE).alias("runs"))
+        O.write_batch(labels, log, batch_id, partition_by=("runs",))
+        logged = O.read_batches(spark, log, LABEL_SCHEMA)
+        touched = logged.filter(F.col(O.BATCH_COLUMN) == batch_id).select("runs", "run_no").distinct()
+        ranges = [r.runs for r in touched.select("runs").distinct().collect()]
+        again = logged.filter(F.col("runs").isin(ranges)).join(touched, ["runs", "run_no"], "left_semi")
+        O.write_batch(run_states(again.dropDuplicates(["resp_seq"])), states, batch_id)
 
     return (
-        states.writeStream.outputMode("update")
-        .foreachBatch(handle)
+        read_landing(spark, landing, files_per_batch).writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -62,8 +74,8 @@ def start_run_status(spark: SparkSession, landing: str, root: str, checkpoint: s
 
 
 def current_states(spark: SparkSession, root: str) -> DataFrame:
-    rows = O.read_batches(spark, root, STATE_SCHEMA)
-    return O.latest_by_key(rows, rows.select("run_no", O.BATCH_COLUMN), ["run_no"])
+    rows = O.read_batches(spark, f"{root.rstrip('/')}/states", STATE_SCHEMA)
+    return O.latest_by_key(rows, rows, ["run_no"])
 
 
 def run_status(spark: SparkSession, runs: DataFrame, root: str) -> DataFrame:
