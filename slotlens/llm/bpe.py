@@ -2,7 +2,8 @@
 
 The corpus is cut into chunks of bounded size.  A chunk's distinct words go
 through one global shuffle, where each distinct word is encoded once however
-many chunks hold it.  The ids travel back to the chunks, and every text is put
+many chunks hold it.  A bounded number of frequent words, which nearly every
+chunk holds, is known to all tasks and stays out of the shuffle.  The ids travel back to the chunks, and every text is put
 together from them by word position.  Only word numbers and distinct words are
 shuffled, not the texts.  Decoding looks ids up in the table of token bytes,
 whose size the vocabulary bounds.
@@ -14,6 +15,7 @@ be null or repeat.
 from __future__ import annotations
 
 import base64
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,13 @@ from slotlens.llm.pieces import split_pieces
 # How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A chunk ends with the text that brings it to this many characters.
+CHUNK_CHARS = 8_000_000
+# Words that tasks know from the start, their length, and the rows they are taken from.
+FREQUENT_WORDS = 100_000
+MAX_FREQUENT_CHARS = 32
+SAMPLED_ROWS = 5_000
+
 # Encoded words that a task gathers before it sends them back to their chunks.
 FLUSH_PLACES = 500_000
 
@@ -42,6 +51,22 @@ def _words(text: str) -> list[str]:
     return ([first] if first else []) + list(map(" ".__add__, rest))
 
 
+def frequent_words(docs: DataFrame, text: str, rows: int = SAMPLED_ROWS, most: int = FREQUENT_WORDS) -> list[str]:
+    """Up to ``most`` words that are common in some of the rows, in no particular order.
+
+    They save look-ups; which words they are changes no result.
+    """
+
+    def count(batches):
+        for batch in batches:
+            found = Counter(w for x in batch["text"] for w in _words(x.as_py() or "") if len(w) <= MAX_FREQUENT_CHARS)
+            yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
+
+    counted = docs.select(F.col(text).alias("text")).limit(rows).mapInArrow(count, "word string, n long")
+    total = counted.groupBy("word").agg(F.sum("n").alias("n")).filter("n > 1")
+    return [r.word for r in total.orderBy(F.desc("n")).limit(most).collect()]
+
+
 def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int],
            key: str = "doc_id", text: str = "text") -> DataFrame:
     """The token ids of every row's text: columns ``key`` and ``ids``.
@@ -51,56 +76,65 @@ def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int],
     in the same order when it is read again, as stored tables do.
     """
     vocabulary = spark.sparkContext.broadcast(ranks)
+    frequent = spark.sparkContext.broadcast(frequent_words(docs, text))
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.lit(False).alias("counted"))
 
-    def encode_words(batches):
+    def known() -> dict[str, int]:
+        return {word: number for number, word in enumerate(frequent.value)}
+
+    def coder():
         import tiktoken
 
-        coder = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
+        one = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
+        return lambda word: np.array(one.encode_ordinary(word), dtype=np.uint32)
+
+    def encode_words(batches):
+        encode_word = coder()
         found: dict[int, tuple[list, list]] = {}
-        places = 0
+        places, last, ids = 0, None, None
 
         def flush():
-            for chunk, (numbers, ids) in found.items():
+            for chunk, (numbers, coded) in found.items():
                 packed = pack({
-                    "number": np.array(numbers, dtype=np.uint32), "n": np.array([len(x) for x in ids], dtype=np.uint32),
+                    "number": np.array(numbers, dtype=np.uint32), "n": np.array([len(x) for x in coded], dtype=np.uint32),
                 })
-                joined = pack({"id": np.concatenate(ids)})
-                yield pa.RecordBatch.from_pydict({"chunk": [chunk], "numbers": [packed], "ids": [joined]})
+                yield pa.RecordBatch.from_pydict({"chunk": [chunk], "numbers": [packed], "ids": [pack({"id": np.concatenate(coded)})]})
 
         for batch in batches:
-            for word, where in zip(batch["word"].to_pylist(), batch["places"].to_pylist()):
-                ids = np.array(coder.encode_ordinary(word), dtype=np.uint32)
-                for place in where:
-                    numbers, coded = found.setdefault(place["chunk"], ([], []))
-                    numbers.append(place["number"])
-                    coded.append(ids)
-                places += len(where)
+            for word, chunk, number in zip(*(batch[c].to_pylist() for c in ("word", "chunk", "number"))):
+                # Equal words follow each other, so each is encoded once.
+                if word != last:
+                    last, ids = word, encode_word(word)
+                numbers, coded = found.setdefault(chunk, ([], []))
+                numbers.append(number)
+                coded.append(ids)
+            places += batch.num_rows
             if places >= FLUSH_PLACES:
                 yield from flush()
                 found, places = {}, 0
         yield from flush()
 
     encoded = (
-        rows.mapInArrow(word_rows(_words, pa.string()), f"word string, {WORD_SCHEMA}")
-        .groupBy("word").agg(F.collect_list(F.struct("chunk", "number")).alias("places"))
+        rows.mapInArrow(word_rows(_words, pa.string(), known, CHUNK_CHARS), f"word string, {WORD_SCHEMA}")
+        .select("word", "chunk", "number").repartition("word").sortWithinPartitions("word")
         .mapInArrow(encode_words, "chunk long, numbers binary, ids binary")
     )
+    common: list[np.ndarray] = []
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        numbers, sizes, ids = [], [], []
+        if frequent.value and not common:
+            common.extend(map(coder(), frequent.value))
+        numbers, sizes, ids = [np.arange(len(common))], [np.array([len(x) for x in common], dtype=np.int64)], list(common)
         for packed, joined in zip(words["numbers"].to_pylist(), words["ids"].to_pylist()):
             part = unpack(packed)
             numbers.append(part["number"].to_numpy())
             sizes.append(part["n"].to_numpy())
             ids.append(unpack(joined)["id"].to_numpy())
-        n_words = sum(map(len, numbers))
-        length, start = np.zeros(n_words, dtype=np.int64), np.zeros(n_words, dtype=np.int64)
+        where, size = np.concatenate(numbers), np.concatenate(sizes).astype(np.int64)
+        length, start = np.zeros(len(where), dtype=np.int64), np.zeros(len(where), dtype=np.int64)
+        length[where] = size
+        start[where] = np.cumsum(size) - size
         pool = np.concatenate(ids) if ids else np.empty(0, dtype=np.uint32)
-        if n_words:
-            where, size = np.concatenate(numbers), np.concatenate(sizes).astype(np.int64)
-            length[where] = size
-            start[where] = np.cumsum(size) - size
         keys, out = [], []
         for one, own in texts_of(texts):
             size = length[own]
@@ -111,7 +145,7 @@ def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int],
             out.append(pool[places].astype("<u4").tobytes())
         return pa.table({"key": pa.array(keys, pa.int64()), "ids": pa.array(out, pa.binary())})
 
-    chunks = rows.mapInArrow(text_rows(_words), TEXT_SCHEMA)
+    chunks = rows.mapInArrow(text_rows(_words, known, CHUNK_CHARS), TEXT_SCHEMA)
     return (
         chunks.groupBy("chunk").cogroup(encoded.groupBy("chunk"))
         .applyInArrow(assemble, "key long, ids binary")

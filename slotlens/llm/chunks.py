@@ -24,11 +24,11 @@ TEXT_SCHEMA = "chunk long, texts binary, words binary"
 
 
 class _Chunk:
-    """Texts read so far, as numbers of their words; words number as they first appear."""
+    """Texts read so far, as numbers of their words: known words keep theirs, others number as they first appear."""
 
-    def __init__(self, number: int):
+    def __init__(self, number: int, known: dict):
         self.id = (TaskContext.get().partitionId() << 32) + number
-        self.words: dict = {}
+        self.words: dict = dict(known)
         self.keys: list = []
         self.counted: list[bool] = []
         self.texts: list[np.ndarray] = []
@@ -42,16 +42,16 @@ class _Chunk:
         self.chars += chars
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], split: Callable[[str], list]) -> Iterator[_Chunk]:
-    chunk, number = _Chunk(0), 0
+def _chunks(batches: Iterator[pa.RecordBatch], split: Callable[[str], list], known: dict, size: int) -> Iterator[_Chunk]:
+    chunk, number = _Chunk(0, known), 0
     for batch in batches:
         for key, text, counted in zip(batch["key"], batch["text"], batch["counted"]):
             body = text.as_py() or ""
             chunk.add(key.as_py(), split(body), counted.as_py(), len(body))
-            if chunk.chars >= CHUNK_CHARS:
+            if chunk.chars >= size:
                 yield chunk
                 number += 1
-                chunk = _Chunk(number)
+                chunk = _Chunk(number, known)
     if chunk.keys:
         yield chunk
 
@@ -69,11 +69,11 @@ def unpack(packed: bytes) -> pa.Table:
     return pa.ipc.open_stream(packed).read_all()
 
 
-def text_rows(split: Callable[[str], list]):
+def text_rows(split: Callable[[str], list], known: Callable[[], dict] = dict, size: int = CHUNK_CHARS):
     """One row per chunk: its keys, its texts' word counts and its word numbers."""
 
     def rows(batches):
-        for chunk in _chunks(batches, split):
+        for chunk in _chunks(batches, split, known(), size):
             lengths = np.array([len(x) for x in chunk.texts], dtype=np.int64)
             yield pa.RecordBatch.from_pydict({
                 "chunk": [chunk.id],
@@ -84,16 +84,20 @@ def text_rows(split: Callable[[str], list]):
     return rows
 
 
-def word_rows(split: Callable[[str], list], kind: pa.DataType):
-    """A row per distinct word of a chunk, with its count in the texts marked as counted."""
+def word_rows(split: Callable[[str], list], kind: pa.DataType, known: Callable[[], dict] = dict, size: int = CHUNK_CHARS):
+    """A row per distinct word of a chunk that isn't known, with its count in the texts marked as counted.
+
+    ``known`` gives numbers from 0 to words that need no look-up; a chunk ends at ``size`` characters.
+    """
 
     def rows(batches):
-        for chunk in _chunks(batches, split):
+        first = len(known())
+        for chunk in _chunks(batches, split, known(), size):
             counted = [text for text, own in zip(chunk.texts, chunk.counted) if own]
             count = np.bincount(np.concatenate(counted) if counted else np.empty(0, dtype=np.int64),
                                 minlength=len(chunk.words))
             words = pa.array(chunk.words, kind)
-            for start in range(0, len(words), 50_000):
+            for start in range(first, len(words), 50_000):
                 part = words[start:start + 50_000]
                 yield pa.RecordBatch.from_pydict({
                     "word": part,

@@ -95,6 +95,20 @@ def test_bpe_equals_the_library_and_round_trips(spark):
     assert got == sorted((np.array(coder.encode_ordinary(t), dtype="<u4").tobytes(), t.encode()) for t in texts)
 
 
+def test_bpe_of_many_chunks(spark, monkeypatch):
+    import tiktoken
+
+    monkeypatch.setattr(bpe, "CHUNK_CHARS", 900)
+    monkeypatch.setattr(bpe, "FLUSH_PLACES", 100)
+    rng = random.Random(9)
+    rows = [(k, sentence(rng, rng.randint(0, 60)) + " the end the end" * (k % 3)) for k in range(300)]
+    ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    coder = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    found = {r.doc_id: bytes(r.ids) for r in bpe.encode(spark, spark.createDataFrame(rows, DOC), ranks).collect()}
+    assert found == {k: np.array(coder.encode_ordinary(t), dtype="<u4").tobytes() for k, t in rows}
+    assert bpe.encode(spark, spark.createDataFrame([], DOC), ranks).count() == 0
+
+
 def test_packing_places_every_token_once(spark):
     rng = random.Random(3)
     rows = ODD + [(10 + k, sentence(rng, rng.randint(1, 900))) for k in range(40)]
