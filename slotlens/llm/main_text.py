@@ -25,11 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotlens.llm.common import cut_lineage
+
 MIN_PAGES = 5
 MIN_SHARE = 0.5
 MIN_CLASS = 2
-# Copies of a host's template, so that pages of a large host are joined by many tasks.
-SALTS = 32
+# Templates of all hosts together are sent to every task up to this size, and joined beyond it.
+BROADCAST_BYTES = 16_000_000
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -42,11 +44,29 @@ CONTAINERS = frozenset(
     "html body main article section div nav header footer aside form ul ol dl table tbody tr figure details dialog menu".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption address hr summary head".split())
 FURNITURE = frozenset("nav aside footer form menu dialog head".split())
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|cookies?|consent|notices?|popup|"
-    r"modal|newsletter|subscribe|share|sharing|social|related|comments?|respond|discussion|footer|promo\w*|sponsor\w*|"
-    r"widget|login|search|complementary|contentinfo|alert)(?:$|[\s_-])", re.I)
-HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
+# Parts of a page that only a class, an id or a role tells apart from the article.
+FURNITURE_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising banner sidebar menu nav navbar navigation breadcrumb breadcrumbs cookie "
+    "cookies consent notice notices popup modal newsletter subscribe share sharing social related comment comments respond "
+    "discussion footer promo promos promotion promotions sponsor sponsors sponsored widget widgets login search "
+    "complementary contentinfo alert".split())
+HEADER_NAMES = frozenset(["header", "masthead"])
+# What such a name may be joined with and still mean the same, as in "site-footer" or "share-buttons".
+NAME_FILLERS = frozenset(
+    "site page main top bottom left right inner outer box block bar container wrapper wrap list section area links link form "
+    "buttons button icons slot unit content group panel overlay dialog posts articles stories signup text label primary "
+    "secondary global".split())
+# Elements that may hold the whole article, so that their classes say nothing about it.
+UNNAMED = frozenset(["html", "body", "main", "article"])
+
+
+def _named(names: str, known: frozenset[str]) -> bool:
+    """Whether one of the class names, taken whole, is a known one or a compound of it and fillers."""
+    for name in names.lower().split():
+        parts = set(re.split("[-_]+", name)) - {""}
+        if parts & known and parts <= known | NAME_FILLERS:
+            return True
+    return False
 
 
 @dataclass
@@ -65,18 +85,26 @@ class Block:
         return f"{self.place}\n{zlib.crc32(self.text.encode('utf-8', 'replace'))}"
 
 
+def part_mark(part: str) -> int:
+    """A part's 64-bit hash, equal to Spark's ``xxhash64`` of it."""
+    from xxhash import xxh64_digest
+
+    return int.from_bytes(xxh64_digest(part.encode("utf-8", "replace"), 42), "big", signed=True)
+
+
 def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, white space collapsed and references decoded."""
     blocks: list[Block] = []
     stack: list[tuple[str, str, bool, bool, int]] = [("", "", False, False, 0)]
     text: list[str] = []
+    own = False  # whether the open paragraph is itself a notice or the like
 
     def close_block() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
             _, place, furniture, article, element = stack[-1]
-            blocks.append(Block(place, joined, furniture, article, element))
+            blocks.append(Block(place, joined, furniture or own, article, element))
 
     at = 0
     for m in MARKUP.finditer(page):
@@ -88,8 +116,7 @@ def read_blocks(page: str) -> list[Block]:
         if name not in BLOCKS:
             continue
         close_block()
-        if name not in CONTAINERS and name != "head":
-            continue
+        own = False
         if m["end"]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == name:
@@ -97,12 +124,15 @@ def read_blocks(page: str) -> list[Block]:
                     break
             continue
         values = {a[0].lower(): a[1] or a[2] or a[3] for a in ATTRIBUTE.findall(m["rest"])}
-        names = " ".join(values.get(a, "") for a in ("class", "id", "role"))
+        names = "" if name in UNNAMED else " ".join(values.get(a, "") for a in ("class", "id", "role"))
+        hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "")
+        set_apart = hidden or name in FURNITURE or _named(names, FURNITURE_NAMES)
+        if name not in CONTAINERS and name != "head":
+            own = set_apart
+            continue
         _, place, furniture, article, _ = stack[-1]
         article = article or name in ("article", "main")
-        hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "")
-        furniture = furniture or hidden or name in FURNITURE or bool(FURNITURE_NAMES.search(names)) or (
-            not article and (name == "header" or bool(HEADER_NAMES.search(names))))
+        furniture = furniture or set_apart or (not article and (name == "header" or _named(names, HEADER_NAMES)))
         label = f"{name}.{'.'.join(sorted(values.get('class', '').lower().split()))}"
         stack.append((name, f"{place}/{label}", furniture, article, m.start() + 1))
     text.append(page[at:])
@@ -134,7 +164,7 @@ def _part_rows(batches):
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``(host, template)``: the parts of each host's template, from ``(host, html)`` rows.
+    """``(host, template)``: marks of the texts in each host's template, from ``(host, html)`` rows.
 
     Copies of a page count once, or its own text would pass for a template.
     """
@@ -152,14 +182,16 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     template = classes.groupBy("host").agg(F.array_sort(F.flatten(F.collect_list("parts"))).alias("template"))
     # A class is valid where its places lie in places that the template has.
     place = lambda part: F.substring_index(part, "\n", 1)
-    return template.withColumn("template", F.filter(
-        "template", lambda p: F.array_contains("template", F.concat(F.rtrim(place(p), F.lit("/")), F.lit("/")))))
+    valid = F.filter("template", lambda p: F.array_contains("template", F.concat(F.rtrim(place(p), F.lit("/")), F.lit("/"))))
+    # Pages are compared with the texts among the parts only.
+    texts = F.transform(F.filter(valid, lambda p: p.contains("\n")), lambda p: F.xxhash64(p))
+    return template.select("host", texts.alias("template")).filter(F.size("template") > 0)
 
 
-def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
+def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks, one per line."""
     blocks = read_blocks(page or "")
-    known = [b.part in template for b in blocks]
+    known = [bool(template) and part_mark(b.part) in template for b in blocks]
     varied = {b.element for b, fixed in zip(blocks, known) if not fixed}
     slots = [b for b, fixed in zip(blocks, known) if not b.furniture and (b.element in varied if b.article else not fixed)]
     if any(b.article and not b.furniture for b in blocks):
@@ -170,9 +202,12 @@ def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
 def extract(spark: SparkSession, pages: DataFrame, url: str = "url", source: str = "html") -> DataFrame:
     """``pages`` with the main text of each page in column ``text``."""
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1))
-    templates = deduce_templates(pages.select(host.alias("host"), F.col(source).alias("html")))
-    copies = templates.select(F.col("host").alias("__host"), "template", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("__salt"))
-    copies = copies.withColumnRenamed("template", "__template")
+    # Written first and measured: while they are small, templates go to the pages and no page moves.
+    templates = cut_lineage(spark, deduce_templates(pages.select(host.alias("host"), F.col(source).alias("html"))))
+    size = templates.agg(F.sum(F.octet_length("host") + 8 * F.size("template"))).first()[0] or 0
+    templates = templates.select(F.col("host").alias("__host"), F.col("template").alias("__template"))
+    if size <= BROADCAST_BYTES:
+        templates = F.broadcast(templates)
 
     @F.arrow_udf("string")
     def read(sources: pa.Array, known: pa.Array) -> pa.Array:
@@ -183,7 +218,6 @@ def extract(spark: SparkSession, pages: DataFrame, url: str = "url", source: str
             out.append(main_text(page.as_py(), sets.setdefault(parts, frozenset(parts))))
         return pa.array(out, pa.string())
 
-    salted = pages.withColumns({"__host": host, "__salt": F.pmod(F.xxhash64(source), F.lit(SALTS)).cast("int")})
-    joined = salted.join(copies, ["__host", "__salt"], "left")
+    joined = pages.withColumn("__host", host).join(templates, "__host", "left")
     return joined.withColumn("text", read(F.col(source), F.col("__template"))).select(
         *[c for c in pages.columns if c.lower() != "text"], "text")

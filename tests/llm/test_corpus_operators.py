@@ -268,3 +268,11 @@ def test_code_search_of_full_width_and_few_rows(spark):
             assert list(own.neighbour_id) == list(np.lexsort((np.arange(rows), far))[:k])
             assert list(own.distance) == sorted(far)[:k]
     assert hamming_search.search(spark, codes.limit(0), codes.limit(0)).count() == 0
+
+
+def test_names_of_page_parts_are_read_whole():
+    inside = "<article><p>One</p><section id='related-work'><p>Two</p></section><p class='ad'>Buy</p><p class='notice'>Closed</p><p>Three</p></article>"
+    for name in ("has-sidebar", "no-sidebar", "comments-open", "menu-open", "home ad"):
+        assert main_text.main_text(f"<body class='{name}'><div class='site-nav'>Menu</div>{inside}</body>") == "One\nTwo\nThree"
+    assert main_text.main_text("<body><div class='share-buttons'>Share</div><div class='has-sidebar'>Text</div><p hidden>No</p>") == "Text"
+    assert main_text.main_text("<main class='search'><p>Found</p></main><div id='cookie_banner'>Yes?</div>") == "Found"
