@@ -14,62 +14,53 @@ empty one is a piece of length 1.  Repeated rows are packed separately.
 from __future__ import annotations
 
 import heapq
-import os
+import json
+import struct
 import zlib
 from collections import Counter
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from slotlens.llm.bpe import SPLIT_PATTERN
 from slotlens.llm.common import cut_lineage
-from slotlens.llm.pieces import split_pieces
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
-# Words whose ids a task remembers, and the longest that it does.
-MAX_REMEMBERED = 400_000
-MAX_REMEMBERED_CHARS = 64
 
 PIECES = "key long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-class WordCoder:
-    """Token ids of texts, as little-endian unsigned 32-bit integers.
+def byte_ranks(path: str) -> dict[bytes, int]:
+    """The token bytes and ids of a byte-level BPE tokenizer file, without its special tokens.
 
-    Texts are cut where the tokenizer cuts them anyway, and words seen before
-    are not encoded again.
+    Such a file writes each byte as a character: printable ones as themselves, the
+    others in order as the characters from 256 on.
     """
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in set(printable)]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    special = {token["id"] for token in stored.get("added_tokens", [])}
+    return {bytes(map(byte_of.__getitem__, token)): number
+            for token, number in stored["model"]["vocab"].items() if number not in special}
 
-    def __init__(self, path: str):
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}  # by word, the ids of a space and the word
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in coded]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > MAX_REMEMBERED:
-            self.known = {}
-        known = self.known
-        cut = [split_pieces(text) for text in texts]
-        starts = self._encode([words.pop(0) for words in cut])
-        distinct = set().union(*cut)
-        new = [w for w in distinct if w not in known]
-        known.update(zip(new, self._encode([" " + w for w in new])))
-        coded = [start + b"".join(map(known.__getitem__, words)) for start, words in zip(starts, cut)]
-        for word in new:
-            if len(word) > MAX_REMEMBERED_CHARS:
-                del known[word]
-        return coded
+
+def text_coder(path: str) -> Callable[[str], bytes]:
+    """Gives a text's token ids as little-endian unsigned 32-bit integers."""
+    import tiktoken
+
+    coder = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=byte_ranks(path), special_tokens={})
+
+    def encode(text: str) -> bytes:
+        ids = coder.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    return encode
 
 
 def shortest_pack_first(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
@@ -127,13 +118,13 @@ def cut_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: st
     """Tokenize every document and cut it into pieces of at most ``size`` ids."""
 
     def cut(batches):
-        coder = WordCoder(tokenizer)
+        encode = text_coder(tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows = []
-                for one, ids in zip(part["key"].to_pylist(), coder.encode([x or "" for x in part["text"].to_pylist()])):
-                    ids += np.array([END_ID], dtype="<u4").tobytes()
+                for one, body in zip(part["key"].to_pylist(), part["text"].to_pylist()):
+                    ids = encode(body or "") + struct.pack("<I", END_ID)
                     total = len(ids) // 4
                     rows += [
                         (one, start, min(size, total - start), zlib.crc32(ids[4 * start:4 * (start + size)]), total)

@@ -5,6 +5,7 @@ All texts, names, numbers and credentials here are made up for the tests.
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -110,12 +111,22 @@ def test_bpe_of_many_chunks(spark, monkeypatch):
 
 
 def test_packing_places_every_token_once(spark):
+    from tokenizers import Tokenizer
+
     rng = random.Random(3)
-    rows = ODD + [(10 + k, sentence(rng, rng.randint(1, 900))) for k in range(40)]
+    rows = [r for r in ODD if r[0] not in (None, 1)] + [(10 + k, sentence(rng, rng.randint(1, 900))) for k in range(40)]
+    rows += [(70, "Ünïcödé  and\n\n <|endoftext|> \U0001f600 don't  x  "), (71, None), (72, ""), (73, "naïve café 12345 ½\u00a0\x85 \t\t a")]
     path = tokenizer_file("byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    ids = {k: np.array([*plain.encode(t or "", add_special_tokens=False).ids, 0], dtype="<u4") for k, t in rows}
     pieces = packing.pack(spark, spark.createDataFrame(rows, DOC), path).toPandas()
-    coder = packing.WordCoder(path)
-    assert pieces.length.sum() == sum(len(coder.encode([t or ""])[0]) // 4 + 1 for _, t in rows)
+    assert pieces.length.sum() == sum(map(len, ids.values()))
+    for key, own in pieces.groupby("doc_id"):
+        own = own.sort_values("start")
+        assert list(own.start) == list(own.length.cumsum() - own.length) and set(own.doc_tokens) == {len(ids[key])}
+        assert list(own.ids_crc32) == [zlib.crc32(ids[key][s:s + n].tobytes()) for s, n in zip(own.start, own.length)]
+    assert sorted(set(pieces.sequence_id)) == list(range(pieces.sequence_id.nunique()))
     for _, own in pieces.groupby("sequence_id"):
         own = own.sort_values("offset")
         assert list(own.offset) == list(own.length.cumsum() - own.length) and own.length.sum() <= 1024
