@@ -1,8 +1,8 @@
 """Byte-level BPE encoding that encodes each distinct word once, and its inverse.
 
 The corpus is cut into chunks of bounded size.  A chunk's distinct words go
-through one global shuffle, where each distinct word is encoded once however
-many chunks hold it.  A bounded number of frequent words, which nearly every
+through one global shuffle, dealt to buckets by their hash, where each distinct
+word is encoded once however many chunks hold it.  A bounded number of frequent words, which nearly every
 chunk holds, is known to all tasks and stays out of the shuffle.  The ids travel back to the chunks, and every text is put
 together from them by word position.  Only word numbers and distinct words are
 shuffled, not the texts.  Decoding looks ids up in the table of token bytes,
@@ -15,14 +15,17 @@ be null or repeat.
 from __future__ import annotations
 
 import base64
+import zlib
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotlens.llm.chunks import TEXT_SCHEMA, WORD_SCHEMA, pack, text_rows, texts_of, unpack, word_rows
+from slotlens.llm.chunks import TEXT_SCHEMA, pack, read_chunks, text_rows, texts_of, unpack
 from slotlens.llm.pieces import split_pieces
 
 # How the vocabulary's tokenizer splits a text before it merges bytes.
@@ -33,10 +36,12 @@ CHUNK_CHARS = 8_000_000
 # Words that tasks know from the start, their length, and the rows they are taken from.
 FREQUENT_WORDS = 100_000
 MAX_FREQUENT_CHARS = 32
-SAMPLED_ROWS = 5_000
-
-# Encoded words that a task gathers before it sends them back to their chunks.
-FLUSH_PLACES = 500_000
+SAMPLED_TASKS = 64
+SAMPLED_ROWS = 500
+# Distinct words are dealt to so many buckets at most, by their hash.
+MAX_BUCKETS = 1024
+# Words of a bucket that are kept with their ids.
+REMEMBERED_WORDS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -51,18 +56,20 @@ def _words(text: str) -> list[str]:
     return ([first] if first else []) + list(map(" ".__add__, rest))
 
 
-def frequent_words(docs: DataFrame, text: str, rows: int = SAMPLED_ROWS, most: int = FREQUENT_WORDS) -> list[str]:
-    """Up to ``most`` words that are common in some of the rows, in no particular order.
+def frequent_words(docs: DataFrame, text: str, most: int = FREQUENT_WORDS) -> list[str]:
+    """Up to ``most`` words that are common in the first rows of some tasks, in no particular order.
 
     They save look-ups; which words they are changes no result.
     """
 
     def count(batches):
-        for batch in batches:
-            found = Counter(w for x in batch["text"] for w in _words(x.as_py() or "") if len(w) <= MAX_FREQUENT_CHARS)
-            yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
+        found: Counter = Counter()
+        if TaskContext.get().partitionId() < SAMPLED_TASKS:
+            for part in islice((x for batch in batches for x in batch["text"]), SAMPLED_ROWS):
+                found.update(w for w in _words(part.as_py() or "") if len(w) <= MAX_FREQUENT_CHARS)
+        yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
 
-    counted = docs.select(F.col(text).alias("text")).limit(rows).mapInArrow(count, "word string, n long")
+    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "word string, n long")
     total = counted.groupBy("word").agg(F.sum("n").alias("n")).filter("n > 1")
     return [r.word for r in total.orderBy(F.desc("n")).limit(most).collect()]
 
@@ -88,36 +95,40 @@ def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int],
         one = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
         return lambda word: np.array(one.encode_ordinary(word), dtype=np.uint32)
 
-    def encode_words(batches):
-        encode_word = coder()
-        found: dict[int, tuple[list, list]] = {}
-        places, last, ids = 0, None, None
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
 
-        def flush():
-            for chunk, (numbers, coded) in found.items():
-                packed = pack({
-                    "number": np.array(numbers, dtype=np.uint32), "n": np.array([len(x) for x in coded], dtype=np.uint32),
-                })
-                yield pa.RecordBatch.from_pydict({"chunk": [chunk], "numbers": [packed], "ids": [pack({"id": np.concatenate(coded)})]})
+    def deal_words(batches):
+        first = len(known())
+        for chunk in read_chunks(batches, _words, known(), CHUNK_CHARS):
+            words = list(chunk.words)[first:]
+            bucket = np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) % buckets for w in words], dtype=np.int32)
+            order = np.argsort(bucket, kind="stable")
+            words, bucket = pa.array(words, pa.string()).take(pa.array(order)), bucket[order]
+            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+            for start, stop in zip(starts, [*starts[1:], len(order)]):
+                part = pack({"word": words.slice(start, stop - start), "number": (order[start:stop] + first).astype(np.uint32)})
+                yield pa.RecordBatch.from_pydict({"bucket": pa.array([int(bucket[start])], pa.int32()), "chunk": [chunk.id], "words": [part]})
 
+    def encode_words(batches):
+        encode_word = coder()
+        seen: dict[str, np.ndarray] = {}
         for batch in batches:
-            for word, chunk, number in zip(*(batch[c].to_pylist() for c in ("word", "chunk", "number"))):
-                # Equal words follow each other, so each is encoded once.
-                if word != last:
-                    last, ids = word, encode_word(word)
-                numbers, coded = found.setdefault(chunk, ([], []))
-                numbers.append(number)
-                coded.append(ids)
-            places += batch.num_rows
-            if places >= FLUSH_PLACES:
-                yield from flush()
-                found, places = {}, 0
-        yield from flush()
+            for chunk, packed in zip(batch["chunk"].to_pylist(), batch["words"]):
+                part = unpack(packed.as_py())
+                coded = []
+                for word in part["word"].to_pylist():
+                    ids = seen.get(word)
+                    if ids is None:
+                        ids = seen[word] = encode_word(word)
+                    coded.append(ids)
+                numbers = pack({"number": part["number"], "n": np.array([len(x) for x in coded], dtype=np.uint32)})
+                yield pa.RecordBatch.from_pydict({"chunk": [chunk], "numbers": [numbers], "ids": [pack({"id": np.concatenate(coded)})]})
+                if len(seen) > REMEMBERED_WORDS:
+                    seen.clear()
 
     encoded = (
-        rows.mapInArrow(word_rows(_words, pa.string(), known, CHUNK_CHARS), f"word string, {WORD_SCHEMA}")
-        .select("word", "chunk", "number").repartition("word").sortWithinPartitions("word")
-        .mapInArrow(encode_words, "chunk long, numbers binary, ids binary")
+        rows.mapInArrow(deal_words, "bucket int, chunk long, words binary")
+        .repartition("bucket").mapInArrow(encode_words, "chunk long, numbers binary, ids binary")
     )
     common: list[np.ndarray] = []
 

@@ -42,7 +42,8 @@ class _Chunk:
         self.chars += chars
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], split: Callable[[str], list], known: dict, size: int) -> Iterator[_Chunk]:
+def read_chunks(batches: Iterator[pa.RecordBatch], split: Callable[[str], list], known: dict, size: int) -> Iterator[_Chunk]:
+    """The chunks of a task's rows, each of which ends at ``size`` characters."""
     chunk, number = _Chunk(0, known), 0
     for batch in batches:
         for key, text, counted in zip(batch["key"], batch["text"], batch["counted"]):
@@ -73,7 +74,7 @@ def text_rows(split: Callable[[str], list], known: Callable[[], dict] = dict, si
     """One row per chunk: its keys, its texts' word counts and its word numbers."""
 
     def rows(batches):
-        for chunk in _chunks(batches, split, known(), size):
+        for chunk in read_chunks(batches, split, known(), size):
             lengths = np.array([len(x) for x in chunk.texts], dtype=np.int64)
             yield pa.RecordBatch.from_pydict({
                 "chunk": [chunk.id],
@@ -84,20 +85,16 @@ def text_rows(split: Callable[[str], list], known: Callable[[], dict] = dict, si
     return rows
 
 
-def word_rows(split: Callable[[str], list], kind: pa.DataType, known: Callable[[], dict] = dict, size: int = CHUNK_CHARS):
-    """A row per distinct word of a chunk that isn't known, with its count in the texts marked as counted.
-
-    ``known`` gives numbers from 0 to words that need no look-up; a chunk ends at ``size`` characters.
-    """
+def word_rows(split: Callable[[str], list], kind: pa.DataType):
+    """A row per distinct word of a chunk, with its count in the texts marked as counted."""
 
     def rows(batches):
-        first = len(known())
-        for chunk in _chunks(batches, split, known(), size):
+        for chunk in read_chunks(batches, split, {}, CHUNK_CHARS):
             counted = [text for text, own in zip(chunk.texts, chunk.counted) if own]
             count = np.bincount(np.concatenate(counted) if counted else np.empty(0, dtype=np.int64),
                                 minlength=len(chunk.words))
             words = pa.array(chunk.words, kind)
-            for start in range(first, len(words), 50_000):
+            for start in range(0, len(words), 50_000):
                 part = words[start:start + 50_000]
                 yield pa.RecordBatch.from_pydict({
                     "word": part,

@@ -100,7 +100,7 @@ def test_bpe_of_many_chunks(spark, monkeypatch):
     import tiktoken
 
     monkeypatch.setattr(bpe, "CHUNK_CHARS", 900)
-    monkeypatch.setattr(bpe, "FLUSH_PLACES", 100)
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 50)
     rng = random.Random(9)
     rows = [(k, sentence(rng, rng.randint(0, 60)) + " the end the end" * (k % 3)) for k in range(300)]
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
