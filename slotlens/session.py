@@ -12,17 +12,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session time, adaptive execution with
-# partition coalescing and skew-join splitting, and streaming state kept in
-# RocksDB (the replay dedupe keeps one key per landed response, which must not
-# live on the JVM heap).
+# Settings every job relies on: UTC session time, and adaptive execution with
+# partition coalescing and skew-join splitting.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
