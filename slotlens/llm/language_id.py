@@ -12,6 +12,7 @@ Rows without a language teach nothing.  With no training rows, every text is
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,9 +28,9 @@ SMOOTHING = 0.5
 
 
 def _letter_table() -> np.ndarray:
-    """For each code point below 2^16: itself if it is a letter, else 0."""
-    points = np.arange(1 << 16, dtype=np.uint64)
-    return np.where([chr(c).isalpha() for c in range(1 << 16)], points, 0).astype(np.uint64)
+    """For each code point: itself if it is a letter, else 0."""
+    points = np.arange(sys.maxunicode + 1, dtype=np.uint64)
+    return np.where([chr(c).isalpha() for c in range(sys.maxunicode + 1)], points, 0).astype(np.uint64)
 
 
 _LETTERS: list[np.ndarray] = []
@@ -43,8 +44,7 @@ def ngram_buckets(text: str) -> np.ndarray:
     if not _LETTERS:
         _LETTERS.append(_letter_table())
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    letters = _LETTERS[0][np.minimum(points, 0xFFFF)]
-    letters = np.where(points > 0xFFFF, points, letters)
+    letters = _LETTERS[0][points]
     solid = letters > 0
     if not solid.any():
         return np.empty(0, dtype=np.int64)

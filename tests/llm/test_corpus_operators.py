@@ -179,7 +179,7 @@ def test_language_of_unseen_texts(spark):
     rows = [(sentence(rng, 20, "aeioulmn"), "aa") for _ in range(30)] + [(sentence(rng, 20, "kztrxgou"), "bb") for _ in range(30)]
     model = language_id.train(spark.createDataFrame([*rows, (None, "aa"), ("x", None)], "text string, lang string"))
     assert model.predict(sentence(rng, 9, "aeioulmn"))[0] == "aa" and model.predict(sentence(rng, 9, "kztrxgou"))[0] == "bb"
-    assert model.predict(None) == model.predict("12, 3!") == ("und", 0.0)
+    assert model.predict(None) == model.predict("12, 3!") == model.predict("\U0001f600 \U0001f389!") == ("und", 0.0)
     empty = language_id.train(spark.createDataFrame([], "text string, lang string"))
     assert empty.predict("word")[0] == "und"
 
