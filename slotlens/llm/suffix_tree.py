@@ -1,133 +1,223 @@
-"""Language-model scores from a probabilistic suffix tree over the letters of words.
+"""Language-model scores from a probabilistic suffix tree over words.
 
-The tree's states are the last letters before the next one, of varying length:
-a longer context is kept only if it is frequent and its next-letter
-distribution diverges from that of the context one letter shorter.  Each
-distribution is smoothed with its parent's.  The tree spells words that
-training has never or rarely seen; the corpus counts of whole words are mixed
-in.  Each distinct word is counted
-and scored once for the whole corpus.
+The tree's states are the last words before the next one: none, one or more, up
+to ``LONGEST``.  A longer context becomes a state only if training holds it at
+least ``MIN_COUNT`` times and its next words diverge from those of the context
+one word shorter.  A word is predicted by the longest suffix of its history that
+is a state, smoothed with the shorter states down to the counts of single words.
+
+No machine ever holds the tree.  The corpus is cut into chunks of bounded size.
+Each chunk sends the hashes of its distinct word sequences with their counts,
+dealt by hash, and gets the corpus totals of the same hashes back.  From these it
+knows how much each of its words speaks for each context; the sums of that decide
+in the same way which contexts are states.  A sequence that fills the corpus is one
+entry per chunk, so common words overload no task.
 
 Words are whatever stands between white space, A-Z in lower case; every text
-ends with one end token.  A null text counts as empty.  Without training texts,
-every word has the probability of an unknown one.
+ends with one end token.  A null text counts as empty; repeated rows are scored
+and counted each.  Without training texts, every word has the probability of an
+unknown one.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotlens.llm.chunks import TEXT_SCHEMA, WORD_SCHEMA, pack, text_rows, texts_of, unpack, word_rows
+from slotlens.llm.chunks import pack, read_chunks, unpack
 from slotlens.llm.common import cut_lineage
 
-MAX_CONTEXT = 4
-# Share of all letters that a context must precede, and the divergence (in nats,
-# over all its letters) that it must add to what the shorter context says.
-MIN_CONTEXT_SHARE = 1e-5
-MIN_DIVERGENCE = 8.0
-START, STOP = "\x02", "\x03"
-UNKNOWN_LETTER = 1e-6
+# Words in the longest context.
+LONGEST = 2
+MIN_COUNT = 2
+# What a context must add to the shorter one's prediction, in thousandths of a nat over all its next words.
+MIN_DIVERGENCE = 3_000
+# Weight of the shorter context's prediction, as a number of words seen.
+PRIOR = 8.0
 ADDED = 0.1
-# Weight of the tree's spelling beside the counts of whole words.
-SPELLED = 0.02
+
+CHUNK_CHARS = 12_000_000
+BUCKET_CHARS = 8_000_000
+# Sequences are known by this many bits of their hash.
+KEY_BITS = 48
+END = b" "
+
+CHUNKS = "chunk long, texts binary, words binary, hashes binary"
+MESSAGE = pa.schema([("chunk", pa.int64()), ("level", pa.int32()), ("bucket", pa.int64()), ("keys", pa.binary()),
+                     ("amounts", pa.binary())])
+ASKED = "chunk long, level int, bucket long, keys binary, amounts binary"
+TOLD = "chunk long, level int, bucket long, totals binary, present long, amount long"
 
 
 def split_words(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().split()
 
 
-class SuffixTree:
-    """States by context, each with smoothed next-letter log10 probabilities."""
-
-    def __init__(self, counts: dict[str, dict[str, int]]):
-        self.states: dict[str, dict[str, float]] = {}
-        self.left: dict[str, float] = {}
-        for context in sorted(counts, key=len):
-            following = counts[context]
-            total = sum(following.values())
-            if context:
-                parent = self.state(context[1:])
-                diverges = sum(n * (math.log(n / total) - math.log(self.probability(parent, letter)))
-                               for letter, n in following.items())
-                if diverges < MIN_DIVERGENCE:
-                    continue
-            # As much is left to the shorter context as there were different letters.
-            share = len(following) / (total + len(following))
-            self.left[context] = share
-            self.states[context] = {
-                letter: (1 - share) * n / total
-                + share * (self.probability(parent, letter) if context else UNKNOWN_LETTER)
-                for letter, n in following.items()
-            }
-
-    def state(self, history: str) -> str:
-        """The longest suffix of the history that is a state."""
-        while history and history not in self.states:
-            history = history[1:]
-        return history
-
-    def probability(self, state: str, letter: str) -> float:
-        left = 1.0
-        while True:
-            known = self.states.get(state, {}).get(letter)
-            if known is not None:
-                return left * known
-            if not state:
-                return left * UNKNOWN_LETTER
-            left *= self.left[state]
-            state = self.state(state[1:])
-
-    def log10_word(self, word: str) -> float:
-        """The log10 probability of spelling this word and then stopping."""
-        total, history = 0.0, START
-        for letter in word + STOP:
-            total += math.log10(self.probability(self.state(history), letter))
-            history = (history + letter)[-MAX_CONTEXT:]
-        return total
-
-
-def _letter_rows(batches):
-    """How often each letter follows each context, summed over a task's words."""
-    found: Counter = Counter()
-
-    def flush():
-        grams = list(found)
-        return pa.RecordBatch.from_pydict({
-            "context": pa.array([g[:-1] for g in grams], pa.string()),
-            "letter": pa.array([g[-1] for g in grams], pa.string()),
-            "n": pa.array([found[g] for g in grams], pa.int64()),
+def squeeze(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte: the high bytes are mostly alike."""
+    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def expand(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
+def _chunk_rows(batches):
+    """One row per chunk: its texts as word numbers, each with its end, and the words' hashes."""
+    for chunk in read_chunks(batches, lambda text: [*split_words(text), END], {}, CHUNK_CHARS):
+        yield pa.RecordBatch.from_pydict({
+            "chunk": [chunk.id],
+            "texts": [pack({"key": pa.array(chunk.keys, pa.int64()), "counted": pa.array(chunk.counted, pa.bool_()),
+                            "n": np.array([len(x) for x in chunk.texts], dtype=np.int64)})],
+            "words": [pack({"word": np.concatenate(chunk.texts)})],
+            "hashes": [pack({"hash": np.array([xxhash.xxh64_intdigest(w) for w in chunk.words], dtype=np.uint64)})],
         })
 
-    for batch in batches:
-        for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
-            spelled = START + word.decode("utf-8", "replace") + STOP
-            for at in range(1, len(spelled)):
-                for size in range(min(at, MAX_CONTEXT) + 1):
-                    found[spelled[at - size:at + 1]] += n
-        if len(found) > 1_000_000:
-            yield flush()
-            found.clear()
-    yield flush()
-
-
-def train_tree(words: DataFrame) -> SuffixTree:
-    """Grow the tree from ``(word, n)`` rows that cover the training texts."""
-    letters = words.filter("n > 0").mapInArrow(_letter_rows, "context string, letter string, n long").groupBy(
-        "context", "letter").agg(F.sum("n").alias("n")).cache()
-    total = letters.filter("context = ''").agg(F.sum("n")).first()[0] or 0
-    # The share bounds how many contexts there can be, and so what reaches the driver.
-    frequent = letters.groupBy("context").agg(F.sum("n").alias("all")).filter(F.col("all") >= MIN_CONTEXT_SHARE * total)
-    counts: dict[str, dict[str, int]] = defaultdict(dict)
-    for row in letters.join(frequent, "context").select("context", "letter", "n").toLocalIterator():
-        counts[row.context][row.letter] = row.n
-    letters.unpersist()
-    return SuffixTree(counts)
+
+class _Sequences:
+    """The word sequences of a chunk, from single words to one word more than the longest context.
+
+    ``keys[k]`` are the distinct hashes of sequences of k + 1 words, in order, and
+    ``at[k]`` tells for each word which of them ends there (-1: the text is too short).
+    """
+
+    def __init__(self, texts: bytes, words: bytes, hashes: bytes):
+        self.texts = unpack(texts)
+        lengths = self.texts["n"].to_numpy()
+        self.starts = np.cumsum(lengths) - lengths
+        place = np.arange(lengths.sum()) - np.repeat(self.starts, lengths)
+        self.counted = np.repeat(self.texts["counted"].to_numpy(zero_copy_only=False), lengths)
+        word = unpack(hashes)["hash"].to_numpy()[unpack(words)["word"].to_numpy()]
+        self.keys, self.at, run = [], [], _mix(word)
+        for level in range(LONGEST + 1):
+            if level:
+                run = np.concatenate([run[:1], _mix(run[:-1] * np.uint64(3) + word[1:])])
+            whole = place >= level
+            keys, found = np.unique(run[whole] >> np.uint64(64 - KEY_BITS), return_inverse=True)
+            at = np.full(len(place), -1, dtype=np.int32)
+            at[whole] = found
+            self.keys.append(keys.astype(np.int64))
+            self.at.append(at)
+
+    def context(self, level: int) -> np.ndarray:
+        """For each word, which sequence of ``level`` words stands before it."""
+        before = np.concatenate([[-1], self.at[level - 1][:-1]])
+        return np.where(self.at[level] >= 0, before, -1)
+
+
+def _ask(chunk: int, level: int, keys: np.ndarray, amounts: np.ndarray, buckets: int):
+    """Messages that add amounts to keys: one for each bucket that owns some of the keys."""
+    owner = keys // ((1 << KEY_BITS) // buckets + 1)
+    cuts = np.flatnonzero(np.diff(owner)) + 1
+    for start, stop in zip([0, *cuts], [*cuts, len(keys)]):
+        if stop > start:
+            yield {"chunk": chunk, "level": level, "bucket": int(owner[start]),
+                   "keys": squeeze(np.diff(keys[start:stop], prepend=0)), "amounts": squeeze(amounts[start:stop])}
+
+
+def _totals(least: int | None):
+    """Sum the amounts of each key and tell every chunk the totals of its keys, or whether they reach ``least``."""
+
+    def total(asked: pa.Table) -> pa.Table:
+        keys = [np.cumsum(expand(x)) for x in asked["keys"].to_pylist()]
+        amounts = np.concatenate([expand(x) for x in asked["amounts"].to_pylist()])
+        distinct, found = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.zeros(len(distinct), dtype=np.int64)
+        np.add.at(sums, found, amounts)
+        told = (sums if least is None else (sums >= least).astype(np.int64))[found]
+        parts = np.split(told, np.cumsum([len(k) for k in keys])[:-1])
+        first = np.arange(len(keys)) == 0
+        return pa.table({
+            "chunk": asked["chunk"], "level": asked["level"], "bucket": asked["bucket"],
+            "totals": pa.array([squeeze(x) for x in parts], pa.binary()),
+            "present": np.where(first, np.count_nonzero(sums), 0), "amount": np.where(first, sums.sum(), 0),
+        })
+
+    return total
+
+
+def _told(told: pa.Table, level: int) -> np.ndarray:
+    """The answers for one level, in the order of the chunk's keys."""
+    rows = sorted((bucket, totals) for own, bucket, totals in zip(
+        *(told[c].to_pylist() for c in ("level", "bucket", "totals"))) if own == level)
+    return np.concatenate([expand(x) for _, x in rows]) if rows else np.empty(0, dtype=np.int64)
+
+
+def _sequences(chunks: pa.Table) -> _Sequences:
+    return _Sequences(*(chunks[c][0].as_py() for c in ("texts", "words", "hashes")))
+
+
+def _count_rows(buckets: int):
+    def count(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                one = pa.Table.from_batches([batch.slice(row, 1)])
+                own = _sequences(one)
+                for level, (keys, at) in enumerate(zip(own.keys, own.at)):
+                    n = np.bincount(at[own.counted & (at >= 0)], minlength=len(keys))
+                    for message in _ask(one["chunk"][0].as_py(), level, keys, n, buckets):
+                        yield pa.RecordBatch.from_pylist([message], schema=MESSAGE)
+
+    return count
+
+
+def _divergence_rows(buckets: int, n_all: int):
+    """What a chunk's words add to the divergence of each context from the one a word shorter."""
+
+    def diverge(chunks: pa.Table, told: pa.Table) -> pa.Table:
+        own = _sequences(chunks)
+        counts = [_told(told, level) for level in range(LONGEST + 1)]
+        share = np.log(np.maximum(counts[0][own.at[0]], 1) / max(n_all, 1))
+        messages = []
+        for level in range(1, LONGEST + 1):
+            context, often = own.context(level), counts[level - 1] >= MIN_COUNT
+            known = own.counted & (context >= 0)
+            longer = np.zeros(len(share))
+            longer[known] = np.log(counts[level][own.at[level][known]] / counts[level - 1][context[known]])
+            added = np.rint(1000 * (longer - share)[known])
+            gains = np.bincount(context[known], weights=added, minlength=len(often)).astype(np.int64)
+            messages += _ask(chunks["chunk"][0].as_py(), -level, own.keys[level - 1][often], gains[often], buckets)
+            share = longer
+        return pa.Table.from_pylist(messages, schema=MESSAGE)
+
+    return diverge
+
+
+def _score_chunk(below: float):
+    def score(chunks: pa.Table, told: pa.Table) -> pa.Table:
+        own = _sequences(chunks)
+        counts = [_told(told, level) for level in range(LONGEST + 1)]
+        seen = counts[0][own.at[0]]
+        base = (seen + ADDED) / below
+        chance = base.copy()
+        for level in range(1, LONGEST + 1):
+            state = np.zeros(len(own.keys[level - 1]), dtype=bool)
+            state[counts[level - 1] >= MIN_COUNT] = _told(told, -level)
+            context = own.context(level)
+            here = np.flatnonzero((context >= 0) & state[context])
+            chance[here] = (counts[level][own.at[level][here]] + PRIOR * chance[here]) / (
+                counts[level - 1][context[here]] + PRIOR)
+        return pa.table({
+            "key": own.texts["key"], "n_tokens": own.texts["n"],
+            "n_known": np.add.reduceat((seen > 0).astype(np.int64), own.starts),
+            "base_score": np.add.reduceat(np.log10(base), own.starts),
+            "score": np.add.reduceat(np.log10(chance), own.starts),
+        })
+
+    return score
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: Column, key: str = "doc_id",
@@ -138,50 +228,19 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, key: str
     ``base_score`` (word counts alone, with 0.1 added to each) and ``score``
     (the model's log10 probability of the text).
     """
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), training.alias("counted"))
-    words = cut_lineage(spark, rows.mapInArrow(word_rows(split_words, pa.binary()), f"word binary, {WORD_SCHEMA}").groupBy(
-        "word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("chunk", "number")).alias("places")))
-    sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("distinct")).first()
-    ends = rows.filter("counted").count()
-    n_all, distinct = sums.n + ends, sums.distinct + int(ends > 0)
-    below = n_all + ADDED * (distinct + 1)
-    tree = spark.sparkContext.broadcast(train_tree(words))
-
-    def score_words(batches):
-        for batch in batches:
-            found = defaultdict(list)
-            for word, n, places in zip(*(batch[c].to_pylist() for c in ("word", "n", "places"))):
-                spelled = tree.value.log10_word(word.decode("utf-8", "replace"))
-                counted = (n + ADDED) / below
-                one = math.log10((1 - SPELLED) * counted + SPELLED * 10.0 ** max(spelled, -290.0))
-                for place in places:
-                    found[place["chunk"]].append((place["number"], math.log10(counted), one, n > 0))
-            for chunk, scored in found.items():
-                number, base, own, known = zip(*scored)
-                yield pa.RecordBatch.from_pydict({"chunk": [chunk], "scores": [pack({
-                    "number": np.array(number, dtype=np.uint32), "base": np.array(base), "own": np.array(own),
-                    "known": np.array(known)})]})
-
-    end_base = math.log10((ends + ADDED) / below)
-    end_own = end_base + math.log10(1 - SPELLED)
-
-    def add_up(texts: pa.Table, scores: pa.Table) -> pa.Table:
-        parts = [unpack(x) for x in scores["scores"].to_pylist()]
-        merged = pa.concat_tables(parts) if parts else None
-        size = merged.num_rows if parts else 0
-        base, own, known = np.zeros(size), np.zeros(size), np.zeros(size, dtype=np.int64)
-        if parts:
-            number = merged["number"].to_numpy()
-            base[number], own[number], known[number] = (merged[c].to_numpy() for c in ("base", "own", "known"))
-        found = [(one, len(w) + 1, int(known[w].sum()) + int(ends > 0), float(base[w].sum()) + end_base,
-                  float(own[w].sum()) + end_own) for one, w in texts_of(texts)]
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)],
-                                    names=["key", "n_tokens", "n_known", "base_score", "score"])
-
-    chunks = rows.mapInArrow(text_rows(split_words), TEXT_SCHEMA)
-    scored = words.mapInArrow(score_words, "chunk long, scores binary")
-    return chunks.groupBy("chunk").cogroup(scored.groupBy("chunk")).applyInArrow(
-        add_up, "key long, n_tokens long, n_known long, base_score double, score double"
-    ).select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(n_all).cast("long").alias("train_tokens"),
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"),
+                       F.coalesce(training, F.lit(False)).alias("counted"))
+    buckets = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // BUCKET_CHARS + 1
+    chunks = cut_lineage(spark, rows.mapInArrow(_chunk_rows, CHUNKS))
+    counts = cut_lineage(spark, chunks.mapInArrow(_count_rows(buckets), ASKED).groupBy("level", "bucket").applyInArrow(
+        _totals(None), TOLD))
+    sums = counts.filter("level = 0").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("n"), F.coalesce(F.sum("present"), F.lit(0)).alias("words")).first()
+    states = chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
+        _divergence_rows(buckets, sums.n), ASKED).groupBy("level", "bucket").applyInArrow(_totals(MIN_DIVERGENCE), TOLD)
+    told = counts.unionByName(states)
+    return chunks.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(
+        _score_chunk(sums.n + ADDED * (sums.words + 1)),
+        "key long, n_tokens long, n_known long, base_score double, score double",
+    ).select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(sums.n).cast("long").alias("train_tokens"),
              "base_score", "score")

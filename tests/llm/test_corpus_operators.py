@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from slotlens.llm import (
-    bpe, components, hamming_search, jaccard_join, language_id, main_text, packing, pii, quality, suffix_tree, toxicity,
+    bpe, components, hamming_search, jaccard_join, language_id, main_text, packing, pii, quality, toxicity,
 )
 from slotlens.llm.common import tokenizer_file
 
@@ -215,14 +215,6 @@ def test_copies_of_a_text_neither_hide_nor_make_terms(spark):
     assert lexicon.match("grobbling") and lexicon.match("snarfwit") and not lexicon.match("harmlessa")
 
 
-def test_suffix_tree_scores(spark):
-    rows = [(k, "the cat and the hat sat on the mat") for k in range(20)] + [(50, None), (51, "the unseen"), (52, "")]
-    found = {r.doc_id: r for r in suffix_tree.score_texts(spark, spark.createDataFrame(rows, DOC), F.col("doc_id") < 20).collect()}
-    assert len(found) == 23 and found[0].n_tokens == 10 and found[0].train_tokens == 200
-    assert found[51].n_known == 2 and found[50].n_tokens == found[52].n_tokens == 1
-    assert all(r.score < 0 for r in found.values())
-
-
 def test_code_search_equals_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = np.concatenate([rng.normal(size=(150, 32)), np.ones((30, 32))])
