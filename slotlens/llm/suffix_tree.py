@@ -38,8 +38,8 @@ LONGEST = 2
 MIN_COUNT = 2
 # What a context must add to the shorter one's prediction, in thousandths of a nat over all its next words.
 MIN_DIVERGENCE = 3_000
-# Weight of the shorter context's prediction, as a number of words seen.
-PRIOR = 8.0
+# Weight of the shorter context's prediction, as a number of words seen, for contexts of one word, two words and so on.
+PRIOR = (300.0, 8.0)
 ADDED = 0.1
 
 CHUNK_CHARS = 12_000_000
@@ -75,6 +75,10 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def _key(run: np.ndarray) -> np.ndarray:
+    return (run >> np.uint64(64 - KEY_BITS)).view(np.int64)
+
+
 def _chunk_rows(batches):
     """One row per chunk: its texts as word numbers, each with its end, and the words' hashes."""
     for chunk in read_chunks(batches, lambda text: [*split_words(text), END], {}, CHUNK_CHARS):
@@ -100,16 +104,17 @@ class _Sequences:
         self.starts = np.cumsum(lengths) - lengths
         place = np.arange(lengths.sum()) - np.repeat(self.starts, lengths)
         self.counted = np.repeat(self.texts["counted"].to_numpy(zero_copy_only=False), lengths)
-        word = unpack(hashes)["hash"].to_numpy()[unpack(words)["word"].to_numpy()]
-        self.keys, self.at, run = [], [], _mix(word)
-        for level in range(LONGEST + 1):
-            if level:
-                run = np.concatenate([run[:1], _mix(run[:-1] * np.uint64(3) + word[1:])])
+        word, known = unpack(words)["word"].to_numpy(), unpack(hashes)["hash"].to_numpy()
+        keys, found = np.unique(_key(_mix(known)), return_inverse=True)
+        self.keys, self.at = [keys], [found.astype(np.int32)[word]]
+        run = _mix(known)[word]
+        for level in range(1, LONGEST + 1):
+            run = np.concatenate([run[:1], _mix(run[:-1] * np.uint64(3) + known[word[1:]])])
             whole = place >= level
-            keys, found = np.unique(run[whole] >> np.uint64(64 - KEY_BITS), return_inverse=True)
+            keys, found = np.unique(_key(run[whole]), return_inverse=True)
             at = np.full(len(place), -1, dtype=np.int32)
             at[whole] = found
-            self.keys.append(keys.astype(np.int64))
+            self.keys.append(keys)
             self.at.append(at)
 
     def context(self, level: int) -> np.ndarray:
@@ -208,8 +213,8 @@ def _score_chunk(below: float):
             state[counts[level - 1] >= MIN_COUNT] = _told(told, -level)
             context = own.context(level)
             here = np.flatnonzero((context >= 0) & state[context])
-            chance[here] = (counts[level][own.at[level][here]] + PRIOR * chance[here]) / (
-                counts[level - 1][context[here]] + PRIOR)
+            chance[here] = (counts[level][own.at[level][here]] + PRIOR[level - 1] * chance[here]) / (
+                counts[level - 1][context[here]] + PRIOR[level - 1])
         return pa.table({
             "key": own.texts["key"], "n_tokens": own.texts["n"],
             "n_known": np.add.reduceat((seen > 0).astype(np.int64), own.starts),
