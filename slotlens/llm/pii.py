@@ -59,6 +59,7 @@ PHONE = (
     r"|(?<!\w)\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|(?<![\w-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![\w-])"
 )
 SOCIAL = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
+NAME_KINDS = ("male", "female", "any", "surname")
 TITLES = "|".join(t for titles in HONORIFICS.values() for t in titles)
 PERSON = rf"(?<![\p{{L}}])(?:{TITLES})\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?"
 KINDS = (("email", EMAIL), ("secret", f"{PASSWORD}|{KEY}"), ("iban", IBAN), ("address", ADDRESS), ("phone", PHONE),
@@ -139,7 +140,7 @@ def _surrogate(key: str, unit: Column, attempt: Column) -> Column:
     known = F.struct(digest.alias("digest"), unit["kind"].alias("kind"), unit["name"].alias("name"), attempt.alias("attempt"))
     filled = _let(known, lambda k: F.struct(
         k["digest"], k["kind"], k["name"], k["attempt"], F.when(
-            ~k["kind"].isin("male", "female", "any", "surname"), _refill(k["name"], k["digest"])).alias("other")))
+            ~k["kind"].isin(*NAME_KINDS), _refill(k["name"], k["digest"])).alias("other")))
     return _let(filled, _stand_in)
 
 
@@ -196,7 +197,7 @@ def _in_format(entity: Column, units: Column, plain: Column) -> Column:
         F.when(kind.isin("phone", "social", "card"), F.concat(
             F.array_join(F.transform(characters, fill), ""), F.substr(plain[0], own_length + 1, F.length(plain[0]))))
         .when(kind == "iban", spaced)
-        .when(kind.isin("male", "female", "any", "surname"), F.concat(title, F.array_join(plain, " ")))
+        .when(kind.isin(*NAME_KINDS), F.concat(title, F.array_join(plain, " ")))
         .otherwise(plain[0])
     )
 
@@ -207,47 +208,89 @@ def find_entities(text: Column) -> Column:
         F.array().cast("array<string>"))
 
 
+def _genders(units: DataFrame) -> DataFrame:
+    """``(kind, name, own)`` of distinct units: first names without a known gender take the one other mentions give them."""
+    gendered = units.filter(F.col("kind").isin("male", "female")).groupBy("name").agg(
+        F.min("kind").alias("gender"), F.max("kind").alias("other")).filter("gender = other").select(
+        F.lit("any").alias("kind"), "name", "gender")
+    return units.join(gendered, ["kind", "name"], "left").select("kind", "name", F.coalesce("gender", "kind").alias("own"))
+
+
 def _settle(spark: SparkSession, key: str, units: DataFrame) -> DataFrame:
-    """How many attempts each distinct unit needs for a stand-in of its own; only those above none."""
-    table = cut_lineage(spark, units.distinct().withColumn("attempt", F.lit(0)))
+    """The distinct units whose stand-in isn't simply their first one.
+
+    ``own`` is the kind of stand-in they get and ``attempt`` how many were taken before.
+    """
+    known = cut_lineage(spark, _genders(units.distinct()))
+    # All names share one pool: no stand-in for a surname is another person's first name.
+    pool = F.when(F.col("kind").isin(*NAME_KINDS), "name").otherwise(F.col("kind")).alias("pool")
+    table = known.select(F.col("own").alias("kind"), "name").distinct().select(pool, "kind", "name", F.lit(0).alias("attempt"))
     while True:
         claims = table.withColumn("claim", F.lower(_surrogate(key, F.struct("kind", "name"), F.col("attempt"))))
-        first = claims.groupBy("kind", "claim").agg(F.min(F.struct("attempt", "name")).alias("first"))
-        taken = table.select("kind", F.lower("name").alias("claim"), F.lit(True).alias("taken")).distinct()
-        judged = claims.join(first, ["kind", "claim"]).join(taken, ["kind", "claim"], "left")
-        again = (F.col("first.name") != F.col("name")) | F.col("taken").isNotNull()
+        first = claims.groupBy("pool", "claim").agg(F.min(F.struct("attempt", "name", "kind")).alias("first"))
+        taken = table.select("pool", F.lower("name").alias("claim"), F.lit(True).alias("taken")).distinct()
+        judged = claims.join(first, ["pool", "claim"]).join(taken, ["pool", "claim"], "left")
+        again = (F.col("first.name") != F.col("name")) | (F.col("first.kind") != F.col("kind")) | F.col("taken").isNotNull()
         table = cut_lineage(spark, judged.select(
-            "kind", "name", (F.col("attempt") + again.cast("int")).alias("attempt"), again.alias("again")))
+            "pool", "kind", "name", (F.col("attempt") + again.cast("int")).alias("attempt"), again.alias("again")))
         if table.filter("again").isEmpty():
-            return table.filter("attempt > 0").select("kind", "name", "attempt")
+            settled = table.select(F.col("kind").alias("own"), "name", "attempt")
+            return cut_lineage(spark, known.join(settled, ["own", "name"]).filter("attempt > 0 or own != kind"))
         table = table.drop("again")
 
 
+def _without_title(person: Column) -> Column:
+    return F.regexp_replace(person, rf"^(?:{TITLES})\.? ", "")
+
+
+def _untitled(entities: Column, surrogates: Column, between: Column) -> Column:
+    """Full names of a text's persons that also stand there without a title, with their stand-ins."""
+    people = F.filter(F.arrays_zip(entities.alias("name"), surrogates.alias("stand_in")), lambda p: p["name"].rlike(
+        rf"^(?:{TITLES})\.? \p{{Lu}}[\p{{L}}'-]+ "))
+    names = F.array_distinct(F.transform(people, lambda p: F.struct(
+        _without_title(p["name"]).alias("name"), _without_title(p["stand_in"]).alias("stand_in"))))
+    rest = F.array_join(between, "\n")
+    return F.when(F.size(people) > 0, F.filter(names, lambda p: rest.contains(p["name"])))
+
+
+def _rename(gap: Column, people: Column) -> Column:
+    """Text between entities with the stand-ins of people named there."""
+    return F.aggregate(people, gap, lambda text, p: F.regexp_replace(
+        text, F.concat(F.lit(r"(?<![\p{L}'-])"), p["name"], F.lit(r"(?![\p{L}-])")), p["stand_in"]))
+
+
 def replace_entities(spark: SparkSession, docs: DataFrame, key: str = "corpus", text: str = "text") -> DataFrame:
-    """``docs`` with every entity in column ``text`` replaced by its surrogate."""
+    """``docs`` with every entity in column ``text`` replaced by its surrogate.
+
+    Persons are found by their title; their full names are then replaced wherever the same text repeats them without one.
+    """
     found = docs.select(F.col(text).alias("text")).withColumn("entity", F.explode(find_entities(F.col("text"))))
     units = found.select(F.xxhash64("text").alias("__text"), F.explode(_units(F.col("entity"))).alias("unit"))
     again = _settle(spark, key, units.select("unit.kind", "unit.name"))
     rows = docs.withColumn("__entities", find_entities(F.col(text)))
     if again.isEmpty():
-        rows = rows.withColumn("__attempts", F.lit(None).cast("map<string,int>"))
+        rows = rows.withColumn("__attempts", F.lit(None).cast("map<string,struct<own:string,attempt:int>>"))
     else:
         # Texts with a unit that needed another attempt learn of it by the hash of the text.
         named = F.concat_ws("|", "kind", "name")
         known = units.select("__text", "unit.kind", "unit.name").distinct().join(again, ["kind", "name"]).groupBy("__text").agg(
-            F.map_from_entries(F.collect_list(F.struct(named, "attempt"))).alias("__attempts"))
+            F.map_from_entries(F.collect_list(F.struct(named, F.struct("own", "attempt")))).alias("__attempts"))
         rows = rows.withColumn("__text", F.when(F.size("__entities") > 0, F.xxhash64(F.col(text)))).join(
             known, "__text", "left").drop("__text")
 
     def plain(unit: Column) -> Column:
-        return _surrogate(key, unit, F.coalesce(
-            F.try_element_at(F.col("__attempts"), F.concat_ws("|", unit["kind"], unit["name"])), F.lit(0)))
+        settled = F.try_element_at(F.col("__attempts"), F.concat_ws("|", unit["kind"], unit["name"]))
+        return _surrogate(key, F.struct(F.coalesce(settled["own"], unit["kind"]).alias("kind"), unit["name"].alias("name")),
+                          F.coalesce(settled["attempt"], F.lit(0)))
 
     rows = rows.withColumn("__units", F.transform("__entities", _units))
     rows = rows.withColumn("__plain", F.transform("__units", lambda units: F.transform(units, plain)))
     rows = rows.withColumn("__surrogates", F.transform(
         "__entities", lambda e, i: _in_format(e, F.get(F.col("__units"), i), F.get(F.col("__plain"), i))))
-    between = F.split(F.col(text), ENTITY, -1)
+    rows = rows.withColumn("__between", F.when(F.size("__entities") > 0, F.split(F.col(text), ENTITY, -1)))
+    rows = rows.withColumn("__people", _untitled(F.col("__entities"), F.col("__surrogates"), F.col("__between")))
+    between = F.when(F.size("__people") > 0, F.transform("__between", lambda gap: _rename(gap, F.col("__people")))).otherwise(
+        F.col("__between"))
     joined = F.array_join(F.transform(between, lambda gap, i: F.concat(
         gap, F.coalesce(F.get(F.col("__surrogates"), i), F.lit("")))), "")
     rows = rows.withColumn(text, F.when(F.size("__entities") > 0, joined).otherwise(F.col(text)))

@@ -157,6 +157,22 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len({out[k] for k in range(10, 200)}) == 190
 
 
+def test_a_person_keeps_one_stand_in_with_any_title_or_none(spark):
+    # Made-up persons.
+    rows = [(1, "Dr. Mary Jones came. Then Mary Jones left; Mary Jonesson stayed."), (2, "Ask Mrs. Mary Jones, not Mary Jones."),
+            (3, "Mary Jones"), (4, "Mr. Kim Jones and Mrs. Kim Jones met Prof. Kim Jones"), (5, "Dr. Robin")]
+    rows += [(10 + k, f"{title} {name} Abel") for k, (title, name) in enumerate(
+        (t, n) for t in ("Mr.", "Mrs.", "Dr.") for n in (*pii.GIVEN_NAMES["male"][:6], *pii.GIVEN_NAMES["female"][:6]))]
+    out = {r.doc_id: r.text for r in pii.replace_entities(spark, spark.createDataFrame(rows, DOC)).collect()}
+    mary = re.fullmatch(r"Ask Mrs\. (\S+ \w+), not \1\.", out[2])[1]
+    assert out[1] == f"Dr. {mary} came. Then {mary} left; Mary Jonesson stayed." and out[3] == "Mary Jones"
+    assert mary.split("-")[0].split()[0] in pii.GIVEN_NAMES["female"]
+    assert len(set(re.findall(r"r?s?\. (\S+) ", out[4]))) >= 2
+    stand_ins = {out[k].split()[1] for k in range(10, 10 + 36)}
+    real = {text.split()[1] for key, text in rows if key >= 10}
+    assert not stand_ins & real
+
+
 def test_surrogates_never_run_out(spark):
     # Made-up secrets: masked ones, and more short ones than there are others of their length.
     rows = [(1, "password=**** and secret:----"), (2, "password=AKIA"), *((10 + k, f"password=**{k}*") for k in range(10))]
