@@ -95,7 +95,7 @@ def backfill_until_complete(lists: DataFrame, facts: DataFrame, transport, land_
         if prepare is not None:
             requests = prepare(requests)
         landed = FE.land(
-            FE.fetch_responses(requests, transport, parallelism), f"{land_root.rstrip('/')}/round={round_no}"
+            FE.fetch_responses(requests, transport, parallelism, FE.REQUEST_SLOTS), f"{land_root.rstrip('/')}/round={round_no}"
         )
         items = RS.valid_items(RS.flatten_items(landed))
         merged = M.upsert(current, items)

@@ -23,8 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Response sequence numbers are run_no * REQUEST_SLOTS + request_pos: 64 bits
-# hold two billion runs of four billion requests each.
+# Response sequence numbers are run_no * slots + request_pos.  With this many
+# slots, 64 bits hold two billion runs of four billion requests each.
 REQUEST_SLOTS = 1 << 32
 
 LANDED_SCHEMA = (
@@ -35,13 +35,29 @@ LANDED_SCHEMA = (
 Transport = Callable[[pd.DataFrame], pd.DataFrame]
 
 
-def fetch_responses(requests: DataFrame, transport: Transport, parallelism: int = 8) -> DataFrame:
+def request_slots(requests: DataFrame) -> int:
+    """Sequence numbers that each run can have.
+
+    Runs numbered beyond two billion (by date and time, say) get fewer than
+    ``REQUEST_SLOTS``: as many as 64 bits leave for the largest run number.
+    """
+    last = requests.agg(
+        F.max(F.greatest(F.col("run_no"), -F.col("run_no") - 1)).alias("run_no"), F.max("request_pos").alias("pos")).first()
+    slots = min(REQUEST_SLOTS, 1 << (63 - (last["run_no"] or 0).bit_length()))
+    if (last["pos"] or 0) >= slots:
+        raise ValueError(f"run number {last['run_no']} leaves {slots} sequence numbers a run, too few for its requests")
+    return slots
+
+
+def fetch_responses(requests: DataFrame, transport: Transport, parallelism: int = 8, slots: int | None = None) -> DataFrame:
     """One landed-response row per request, fetched by ``transport``.
 
     ``requests`` carries ``run_no, request_pos, pid, request_date, payload``
-    and any extra columns the transport needs.
+    and any extra columns the transport needs.  ``slots`` is how many sequence
+    numbers each run can have, by default what :func:`request_slots` finds.
     """
-    numbered = requests.withColumn("resp_seq", F.col("run_no") * F.lit(REQUEST_SLOTS) + F.col("request_pos"))
+    slots = slots or request_slots(requests)
+    numbered = requests.withColumn("resp_seq", F.col("run_no") * F.lit(slots) + F.col("request_pos"))
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
