@@ -273,8 +273,10 @@ def replace_entities(spark: SparkSession, docs: DataFrame, key: str = "corpus",
     else:
         # Texts with a unit that needed another attempt learn of it by the hash of the text.
         named = F.concat_ws("|", "kind", "name")
-        known = units.select("__text", "unit.kind", "unit.name").distinct().join(again, ["kind", "name"]).groupBy("__text").agg(
-            F.map_from_entries(F.collect_list(F.struct(named, F.struct("own", "attempt")))).alias("__attempts"))
+        # Written first, so that Spark knows when they are few and leaves the texts where they are.
+        known = cut_lineage(spark, units.select("__text", "unit.kind", "unit.name").distinct().join(
+            again, ["kind", "name"]).groupBy("__text").agg(
+            F.map_from_entries(F.collect_list(F.struct(named, F.struct("own", "attempt")))).alias("__attempts")))
         rows = rows.withColumn("__text", F.when(F.size("__entities") > 0, F.xxhash64(F.col(text)))).join(
             known, "__text", "left").drop("__text")
 

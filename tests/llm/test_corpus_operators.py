@@ -181,6 +181,13 @@ def test_surrogates_never_run_out(spark):
     assert len({out[10 + k] for k in range(10)} - {text for _, text in rows}) == 10
 
 
+def test_texts_stay_in_place_while_few_need_another_stand_in(spark):
+    # Made-up persons, more than there are first names to give them.
+    docs = spark.createDataFrame([(k, f"Mr. {name}a Abel") for k, name in enumerate(pii.GIVEN_NAMES["male"] * 2)], DOC)
+    plan = pii.replace_entities(spark, docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_stand_ins_grow_with_the_attempts(spark):
     units = [("surname", "smith"), ("surname", "иванов"), ("male", "john"), ("phone", "9885552485"), ("social", "123456789"),
              ("card", "4111111111111111"), ("iban", "DE89370400440532013000"), ("address", "42.144.35.254"),
