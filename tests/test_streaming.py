@@ -61,3 +61,20 @@ def test_unfinished_attempts_are_never_read(spark, scratch_dir):
     for _ in range(2):
         O.write_batch(spark.range(4), root, 1)
     assert O.read_batches(spark, root, "id bigint").groupBy("batch").count().orderBy("batch").collect() == [(0, 3), (1, 4)]
+
+
+def test_a_batch_reads_its_items_once(spark, scratch_dir, monkeypatch):
+    folder, plans, write = sf_dir("0.001"), {}, O.write_batch
+
+    def watched(df, root, batch_id, partition_by=()):
+        plans[os.path.basename(root), batch_id] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, root, batch_id, partition_by)
+
+    monkeypatch.setattr(O, "write_batch", watched)
+    land(spark, folder, f"{scratch_dir}/landing", range(1))
+    start_ingest(IngestStream(tables.slot_metrics(spark, folder), f"{scratch_dir}/out", MediaRules.from_table(
+        tables.media_rules(spark, folder))), f"{scratch_dir}/landing", f"{scratch_dir}/checks").awaitTermination()
+    # Only these three read the bodies; all other outputs come from the log.
+    assert {name for (name, batch), plan in plans.items() if batch == 0 and "from_json" in plan.lower()} == {
+        "outcomes", "rejects", "log"}
+    assert len([name for name, batch in plans if batch == 0]) == 7
