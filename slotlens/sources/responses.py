@@ -47,7 +47,10 @@ OUTCOMES = (OK, EMPTY, NOT_LOGGED_IN, MALFORMED, TRANSPORT_ERROR)
 
 _KEYS = "|".join([name for name, _ in ITEM_FIELDS] + ["errorCode"])
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-BARE_SCALAR_PATTERN = rf'("(?:{_KEYS})"\s*:\s*)({_JSON_NUMBER}|true|false)(?=\s*[,}}\]])'
+# Matches from the quote after the key: few quotes stand before a bare value, so the keys are seldom compared.
+BARE_SCALAR_PATTERN = (
+    rf'("(?=\s*:\s*[-0-9tf])(?<="(?:{_KEYS})")\s*:\s*)({_JSON_NUMBER}|true|false)(?=\s*[,}}\]])'
+)
 OBJECT_START_PATTERN = r"^[ \t\n\r]*\{"
 
 LABEL_COLUMNS = ("resp_seq", "run_no", "pid", "request_date", "fetched_at", "error", "outcome", "n_items")
@@ -71,15 +74,17 @@ LIST_SCHEMA = "r struct<data:struct<clickMonitorParamList:string>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
 
 
-def _is_one_value(body) -> Column:
-    """True when the body is one whole JSON value and nothing but white space.
+def _with_one_value(quoted: DataFrame) -> DataFrame:
+    """Add ``_one``: whether ``_quoted`` is one whole JSON value and nothing but white space.
 
-    Text after the value breaks a list or an object that is written around the
-    body.  It can close one of them itself, but not both.
+    The text is read as the first of two list elements.  The second is the text's own
+    hash: further values move it, and text that closes the list early hides it.
     """
-    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
-    named = F.from_json(F.concat(F.lit('{"r":'), body, F.lit("}")), "r string", STRICT_JSON)
-    return F.coalesce((F.size(listed) == 1) & listed[0].isNotNull() & named["r"].isNotNull(), F.lit(False))
+    hashed = quoted.select("*", F.xxhash64("_quoted").cast("string").alias("_hash"))
+    pair = F.concat(F.lit("["), F.col("_quoted"), F.lit(',"'), F.col("_hash"), F.lit('"]'))
+    listed = hashed.select("*", F.from_json(pair, "array<string>", STRICT_JSON).alias("_pair"))
+    one = (F.size("_pair") == 2) & F.get("_pair", F.lit(0)).isNotNull() & (F.get("_pair", F.lit(1)) == F.col("_hash"))
+    return listed.select(*quoted.columns, F.coalesce(one, F.lit(False)).alias("_one"))
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
@@ -90,9 +95,9 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     filter on the labels before using ``items`` (a pushed-down filter would
     repeat the parse); :func:`items_of_parsed` explodes instead.
     """
-    quoted = responses.select("*", quoted_body("body").alias("_quoted"))
+    quoted = _with_one_value(responses.select("*", quoted_body("body").alias("_quoted")))
     named = F.concat(F.lit('{"r":'), F.col("_quoted"), F.lit("}"))
-    is_object = F.col("body").rlike(OBJECT_START_PATTERN) & _is_one_value(F.col("_quoted"))
+    is_object = F.col("body").rlike(OBJECT_START_PATTERN) & F.col("_one")
     parsed = quoted.select(
         *responses.columns,
         "_quoted",

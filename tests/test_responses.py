@@ -114,3 +114,21 @@ def test_bodies_of_any_size_and_repeated_keys(spark):
     assert got == {1: ("ok", 1), 2: ("ok", 2), 3: ("malformed", 0), 4: ("malformed", 0), 5: ("ok", 3)}
     items = {(r.resp_seq, r.item_pos): r.request_pv for r in RS.flatten_items(df).collect()}
     assert items == {(1, 0): "7", (2, 0): "7", (2, 1): "7", (5, 0): None, (5, 1): None, (5, 2): "7"}
+
+
+def test_a_body_is_parsed_twice_at_most(spark):
+    bodies = spark.createDataFrame([], "resp_seq bigint, run_no bigint, pid string, request_date string, "
+                                       "fetched_at timestamp, body string, error string")
+    plan = RS.parse_bodies(bodies.union(bodies))._jdf.queryExecution().analyzed().toString().lower()
+    # Once for the check that it is one whole value and once for its items; the third is for a list that is no array.
+    assert plan.count("from_json(") == 3
+
+
+def test_only_one_whole_value_is_read(spark):
+    # Bodies made up for the test: the good one alone, then with text that closes or reopens what stands around it.
+    good = '{"data":{"clickMonitorParamList":[{"ds": 20250101,"pid":"a"}]}}'
+    after = ["", " \n", "]", "}", "," + good, "],[" + good, '],"r":[' + good, '},"r":' + good[:-1], ',"x"', ',"1"]', ',"', " x"]
+    rows = [(k, good + text) for k, text in enumerate(after)]
+    found = RS.parse_bodies(spark.createDataFrame(rows, "resp_seq bigint, body string").selectExpr(
+        "*", "string(null) error")).orderBy("resp_seq").collect()
+    assert [r.outcome for r in found] == [RS.OK] * 2 + [RS.MALFORMED] * (len(after) - 2)
