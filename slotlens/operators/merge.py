@@ -6,7 +6,7 @@ Every version of a key carries an arrival-order struct
 whole, nulls included.  Because the order is data, not batch order, the merge
 is idempotent and gives the same table however the input is split or replayed.
 
-The merge is one hash aggregate on ``(ds, pid)``.  ``max_by``/``min_by`` are
+The merge is one aggregate on ``(ds, pid)``.  ``max_by``/``min_by`` are
 partial aggregates, so re-fetches of a hot key are folded on the map side
 before the shuffle.
 """
@@ -65,11 +65,16 @@ def incoming_versions(items: DataFrame) -> DataFrame:
     )
 
 
+def slot_hash() -> Column:
+    """A number to group by before ``(ds, pid)``: rows sort much faster by it than by texts that begin alike."""
+    return F.xxhash64("ds", "pid")
+
+
 def merge_versions(versions: DataFrame) -> DataFrame:
     """One row per exact ``(ds, pid)`` with a real day; newest version wins."""
     valid = versions.withColumn("day", P.slot_day("ds")).filter(F.col("day").isNotNull())
     newest = F.max_by(F.struct(*[F.col(c) for c in TEXT_COLUMNS], F.col("seen_at")), F.col("arrival"))
-    merged = valid.groupBy("ds", "pid", "day").agg(
+    merged = valid.groupBy(slot_hash().alias("_slot"), "ds", "pid", "day").agg(
         newest.alias("_v"),
         F.min_by("seen_at", "arrival").alias("first_seen"),
     )

@@ -1,10 +1,12 @@
 """Streams over many small batches: results equal the batch form, and neither state nor reads grow."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from slotlens.functions.media import MediaRules
+from slotlens.operators import merge as M
 from slotlens.plans import ingest, runs
 from slotlens.sources import tables
 from slotlens.streaming import outputs as O
@@ -78,3 +80,10 @@ def test_a_batch_reads_its_items_once(spark, scratch_dir, monkeypatch):
     assert {name for (name, batch), plan in plans.items() if batch == 0 and "from_json" in plan.lower()} == {
         "outcomes", "rejects", "log"}
     assert len([name for name, batch in plans if batch == 0]) == 7
+
+
+def test_versions_are_sorted_by_a_number_before_texts(spark):
+    stored = M.stored_versions(tables.slot_metrics(spark, sf_dir("0.001")))
+    plan = M.merge_versions(stored)._jdf.queryExecution().executedPlan().toString()
+    sorts = re.findall(r"Sort \[(\w+)", plan)
+    assert sorts and not {"ds", "pid", "day"} & set(sorts)
